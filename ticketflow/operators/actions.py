@@ -151,9 +151,7 @@ def call_id(run_id: str, incident_id: Column) -> Column:
 
 def call_decisions(decisions: DataFrame) -> DataFrame:
     """Open tickets whose first flagged activation asks for a call and that have no call yet."""
-    return decisions.where(
-        ~F.col("closed") & F.col("call_request").isNotNull() & (F.col("existing_calls") == 0)
-    )
+    return decisions.where(F.col("call_request").isNotNull() & F.col("call_allowed"))
 
 
 def new_calls(decisions: DataFrame, ctx: PassContext) -> DataFrame:

@@ -48,4 +48,5 @@ def ticket_decisions(requests: DataFrame, incidents: DataFrame, phone_calls: Dat
         .join(existing_calls(phone_calls), "incident_id", "left")
         .withColumn("existing_calls", F.coalesce(F.col("existing_calls"), F.lit(0)))
         .withColumn("closed", F.col("close_seq").isNotNull())
+        .withColumn("call_allowed", ~F.col("closed") & (F.col("existing_calls") == 0))
     )

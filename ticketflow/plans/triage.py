@@ -35,6 +35,7 @@ class TriagePass:
         run_id: str = DEFAULT_RUN_ID,
         decisions: DataFrame | None = None,
         acted_rows: DataFrame | None = None,
+        ctx: A.PassContext | None = None,
     ):
         self.inputs = inputs
         self.cfg = cfg or TriageConfig()
@@ -44,7 +45,7 @@ class TriagePass:
         self._acted_rows = acted_rows
         cfg = self.cfg
         codes = inputs.codes
-        self.ctx = A.PassContext(
+        self.ctx = ctx or A.PassContext(
             cfg=cfg,
             as_of=as_of,
             run_id=run_id,
@@ -56,7 +57,7 @@ class TriagePass:
 
     def with_stored(self, decisions: DataFrame, acted_rows: DataFrame) -> "TriagePass":
         """The same pass, reading its intermediate tables from storage."""
-        return TriagePass(self.inputs, self.cfg, self.as_of, self.run_id, decisions, acted_rows)
+        return TriagePass(self.inputs, self.cfg, self.as_of, self.run_id, decisions, acted_rows, self.ctx)
 
     # -- intermediate tables -------------------------------------------------------------------
 
