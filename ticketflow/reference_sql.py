@@ -1,7 +1,8 @@
 """Reference SQL for DuckDB: set-based statements of what several jobs return.
 
-Each statement runs over views named after the input tables and is kept in a ``.sql`` file beside
-the module of the job it describes. Tests compare the jobs with them.
+Each statement runs over views named after the input tables (session time zone UTC) and is kept
+in a ``.sql`` file beside the module of the job it describes; ``{name}`` placeholders splice in
+another statement as a subquery. Tests compare the jobs with them.
 """
 
 from __future__ import annotations
@@ -10,11 +11,54 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+_FILES = {
+    "triage_actions": "plans/triage_actions.sql",
+    "working_day_age": "functions/working_day_age.sql",
+    "selection_candidates": "operators/selection_candidates.sql",
+}
+
 
 def sql_text(relative: str) -> str:
-    return (_HERE / relative).read_text()
+    """A statement with its ``{name}`` parts filled in, recursively."""
+    text = (_HERE / relative).read_text()
+    for name, path in _FILES.items():
+        marker = "{" + name + "}"
+        if marker in text:
+            text = text.replace(marker, sql_text(path))
+    return text
 
 
 REFERENCE_SQL = {
     "triage_pass": sql_text("plans/triage_actions.sql"),
+    "route_candidates": sql_text("operators/route_candidates.sql"),
+    "eligible_candidates": sql_text("operators/eligible_candidates.sql"),
+    "pass_action_counts": sql_text("plans/pass_action_counts.sql"),
+    "actions_by_priority": sql_text("plans/actions_by_priority.sql"),
+    "candidate_skip_reasons": sql_text("plans/candidate_skip_reasons.sql"),
+    "blocked_call_requests": sql_text("plans/blocked_call_requests.sql"),
+    "warning_stamps": sql_text("plans/warning_stamps.sql"),
+    "activate": sql_text("plans/activate.sql"),
+    "soft_close": sql_text("plans/soft_close.sql"),
+    "pass_note_log": sql_text("plans/pass_note_log.sql"),
+    "dedupe_action_log": sql_text("operators/ledger_dedupe.sql"),
+    "daily_action_trend": sql_text("operators/ledger_daily_action_trend.sql"),
+    "late_ledger_rows": sql_text("operators/ledger_late_rows.sql"),
+    "warning_history": sql_text("operators/ledger_warning_history.sql"),
+    "repeat_warnings": sql_text("operators/ledger_repeat_warnings.sql"),
+    "close_after_warning": sql_text("operators/ledger_close_after_warning.sql"),
+    "run_summary": sql_text("operators/ledger_run_summary.sql"),
+    "duplicate_candidates": sql_text("operators/candidates_duplicates.sql"),
+    "top_listed_tickets": sql_text("operators/candidates_top_listed.sql"),
+    "candidate_quality_report": sql_text("operators/candidates_quality.sql"),
+    "contactless_active_tickets": sql_text("operators/tickets_contactless.sql"),
+    "calls_on_inactive_tickets": sql_text("operators/tickets_calls_on_inactive.sql"),
+    "multiple_open_calls": sql_text("operators/tickets_multiple_open_calls.sql"),
+    "duplicate_ticket_numbers": sql_text("operators/tickets_duplicate_numbers.sql"),
+    "stale_warning_stamps": sql_text("operators/tickets_stale_warning_stamps.sql"),
+    "working_day_age": sql_text("functions/working_day_age.sql"),
+    "select_candidates": sql_text("operators/selection_candidates.sql"),
+    "select_client_process": sql_text("operators/select_client_process.sql"),
+    "select_unconfirmed": sql_text("operators/select_unconfirmed.sql"),
+    "select_warning_due": sql_text("operators/select_warning_due.sql"),
+    "select_stale_comments": sql_text("operators/select_stale_comments.sql"),
 }
