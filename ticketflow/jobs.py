@@ -55,6 +55,14 @@ def _pass(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, run
     return TriagePass(read_inputs(spark, folder), CFG, as_of, run_id)
 
 
+def _stored_pass(spark: SparkSession, folder: str, job: str, as_of: datetime = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> TriagePass:
+    """A pass whose per-ticket decisions and acted rows are written once to the shared folder, for
+    jobs that read several of its outputs: each output then projects stored tables instead of
+    recomputing the list aggregation."""
+    p = _pass(spark, folder, as_of, run_id)
+    return store.stored_pass(spark, p, store.run_folder(job_folder(spark, job), run_id))
+
+
 def _calendar(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> WorkCalendar:
     return WorkCalendar(read_table(spark, folder, "holidays"), as_of)
 
@@ -114,22 +122,22 @@ def create_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def pass_note_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every note a pass attaches to tickets."""
-    return _pass(spark, folder).notes
+    return _stored_pass(spark, folder, "pass_note_log").notes
 
 
 def pass_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Actions and tickets per phase, action and label."""
-    return TR.pass_action_counts(_pass(spark, folder).actions)
+    return TR.pass_action_counts(_stored_pass(spark, folder, "pass_action_counts").actions)
 
 
 def blocked_call_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Call requests not booked because the ticket already has a call."""
-    return _pass(spark, folder).blocked_calls
+    return _stored_pass(spark, folder, "blocked_call_requests").blocked_calls
 
 
 def actions_by_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Actions and tickets per action and ticket priority."""
-    p = _pass(spark, folder)
+    p = _stored_pass(spark, folder, "actions_by_priority")
     return TR.actions_by_priority(p.actions, p.inputs.incidents)
 
 
@@ -140,12 +148,12 @@ def emails_per_contact(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pass_audit(spark: SparkSession, folder: str, n: int = 50, salt: str = "audit") -> DataFrame:
     """A reproducible sample of each action kind for manual review."""
-    return sample_actions(_pass(spark, folder).actions, n, salt)
+    return sample_actions(_stored_pass(spark, folder, "sampled_pass_audit").actions, n, salt)
 
 
 def candidate_skip_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The first failed guard of every candidate row that produced no action."""
-    p = _pass(spark, folder)
+    p = _stored_pass(spark, folder, "candidate_skip_reasons")
     return CR.skip_reasons(p.inputs.candidates, p.inputs.incidents, p.decisions, CFG)
 
 
@@ -155,7 +163,7 @@ def triage_pass(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID)
     """The whole pass, every output stored under the run; returns the stored action ledger."""
     p = _pass(spark, folder, run_id=run_id)
     root = job_folder(spark, "triage_pass")
-    store.write_pass(spark, p, root)
+    store.write_pass(spark, p, root, count=False)
     return store.stored_table(spark, root, run_id, "actions")
 
 
@@ -169,13 +177,13 @@ def next_incident_snapshot(spark: SparkSession, folder: str, run_id: str = DEFAU
     """The ticket table after the pass, stored under the run."""
     p = _pass(spark, folder, run_id=run_id)
     root = job_folder(spark, "next_incident_snapshot")
-    store.write_pass(spark, p, root)
+    store.write_pass(spark, p, root, count=False)
     return store.stored_table(spark, root, run_id, "incidents_next")
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ticket and field the pass changes."""
-    p = _pass(spark, folder)
+    p = _stored_pass(spark, folder, "snapshot_changes")
     return field_changes(p.inputs.incidents, p.incidents_next)
 
 
@@ -227,7 +235,7 @@ def dedupe_action_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_actions_into_ledger(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ledger after upserting one pass's actions as run ``run_id``."""
-    p = _pass(spark, folder, as_of, run_id)
+    p = _stored_pass(spark, folder, "merge_actions_into_ledger", as_of, run_id)
     path = job_folder(spark, "merge_actions_into_ledger") + "/ledger"
     return ledger_store.merge_actions(spark, path, p.actions, run_id, as_of, _log(spark, folder))
 
@@ -236,7 +244,7 @@ def resume_pass_from_ledger(spark: SparkSession, folder: str, run_id: str | None
     """The actions of run ``run_id`` the ledger does not record yet; they are appended to it."""
     log = _log(spark, folder)
     run_id = run_id or L.latest_run_id(log)
-    p = _pass(spark, folder, run_id=run_id)
+    p = _stored_pass(spark, folder, "resume_pass_from_ledger", run_id=run_id)
     path = job_folder(spark, "resume_pass_from_ledger") + "/ledger"
     return ledger_store.append_missing(spark, path, p.actions, run_id, DEFAULT_AS_OF, log)
 
@@ -245,7 +253,7 @@ def reconcile_pass_with_ledger(spark: SparkSession, folder: str, run_id: str | N
     """Actions missing from the ledger, or recorded but not expected, for one run."""
     log = _log(spark, folder)
     run_id = run_id or L.latest_run_id(log)
-    return L.reconcile(_pass(spark, folder, run_id=run_id).actions, log, run_id)
+    return L.reconcile(_stored_pass(spark, folder, "reconcile_pass_with_ledger", run_id=run_id).actions, log, run_id)
 
 
 def daily_action_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from ticketflow.functions.texts import (
     tags,
 )
 from ticketflow.operators.lookups import SupportUser
+from ticketflow.operators.skew import join_split_hot
 from ticketflow.schemas import REF_LIST
 
 NO_SUPPORT_USER = "a closing warning is due but support_user has no row"
@@ -169,13 +170,18 @@ def new_calls(decisions: DataFrame, ctx: PassContext) -> DataFrame:
     )
 
 
-def blocked_call_requests(decisions: DataFrame, acted_rows: DataFrame) -> DataFrame:
-    """Flagged activation rows not booked because the ticket already has a call."""
+def blocked_call_requests(decisions: DataFrame, acted_rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Flagged activation rows not booked because the ticket already has a call.
+
+    ``hot`` is the bounded set of hot tickets; their rows meet the ticket table by broadcast.
+    """
     blocked = decisions.where(~F.col("closed") & (F.col("existing_calls") > 0)).select(
         "incident_id", "existing_calls"
     )
     flagged = acted_rows.where((F.col("phase") == 4) & F.col("wants_call")).select("seq", "incident_id")
-    return flagged.join(blocked, "incident_id").select("seq", "incident_id", F.col("existing_calls").cast("long"))
+    return join_split_hot(flagged, blocked, "incident_id", hot).select(
+        "seq", "incident_id", F.col("existing_calls").cast("long")
+    )
 
 
 def action_ledger(decisions: DataFrame, acted_rows: DataFrame, cfg: TriageConfig) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.functions.workdays import utc_date
+from ticketflow.operators.skew import hot_keys, join_split_hot
 
 LEDGER_KEY = ["run_id", "seq", "action"]
 
@@ -94,15 +95,19 @@ def incident_action_timeline(action_log: DataFrame) -> DataFrame:
     )
 
 
-def close_after_warning(action_log: DataFrame) -> DataFrame:
-    """Per ticket with a warning and a later close: first warning, first close after it, hours."""
+def close_after_warning(action_log: DataFrame, hot_share: float = 0.001, hot_min_rows: int = 10_000) -> DataFrame:
+    """Per ticket with a warning and a later close: first warning, first close after it, hours.
+
+    Close rows meet the per-ticket first warning in a join whose hot tickets go by broadcast.
+    """
     d = distinct_ledger(action_log)
     first_warn = d.where(F.col("action") == "warn").groupBy("incident_id").agg(
         F.min("logged_at").alias("first_warned_at")
     )
     closes = d.where(F.col("action").isin("auto_close", "soft_close")).select("incident_id", "logged_at")
+    hot = hot_keys(closes, "incident_id", hot_share, hot_min_rows)
     return (
-        closes.join(first_warn, "incident_id")
+        join_split_hot(closes, first_warn, "incident_id", hot)
         .where(F.col("logged_at") >= F.col("first_warned_at"))
         .groupBy("incident_id", "first_warned_at")
         .agg(F.min("logged_at").alias("closed_at"))

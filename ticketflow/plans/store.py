@@ -2,7 +2,8 @@
 
 Layout under a root folder::
 
-    {root}/{run_id}/_work/decisions     per-ticket decisions (written first, cuts the lineage)
+    {root}/{run_id}/_work/requests      per-ticket summary of the list (written first, cuts the lineage)
+    {root}/{run_id}/_work/decisions     per-ticket decisions of active tickets
     {root}/{run_id}/_work/acted_rows    phase 2-4 rows of open tickets
     {root}/{run_id}/{table}             one folder per output table
     {root}/{run_id}/_complete           completion marker, written last
@@ -58,6 +59,8 @@ def _guard_inputs(p: TriagePass, run_dir: str) -> None:
 def stored_pass(spark: SparkSession, p: TriagePass, run_dir: str) -> TriagePass:
     """Write the two intermediate tables of ``p`` and return the pass reading them back."""
     work = f"{run_dir}/_work"
+    p.requests.write.mode("overwrite").parquet(f"{work}/requests")
+    p = p.with_stored(None, None, spark.read.parquet(f"{work}/requests"))
     p.decisions.write.mode("overwrite").parquet(f"{work}/decisions")
     decisions = spark.read.parquet(f"{work}/decisions")
     staged = p.with_stored(decisions, None)
@@ -70,7 +73,7 @@ def read_counts(spark: SparkSession, run_dir: str, tables: list[str]) -> dict[st
 
 
 def write_pass(
-    spark: SparkSession, p: TriagePass, root: str, tables: list[str] | None = None
+    spark: SparkSession, p: TriagePass, root: str, tables: list[str] | None = None, count: bool = True
 ) -> dict[str, int]:
     """Store the outputs of a pass under ``{root}/{run_id}``; returns rows read back per table.
 
@@ -81,7 +84,7 @@ def write_pass(
     run_dir = run_folder(root, p.run_id)
     if is_complete(spark, run_dir):
         log.info("run %s is complete; nothing to do", p.run_id)
-        return read_counts(spark, run_dir, PASS_TABLES)
+        return read_counts(spark, run_dir, PASS_TABLES) if count else {}
     _guard_inputs(p, run_dir)
     p.check_before_write()
     s = stored_pass(spark, p, run_dir)
@@ -89,7 +92,7 @@ def write_pass(
     wanted = tables or PASS_TABLES
     for name in wanted:
         outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}")
-    counts = read_counts(spark, run_dir, wanted)
+    counts = read_counts(spark, run_dir, wanted) if count else {}
     if set(wanted) >= set(PASS_TABLES):
         write_marker(spark, run_dir, p.run_id, counts)
     return counts

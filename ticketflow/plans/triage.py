@@ -36,6 +36,7 @@ class TriagePass:
         decisions: DataFrame | None = None,
         acted_rows: DataFrame | None = None,
         ctx: A.PassContext | None = None,
+        requests: DataFrame | None = None,
     ):
         self.inputs = inputs
         self.cfg = cfg or TriageConfig()
@@ -43,6 +44,7 @@ class TriagePass:
         self.run_id = run_id
         self._decisions = decisions
         self._acted_rows = acted_rows
+        self._requests = requests
         cfg = self.cfg
         codes = inputs.codes
         self.ctx = ctx or A.PassContext(
@@ -55,9 +57,14 @@ class TriagePass:
             template_id=code_column(codes, *cfg.warning_template),
         )
 
-    def with_stored(self, decisions: DataFrame, acted_rows: DataFrame) -> "TriagePass":
-        """The same pass, reading its intermediate tables from storage."""
-        return TriagePass(self.inputs, self.cfg, self.as_of, self.run_id, decisions, acted_rows, self.ctx)
+    def with_stored(
+        self, decisions: DataFrame | None, acted_rows: DataFrame | None, requests: DataFrame | None = None
+    ) -> "TriagePass":
+        """The same pass, reading the given intermediate tables from storage."""
+        return TriagePass(
+            self.inputs, self.cfg, self.as_of, self.run_id, decisions, acted_rows, self.ctx,
+            requests if requests is not None else self._requests,
+        )
 
     # -- intermediate tables -------------------------------------------------------------------
 
@@ -66,8 +73,11 @@ class TriagePass:
         """Labelled candidate rows with a real, normalized id (malformed ids raise)."""
         return routed_rows(bind_candidates(self.inputs.candidates), self.cfg)
 
-    @cached_property
+    @property
     def requests(self) -> DataFrame:
+        """One row per ticket named by labelled rows, active or not: what its rows ask for."""
+        if self._requests is not None:
+            return self._requests
         return ticket_requests(self.rows)
 
     @property
@@ -76,6 +86,12 @@ class TriagePass:
             return self._decisions
         return ticket_decisions(self.requests, self.inputs.incidents, self.inputs.phone_calls, self.cfg)
 
+    @property
+    def hot_tickets(self) -> DataFrame:
+        """Tickets holding a large share of the list (at most ``1 / hot_share`` of them)."""
+        cfg = self.cfg
+        return hot_keys_from_counts(self.requests, "incident_id", "listed_rows", cfg.hot_share, cfg.hot_min_rows)
+
     @property
     def acted_rows(self) -> DataFrame:
         """Phase 2-4 rows of open tickets, with the ticket fields their outputs need.
@@ -88,7 +104,7 @@ class TriagePass:
         open_tickets = self.decisions.where(~F.col("closed")).select(
             "incident_id", "responsible_contact_id", "primary_contact_id"
         )
-        hot = hot_keys_from_counts(self.requests, "incident_id", "listed_rows", cfg.hot_share, cfg.hot_min_rows)
+        hot = self.hot_tickets
         rows = self.rows.where(F.col("phase").isin(2, 3, 4)).select(
             "seq", "incident_id", "selection_type", "phase", "wants_call"
         )
@@ -130,7 +146,7 @@ class TriagePass:
 
     @property
     def blocked_calls(self) -> DataFrame:
-        return A.blocked_call_requests(self.decisions, self.acted_rows)
+        return A.blocked_call_requests(self.decisions, self.acted_rows, self.hot_tickets)
 
     @property
     def notes(self) -> DataFrame:
