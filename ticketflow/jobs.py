@@ -303,6 +303,12 @@ def candidate_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return CR.quality_report(read_table(spark, folder, "candidates"), read_table(spark, folder, "incidents"), CFG)
 
 
+def late_candidate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate rows selected more than an hour before a row listed earlier."""
+    utc_session(spark)
+    return CR.late_candidate_rows(read_table(spark, folder, "candidates"))
+
+
 def duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets listed more than once."""
     return CR.duplicate_candidates(read_table(spark, folder, "candidates"))

@@ -48,6 +48,7 @@ REFERENCE_SQL = {
     "close_after_warning": sql_text("operators/ledger_close_after_warning.sql"),
     "run_summary": sql_text("operators/ledger_run_summary.sql"),
     "duplicate_candidates": sql_text("operators/candidates_duplicates.sql"),
+    "late_candidate_rows": sql_text("operators/candidates_late_rows.sql"),
     "top_listed_tickets": sql_text("operators/candidates_top_listed.sql"),
     "candidate_quality_report": sql_text("operators/candidates_quality.sql"),
     "contactless_active_tickets": sql_text("operators/tickets_contactless.sql"),
