@@ -58,6 +58,8 @@ REFERENCE_SQL = {
     "stale_warning_stamps": sql_text("operators/tickets_stale_warning_stamps.sql"),
     "working_day_age": sql_text("functions/working_day_age.sql"),
     "select_candidates": sql_text("operators/selection_candidates.sql"),
+    "next_incident_snapshot": sql_text("plans/next_incident_snapshot.sql"),
+    "upcoming_soft_closes": sql_text("operators/upcoming_soft_closes.sql"),
     "select_client_process": sql_text("operators/select_client_process.sql"),
     "select_unconfirmed": sql_text("operators/select_unconfirmed.sql"),
     "select_warning_due": sql_text("operators/select_warning_due.sql"),
