@@ -59,6 +59,10 @@ REFERENCE_SQL = {
     "working_day_age": sql_text("functions/working_day_age.sql"),
     "select_candidates": sql_text("operators/selection_candidates.sql"),
     "next_incident_snapshot": sql_text("plans/next_incident_snapshot.sql"),
+    "incident_action_timeline": sql_text("operators/ledger_timeline.sql"),
+    "reconcile_pass_with_ledger": sql_text("plans/reconcile_pass_with_ledger.sql"),
+    "resume_pass_from_ledger": sql_text("plans/resume_pass_from_ledger.sql"),
+    "emails_per_contact": sql_text("plans/emails_per_contact.sql"),
     "upcoming_soft_closes": sql_text("operators/upcoming_soft_closes.sql"),
     "select_client_process": sql_text("operators/select_client_process.sql"),
     "select_unconfirmed": sql_text("operators/select_unconfirmed.sql"),
