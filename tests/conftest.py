@@ -53,6 +53,8 @@ def norm_value(v):
         return v
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     return v

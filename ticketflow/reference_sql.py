@@ -69,3 +69,11 @@ REFERENCE_SQL = {
     "select_warning_due": sql_text("operators/select_warning_due.sql"),
     "select_stale_comments": sql_text("operators/select_stale_comments.sql"),
 }
+
+# Statements whose results hold structs or lists of structs; compared in the tests.
+STRUCT_REFERENCE_SQL = {
+    "create_calls": sql_text("plans/create_calls.sql"),
+    "auto_close": sql_text("plans/auto_close.sql"),
+    "warning_emails": sql_text("plans/warning_emails.sql"),
+    "warning_notes": sql_text("plans/warning_notes.sql"),
+}
