@@ -1,6 +1,6 @@
 """Output records of a pass, as projections of the per-ticket decisions and the acted rows.
 
-``decisions`` has one row per active ticket named by the list (see ``tickets``); ``acted_rows``
+``decisions`` has one row per ticket named by the list (see ``tickets``); ``acted_rows``
 has one row per phase 2-4 candidate row of an open ticket, with the ticket's contact fields.
 """
 
@@ -175,7 +175,7 @@ def blocked_call_requests(decisions: DataFrame, acted_rows: DataFrame, hot: Data
 
     ``hot`` is the bounded set of hot tickets; their rows meet the ticket table by broadcast.
     """
-    blocked = decisions.where(~F.col("closed") & (F.col("existing_calls") > 0)).select(
+    blocked = decisions.where(F.col("active") & ~F.col("closed") & (F.col("existing_calls") > 0)).select(
         "incident_id", "existing_calls"
     )
     flagged = acted_rows.where((F.col("phase") == 4) & F.col("wants_call")).select("seq", "incident_id")

@@ -31,7 +31,8 @@ def skip_reasons(candidates: DataFrame, incidents: DataFrame, decisions: DataFra
         label_phase(F.col("selection_type"), cfg).alias("phase"),
     )
     lookup = incidents.select("incident_id", "state_code", F.lit(True).alias("known")).join(
-        decisions.select("incident_id", "close_seq"), "incident_id", "left"
+        decisions.select("incident_id", F.when(F.col("closed"), F.col("close_seq")).alias("close_seq")),
+        "incident_id", "left",
     )
     hot = hot_keys(rows, "incident_id", cfg.hot_share, cfg.hot_min_rows)
     j = join_split_hot(rows, lookup, "incident_id", hot, "left")

@@ -27,13 +27,13 @@ def apply_decisions(
     comment, the latest in (phase, seq) order winning, so an activation beats a soft close; a
     warning stamps ``warned_at``. Any close or comment moves ``last_comment_at`` to ``as_of``, and
     ``state_since`` too when the internal state changes. ``decisions`` holds one row per ticket,
-    so this is a one-to-one join.
+    so this is a one-to-one join; only its active tickets change.
     """
     d = decisions.select(
         "incident_id",
         F.col("closed").alias("__closed"),
-        (~F.col("closed") & (F.col("has_soft_close") | F.col("has_activate"))).alias("__commented"),
-        (~F.col("closed") & F.col("has_warn")).alias("__warned"),
+        (F.col("active") & ~F.col("closed") & (F.col("has_soft_close") | F.col("has_activate"))).alias("__commented"),
+        (F.col("active") & ~F.col("closed") & F.col("has_warn")).alias("__warned"),
         F.col("has_activate").alias("__activated"),
     )
     j = incidents.join(d, "incident_id", "left")

@@ -39,14 +39,21 @@ def ticket_requests(rows: DataFrame) -> DataFrame:
 
 
 def ticket_decisions(requests: DataFrame, incidents: DataFrame, phone_calls: DataFrame, cfg: TriageConfig) -> DataFrame:
-    """Requests of active tickets, with the ticket fields the outputs need and the call count.
+    """Every requested ticket with its decisions, the ticket fields the outputs need and its calls.
 
-    Both joins are one-to-one on ``incident_id``, so no key is hotter than another.
+    ``active`` marks tickets whose state is exactly the active one; only they are acted on. Tickets
+    that are unknown or inactive stay in the table (with ``active`` false) so that the same table
+    also gives every ticket's row count, which the hot-ticket split needs. Both joins are
+    one-to-one on ``incident_id``, so no key is hotter than another.
     """
-    return (
-        requests.join(active_tickets(incidents, cfg, *TICKET_COLUMNS), "incident_id")
+    active = active_tickets(incidents, cfg, *TICKET_COLUMNS).withColumn("active", F.lit(True))
+    j = (
+        requests.join(active, "incident_id", "left")
         .join(existing_calls(phone_calls), "incident_id", "left")
+        .withColumn("active", F.coalesce(F.col("active"), F.lit(False)))
         .withColumn("existing_calls", F.coalesce(F.col("existing_calls"), F.lit(0)))
-        .withColumn("closed", F.col("close_seq").isNotNull())
-        .withColumn("call_allowed", ~F.col("closed") & (F.col("existing_calls") == 0))
+    )
+    closed = F.col("active") & F.col("close_seq").isNotNull()
+    return j.withColumn("closed", closed).withColumn(
+        "call_allowed", F.col("active") & ~closed & (F.col("existing_calls") == 0)
     )

@@ -2,8 +2,7 @@
 
 Layout under a root folder::
 
-    {root}/{run_id}/_work/requests      per-ticket summary of the list (written first, cuts the lineage)
-    {root}/{run_id}/_work/decisions     per-ticket decisions of active tickets
+    {root}/{run_id}/_work/decisions     per-ticket summary and decisions (written first, cuts the lineage)
     {root}/{run_id}/_work/acted_rows    phase 2-4 rows of open tickets
     {root}/{run_id}/{table}             one folder per output table
     {root}/{run_id}/_complete           completion marker, written last
@@ -59,8 +58,6 @@ def _guard_inputs(p: TriagePass, run_dir: str) -> None:
 def stored_pass(spark: SparkSession, p: TriagePass, run_dir: str) -> TriagePass:
     """Write the two intermediate tables of ``p`` and return the pass reading them back."""
     work = f"{run_dir}/_work"
-    p.requests.write.mode("overwrite").parquet(f"{work}/requests")
-    p = p.with_stored(None, None, spark.read.parquet(f"{work}/requests"))
     p.decisions.write.mode("overwrite").parquet(f"{work}/decisions")
     decisions = spark.read.parquet(f"{work}/decisions")
     staged = p.with_stored(decisions, None)

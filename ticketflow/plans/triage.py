@@ -36,7 +36,6 @@ class TriagePass:
         decisions: DataFrame | None = None,
         acted_rows: DataFrame | None = None,
         ctx: A.PassContext | None = None,
-        requests: DataFrame | None = None,
     ):
         self.inputs = inputs
         self.cfg = cfg or TriageConfig()
@@ -44,7 +43,6 @@ class TriagePass:
         self.run_id = run_id
         self._decisions = decisions
         self._acted_rows = acted_rows
-        self._requests = requests
         cfg = self.cfg
         codes = inputs.codes
         self.ctx = ctx or A.PassContext(
@@ -57,14 +55,9 @@ class TriagePass:
             template_id=code_column(codes, *cfg.warning_template),
         )
 
-    def with_stored(
-        self, decisions: DataFrame | None, acted_rows: DataFrame | None, requests: DataFrame | None = None
-    ) -> "TriagePass":
+    def with_stored(self, decisions: DataFrame | None, acted_rows: DataFrame | None) -> "TriagePass":
         """The same pass, reading the given intermediate tables from storage."""
-        return TriagePass(
-            self.inputs, self.cfg, self.as_of, self.run_id, decisions, acted_rows, self.ctx,
-            requests if requests is not None else self._requests,
-        )
+        return TriagePass(self.inputs, self.cfg, self.as_of, self.run_id, decisions, acted_rows, self.ctx)
 
     # -- intermediate tables -------------------------------------------------------------------
 
@@ -76,8 +69,6 @@ class TriagePass:
     @property
     def requests(self) -> DataFrame:
         """One row per ticket named by labelled rows, active or not: what its rows ask for."""
-        if self._requests is not None:
-            return self._requests
         return ticket_requests(self.rows)
 
     @property
@@ -90,7 +81,7 @@ class TriagePass:
     def hot_tickets(self) -> DataFrame:
         """Tickets holding a large share of the list (at most ``1 / hot_share`` of them)."""
         cfg = self.cfg
-        return hot_keys_from_counts(self.requests, "incident_id", "listed_rows", cfg.hot_share, cfg.hot_min_rows)
+        return hot_keys_from_counts(self.decisions, "incident_id", "listed_rows", cfg.hot_share, cfg.hot_min_rows)
 
     @property
     def acted_rows(self) -> DataFrame:
@@ -101,7 +92,7 @@ class TriagePass:
         if self._acted_rows is not None:
             return self._acted_rows
         cfg = self.cfg
-        open_tickets = self.decisions.where(~F.col("closed")).select(
+        open_tickets = self.decisions.where(F.col("active") & ~F.col("closed")).select(
             "incident_id", "responsible_contact_id", "primary_contact_id"
         )
         hot = self.hot_tickets

@@ -95,6 +95,7 @@ class TriageStream:
         )
         decisions = (
             tickets.join(calls, "incident_id", "left")
+            .withColumn("active", F.lit(True))
             .withColumn("close_seq", F.col("batch_close_seq"))
             .withColumn("closed", F.col("close_seq").isNotNull())
             .withColumn("call_allowed", ~F.col("called_before") & (F.col("existing_calls") == 0))
