@@ -15,6 +15,8 @@ _FILES = {
     "triage_actions": "plans/triage_actions.sql",
     "working_day_age": "functions/working_day_age.sql",
     "selection_candidates": "operators/selection_candidates.sql",
+    "next_incident_snapshot": "plans/next_incident_snapshot.sql",
+    "snapshot_changes": "operators/snapshot_changes.sql",
 }
 
 
@@ -63,6 +65,20 @@ REFERENCE_SQL = {
     "reconcile_pass_with_ledger": sql_text("plans/reconcile_pass_with_ledger.sql"),
     "resume_pass_from_ledger": sql_text("plans/resume_pass_from_ledger.sql"),
     "emails_per_contact": sql_text("plans/emails_per_contact.sql"),
+    "sampled_pass_audit": sql_text("operators/sampled_pass_audit.sql"),
+    "select_and_triage": sql_text("plans/select_and_triage.sql"),
+    "incremental_triage": sql_text("plans/triage_actions.sql"),
+    "merge_actions_into_ledger": sql_text("operators/ledger_merge.sql"),
+    "snapshot_changes": sql_text("operators/snapshot_changes.sql"),
+    "original_selection_function": sql_text("operators/selection_candidates.sql"),
+    "load_candidates": sql_text("sources/load_candidates.sql"),
+    "load_or_empty": sql_text("sources/load_candidates.sql"),
+    "load_candidates_from_database": sql_text("sources/load_candidates.sql"),
+    "triage_pass_restart": sql_text("plans/triage_actions.sql"),
+    "action_log_stream_counts": sql_text("operators/ledger_stream_counts.sql"),
+    "upsert_incident_store": sql_text("plans/upsert_incident_store.sql"),
+    "write_pass_outputs": sql_text("plans/write_pass_outputs.sql"),
+    "triage_stream": sql_text("streaming/triage_stream.sql"),
     "upcoming_soft_closes": sql_text("operators/upcoming_soft_closes.sql"),
     "select_client_process": sql_text("operators/select_client_process.sql"),
     "select_unconfirmed": sql_text("operators/select_unconfirmed.sql"),
