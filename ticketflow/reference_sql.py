@@ -79,6 +79,7 @@ REFERENCE_SQL = {
     "upsert_incident_store": sql_text("plans/upsert_incident_store.sql"),
     "write_pass_outputs": sql_text("plans/write_pass_outputs.sql"),
     "triage_stream": sql_text("streaming/triage_stream.sql"),
+    "second_pass": sql_text("plans/second_pass.sql"),
     "upcoming_soft_closes": sql_text("operators/upcoming_soft_closes.sql"),
     "select_client_process": sql_text("operators/select_client_process.sql"),
     "select_unconfirmed": sql_text("operators/select_unconfirmed.sql"),
