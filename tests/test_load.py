@@ -58,3 +58,23 @@ def test_jdbc_source(spark):
     )
     assert parts.rdd.getNumPartitions() == 3
     assert sorted(parts.collect()) == sorted(df.collect())
+
+
+def test_bind_with_other_names_and_no_position(spark):
+    from ticketflow.sources.candidates import bind_candidates
+
+    # Made-up source rows with their own column names and no position column.
+    raw = spark.createDataFrame(
+        [
+            (" 0000000A-0000-4000-8000-000000000001 ", "StaleComment", "true"),
+            (None, "", None),
+            ("0000000a-0000-4000-8000-000000000001", "BusinessProcessClient", "false"),
+        ],
+        "IncidentId string, SelectionType string, CreatePhoneCall string",
+    )
+    cols = {"incident_id": "IncidentId", "selection_type": "SelectionType", "create_phone_call": "CreatePhoneCall"}
+    rows = bind_candidates(raw, cols).orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == [0, 1, 2]
+    assert rows[0]["incident_id"] is None
+    assert rows[1]["incident_id"] == rows[2]["incident_id"] == "0000000a-0000-4000-8000-000000000001"
+    assert rows[1]["selection_type"] == "BusinessProcessClient" and rows[2]["create_phone_call"] is True

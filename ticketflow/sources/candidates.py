@@ -32,38 +32,63 @@ def _checked_id(raw: Column) -> Column:
     )
 
 
-def bind_candidates(raw: DataFrame) -> DataFrame:
-    """Typed, normalized candidate columns; a malformed id raises when the rows are evaluated."""
-    cols = {f.name: f.dataType for f in schemas.CANDIDATES.fields}
-    return raw.select(
-        F.col("seq").cast(cols["seq"]).alias("seq"),
-        _checked_id(F.col("incident_id").cast("string")).alias("incident_id"),
-        F.col("selection_type").cast("string").alias("selection_type"),
-        F.col("create_phone_call").cast(cols["create_phone_call"]).alias("create_phone_call"),
-        F.col("selected_at").cast(cols["selected_at"]).alias("selected_at"),
+def bind_candidates(raw: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Typed, normalized candidate columns; a malformed id raises when the rows are evaluated.
+
+    ``columns`` maps the bound names (``seq``, ``incident_id``, ``selection_type``,
+    ``create_phone_call``, ``selected_at``) to the source's column names where they differ. A
+    source without a position column gets ``seq`` numbered in (incident_id, selection_type,
+    create_phone_call) order, so the same rows always get the same numbers; a missing
+    ``selected_at`` is null.
+    """
+    names = {f.name: (columns or {}).get(f.name, f.name) for f in schemas.CANDIDATES.fields}
+    types = {f.name: f.dataType for f in schemas.CANDIDATES.fields}
+
+    def col(name: str):
+        if names[name] in raw.columns:
+            return F.col(names[name]).cast(types[name])
+        return F.lit(None).cast(types[name])
+
+    bound = raw.select(
+        *([col("seq").alias("seq")] if names["seq"] in raw.columns else []),
+        _checked_id(col("incident_id")).alias("incident_id"),
+        col("selection_type").alias("selection_type"),
+        col("create_phone_call").alias("create_phone_call"),
+        col("selected_at").alias("selected_at"),
     )
+    if names["seq"] not in raw.columns:
+        from ticketflow.operators.ordering import number_rows
+
+        bound = number_rows(bound, ["incident_id", "selection_type", "create_phone_call"])
+    return bound.select(*[f.name for f in schemas.CANDIDATES.fields])
 
 
-def malformed_ids(raw: DataFrame) -> DataFrame:
+def malformed_ids(raw: DataFrame, id_column: str = "incident_id") -> DataFrame:
     """Rows whose non-null id is not UUID-shaped after trimming (reads only the id column)."""
-    return raw.select("seq", "incident_id").where(
-        F.col("incident_id").isNotNull() & ~is_uuid_shaped(F.trim(F.col("incident_id")))
-    )
+    ids = F.col(id_column).cast("string")
+    return raw.select(ids.alias("incident_id")).where(ids.isNotNull() & ~is_uuid_shaped(F.trim(ids)))
 
 
-def validate_candidates(raw: DataFrame) -> None:
+def validate_candidates(raw: DataFrame, id_column: str = "incident_id") -> None:
     """Raise ``MalformedCandidates`` if any id is malformed; one cheap, column-pruned scan."""
-    bad = malformed_ids(raw).limit(1).collect()
+    bad = malformed_ids(raw, id_column).limit(1).collect()
     if bad:
-        raise MalformedCandidates(f"{MALFORMED_ID}: seq={bad[0]['seq']} id={bad[0]['incident_id']!r}")
+        raise MalformedCandidates(f"{MALFORMED_ID}: {bad[0]['incident_id']!r}")
+
+
+def read_raw(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    """The raw list: a catalog table when ``fmt`` is ``table``, else files read with the declared schema."""
+    if fmt == "table":
+        return spark.table(source)
+    return spark.read.format(fmt).schema(schemas.CANDIDATES).load(source)
 
 
 def load_candidates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the raw candidate list with the declared schema and bind it.
+    """Read the raw candidate list and bind it.
 
     The id check runs eagerly, so a malformed id fails here with no output.
     """
-    raw = spark.read.format(fmt).schema(schemas.CANDIDATES).load(path)
+    raw = read_raw(spark, path, fmt)
     validate_candidates(raw)
     return bind_candidates(raw)
 
@@ -79,7 +104,7 @@ def load_or_empty(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     it), so the result is either every row or none.
     """
     try:
-        raw = spark.read.format(fmt).schema(schemas.CANDIDATES).load(path)
+        raw = read_raw(spark, path, fmt)
         validate_candidates(raw)
         return bind_candidates(raw)
     except (AnalysisException, MalformedCandidates) as exc:
