@@ -102,3 +102,18 @@ def test_backfill_resumes(spark):
     # Tickets closed on one day are not closed again later.
     closes = full.where(F.col("action") == "auto_close").groupBy("incident_id").count()
     assert closes.where("count > 1").count() == 0
+
+
+def test_number_rows_stored_with_crowded_prefix(spark):
+    import tempfile
+
+    from ticketflow.operators.ordering import number_rows_stored
+
+    # Made-up keys that all share one long prefix, plus nulls and ties on the first column.
+    keys = [(f"ticket-000000-{i % 500:05d}", f"L{i % 3}") for i in range(3000)] + [(None, "L0"), (None, "L1")]
+    df = spark.createDataFrame(keys, "k string, l string").distinct()
+    out = number_rows_stored(df, ["k", "l"], tempfile.mkdtemp(prefix="ticketflow-rank-") + "/s", partitions=7)
+    rows = out.orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == list(range(len(rows)))
+    got = [(r["k"] or "", r["l"]) for r in rows]
+    assert got == sorted(got)

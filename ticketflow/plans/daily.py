@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketflow import schemas
 from ticketflow.config import TriageConfig
 from ticketflow.functions.workdays import WorkCalendar, as_of_date
-from ticketflow.operators.ordering import number_rows
+from ticketflow.operators.ordering import number_rows, number_rows_stored
 from ticketflow.operators.selection import SelectionRules, aged_tickets, select_candidates
 from ticketflow.plans.store import is_complete, run_folder, stored_table, write_pass
 from ticketflow.plans.triage import TriagePass
@@ -25,17 +25,24 @@ def run_id_for(as_of: datetime) -> str:
     return "run-" + as_of.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def numbered_candidates(selected: DataFrame, as_of: datetime) -> DataFrame:
+def numbered_candidates(selected: DataFrame, as_of: datetime, stage_path: str | None = None) -> DataFrame:
     """The selected list as candidate rows: seq 0, 1, ... in (incident_id, selection_type) order."""
-    numbered = number_rows(selected, ["incident_id", "selection_type"])
+    order = ["incident_id", "selection_type"]
+    if stage_path is None:
+        numbered = number_rows(selected, order)
+    else:
+        numbered = number_rows_stored(selected, order, stage_path)
     return numbered.select(
         "seq", "incident_id", "selection_type", "create_phone_call", F.lit(as_of).alias("selected_at")
     )
 
 
-def select_list(incidents: DataFrame, holidays: DataFrame, as_of: datetime, cfg: TriageConfig, rules: SelectionRules) -> DataFrame:
+def select_list(
+    incidents: DataFrame, holidays: DataFrame, as_of: datetime, cfg: TriageConfig, rules: SelectionRules,
+    stage_path: str | None = None,
+) -> DataFrame:
     aged = aged_tickets(incidents, WorkCalendar(holidays, as_of), cfg)
-    return numbered_candidates(select_candidates(aged, cfg, rules), as_of)
+    return numbered_candidates(select_candidates(aged, cfg, rules), as_of, stage_path)
 
 
 def select_and_triage(
@@ -57,7 +64,8 @@ def select_and_triage(
     run_dir = run_folder(root, run_id)
     list_path = f"{run_dir}/selected_candidates"
     if not is_complete(spark, run_dir):
-        select_list(incidents, holidays, as_of, cfg, rules).write.mode("overwrite").parquet(list_path)
+        stage = f"{run_dir}/_work/selected_ranked"
+        select_list(incidents, holidays, as_of, cfg, rules, stage).write.mode("overwrite").parquet(list_path)
     candidates = spark.read.schema(schemas.CANDIDATES).parquet(list_path)
     inputs = TriageInputs(candidates, incidents, phone_calls, support_user, codes)
     p = TriagePass(inputs, cfg, as_of, run_id)
