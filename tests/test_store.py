@@ -29,6 +29,7 @@ def test_write_twice_and_restart(spark, inputs):
     again = store.write_pass(spark, TriagePass(inputs, run_id="r1"), root)
     assert store.is_complete(spark, f"{root}/r1")
     assert once == again
+    assert once == store.read_counts(spark, f"{single}/r1", store.PASS_TABLES)
     for t in store.PASS_TABLES:
         a = sorted(store.stored_table(spark, root, "r1", t).collect())
         b = sorted(store.stored_table(spark, single, "r1", t).collect())

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.plans.triage import TriagePass
@@ -69,10 +69,21 @@ def read_counts(spark: SparkSession, run_dir: str, tables: list[str]) -> dict[st
     return {t: spark.read.parquet(f"{run_dir}/{t}").count() for t in tables}
 
 
+def write_counted(df: DataFrame, path: str, name: str) -> dict[str, int]:
+    """Overwrite ``path`` with ``df`` and return ``{name: rows written}``, counted by the write job.
+
+    The count is an observed metric of the write's final stage, whose task results Spark applies
+    once each (retried tasks included), so no second job reads the table back to count it.
+    """
+    seen = Observation(f"rows_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return {name: int(seen.get["rows"])}
+
+
 def write_pass(
     spark: SparkSession, p: TriagePass, root: str, tables: list[str] | None = None, count: bool = True
 ) -> dict[str, int]:
-    """Store the outputs of a pass under ``{root}/{run_id}``; returns rows read back per table.
+    """Store the outputs of a pass under ``{root}/{run_id}``; returns rows written per table.
 
     A complete run is left as it is. Otherwise every check that can fail runs before the first
     write, the intermediate tables are written, then each output table, then the marker (only when
@@ -87,9 +98,12 @@ def write_pass(
     s = stored_pass(spark, p, run_dir)
     outputs = s.outputs()
     wanted = tables or PASS_TABLES
+    counts = {}
     for name in wanted:
-        outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}")
-    counts = read_counts(spark, run_dir, wanted) if count else {}
+        if count:
+            counts.update(write_counted(outputs[name], f"{run_dir}/{name}", name))
+        else:
+            outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}")
     if set(wanted) >= set(PASS_TABLES):
         write_marker(spark, run_dir, p.run_id, counts)
     return counts
