@@ -29,16 +29,33 @@ def hot_keys(df: DataFrame, key: str, share: float, min_rows: int) -> DataFrame:
     return hot_keys_from_counts(counts, key, "__rows", share, min_rows)
 
 
+MAX_LISTED_HOT_KEYS = 10_000
+
+
 def join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` served by a broadcast join.
 
     ``right`` must hold at most one row per key; ``hot`` is a bounded key set such as
     ``hot_keys`` returns. ``how`` is ``inner`` or ``left``.
+
+    The hot keys are fetched once (at most ``1 / share`` of them, checked against
+    ``MAX_LISTED_HOT_KEYS``) and split the rows with a set-membership filter; with no hot key the
+    join is a plain join. A larger key set stays a broadcast table joined semi and anti.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot_set = F.broadcast(hot.select(key).distinct())
-    left_hot = left.join(hot_set, key, "left_semi")
-    left_cold = left.join(hot_set, key, "left_anti")
-    right_hot = F.broadcast(right.join(hot_set, key, "left_semi"))
+    listed = [r[0] for r in hot.select(key).where(F.col(key).isNotNull()).distinct()
+              .limit(MAX_LISTED_HOT_KEYS + 1).collect()]
+    if not listed:
+        return left.join(right, key, how)
+    if len(listed) <= MAX_LISTED_HOT_KEYS:
+        is_hot = F.col(key).isin(listed)
+        left_hot = left.where(is_hot)
+        left_cold = left.where(F.coalesce(~is_hot, F.lit(True)))
+        right_hot = F.broadcast(right.where(is_hot))
+    else:
+        hot_set = F.broadcast(hot.select(key).distinct())
+        left_hot = left.join(hot_set, key, "left_semi")
+        left_cold = left.join(hot_set, key, "left_anti")
+        right_hot = F.broadcast(right.join(hot_set, key, "left_semi"))
     return left_hot.join(right_hot, key, how).unionByName(left_cold.join(right, key, how))
