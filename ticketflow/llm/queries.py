@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.llm import exact_dedup, mixing, sharding
+from ticketflow.llm import exact_dedup, license_scan, mixing, quality_rules, sharding
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +24,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document in sixteen shards of equal row counts."""
     return sharding.shard_rows(documents(spark, folder), 16)
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return license_scan.scan_licences(documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules."""
+    return quality_rules.judge_quality(documents(spark, folder))
