@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.llm import exact_dedup, license_scan, mixing, quality_rules, sharding
+from ticketflow.llm import exact_dedup, license_scan, mixing, quality_rules, sharding, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,8 @@ def licences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules."""
     return quality_rules.judge_quality(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled ones."""
+    return toxicity.score_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
