@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.llm import exact_dedup, license_scan, mixing, quality_rules, sharding, toxicity
+from ticketflow.llm import exact_dedup, license_scan, mixing, quality_rules, sharding, similarity_join, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +39,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from the labelled ones."""
     return toxicity.score_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar texts that each document belongs to."""
+    return similarity_join.similar_documents(documents(spark, folder))
