@@ -214,10 +214,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: dict[int, int] = SAMPLE) -
             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "text", "toxic"))
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values(["doc_id", "text"])
+        sample = pd.concat(batches).sort_values(["doc_id", "text"])
         yield pd.DataFrame({"model": [pickle.dumps(fit(list(sample.text), list(sample.toxic)))]})
 
-    return pickle.loads(bytes(rows.repartition(1).mapInPandas(fitted, "model binary").first()[0]))
+    found = rows.repartition(1).mapInPandas(fitted, "model binary").first() if rows.take(1) else None
+    return pickle.loads(bytes(found[0])) if found else fit([], [])
 
 
 def toxicity(model: Model, text: Column) -> Column:
