@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketflow.llm.common import ascii_lower, split_words
+from ticketflow.llm.common import ascii_lower, split_words, stored
 
 #: Whatever is neither a digit, a lower-case letter nor outside ASCII separates words.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,6 +65,7 @@ def licence_places(docs: DataFrame) -> DataFrame:
     hits = runs.join(F.broadcast(wordings(docs.sparkSession)), "gram")
     lines = (hits.groupBy("doc_id", "wording", "label", "exact", "n_grams", (F.col("place") - F.col("at")).alias("diagonal"))
              .agg(F.collect_set("at").alias("ats"), F.min("place").alias("first"), F.max("place").alias("last")))
+    lines = stored(lines)
     whole = lines.where(F.col("exact") & (F.size("ats") == F.col("n_grams")))
     along = Window.partitionBy("doc_id", "wording").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT, F.lit(True))
