@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.workspace import shared_root
+from ticketflow.workspace import job_folder, shared_root
 
 #: Separators between the words of the plain white-space rule (blank, tab to carriage return).
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -31,3 +31,10 @@ def stored(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a compressed table of its own."""
+    path = job_folder(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -64,3 +64,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     found = join_split_hot(recipes.select("doc_id", "text_sha256"), groups, "text_sha256", hot)
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         "text_sha256", "n_chunks")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose text no larger doc_id has too, with their own columns. Rows without an id stay."""
+    dropped = stored(exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.llm import exact_dedup, license_scan, mixing, quality_rules, sharding, similarity_join, toxicity
+from ticketflow.llm import exact_dedup, license_scan, mixing, personal_data, pieces, quality_rules, sharding, similarity_join, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar texts that each document belongs to."""
     return similarity_join.similar_documents(documents(spark, folder))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, with the checksum of the text that they decode to."""
+    return pieces.encode_and_check(documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or secrets."""
+    return personal_data.find_personal_data(documents(spark, folder))
