@@ -19,7 +19,7 @@ def texts():
 
 
 def test_tokens_equal_the_encoder_and_decode_to_the_text(spark, monkeypatch):
-    monkeypatch.setattr(pieces, "COMMON_WORDS", 300)  # both the dictionary and the join take part
+    monkeypatch.setattr(pieces, "COMMON_PARTS", 300)  # both the dictionary and the join take part
     docs = spark.createDataFrame([(i % 200, t, "x", 1) for i, t in enumerate(texts())], "doc_id long, text string, tokens string, word int")
     out = encode(docs)
     assert sorted(out.columns) == sorted(docs.columns)

@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding by a relational lattice.
 
-The distinct words of all texts are encoded once: every substring up to the longest piece's length is
-joined to the piece table, the matches are grouped by word, and a fold over each word's lattice picks its
-pieces. The vocabulary is of the merging kind (BPE), so the fold takes matches from the most to the least
+The distinct words of all texts, cut where no piece can reach over, are encoded once: every substring up to
+the longest piece's length is joined to the piece table, the matches are grouped by word part, and a fold over
+each part's lattice picks its pieces. The vocabulary is of the merging kind (BPE), so the fold takes matches from the most to the least
 preferred and joins two neighbouring pieces where a match covers just them; adding up scores along a path
 (Viterbi) would give other pieces than the vocabulary's own encoder.
 
-Common words reach the texts as a broadcast dictionary of bounded size, all others by a join.
+Common parts reach the texts as a broadcast dictionary of bounded size, all others by a join.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.common import written
 
-#: At most so many words, the most frequent ones, are sent to every executor; none longer than 40 characters.
-COMMON_WORDS, COMMON_CHARS = 300_000, 40
+#: At most so many word parts, the most frequent ones, are sent to every executor; none longer than 40 characters.
+COMMON_PARTS, COMMON_CHARS = 100_000, 40
+#: Distinct words that a task remembers at a time.
+REMEMBERED = 300_000
 
 
 def default_model() -> str:
@@ -53,16 +55,26 @@ class Pieces:
                 self.texts.append(piece.encode("utf-8"))
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
 
+    @cached_property
+    def met(self) -> set[str]:
+        """Neighbouring characters within some piece."""
+        return {p[i:i + 2] for p in self.scores for i in range(len(p) - 1)}
+
     @cached_property
     def word(self) -> re.Pattern:
-        """Words begin with their blanks. Line ends and tabs stand alone unless some longer piece holds them.
-        No piece reaches over a border, so each word can be encoded by itself."""
-        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.scores if len(p) > 1))
+        """Words begin with their blanks. Line ends and tabs stand alone unless some longer piece holds them."""
+        alone = "".join(c for c in "\n\r\t" if not any(c in pair for pair in self.met))
         return re.compile(f" *[^ {alone}]+| +|[{alone}]" if alone else " *[^ ]+| +")
 
     def split(self, text: str) -> list[str]:
         return self.word.findall(" " + text) if text else []
 
+    def parts(self, word: str) -> list[str]:
+        """The word cut between neighbours that no piece holds together. No piece reaches over such a border,
+        nor over one between words, so each part can be encoded by itself."""
+        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.met], len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def numbers(self, word: str, borders: str) -> list[int]:
         """Ids of a word's pieces; characters without a piece become bytes. borders: 1 where a piece begins or ends."""
         found, start = [], 0
@@ -80,18 +92,25 @@ def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
     return spark.createDataFrame([(p, rank[s]) for p, s in pieces.scores.items() if len(p) > 1], "piece string, rank long")
 
 
-def word_counts(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """word, n: the distinct words of all texts."""
+def part_counts(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """word, n: the distinct word parts of all texts."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(words: Counter) -> pd.DataFrame:
         found: Counter = Counter()
+        for word, n in words.items():
+            for part in pieces.parts(word):
+                found[part] += n
+        return pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": object, "n": "int64"})
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words: Counter = Counter()
         for batch in batches:
             for text in batch["text"].dropna():
-                found.update(pieces.split(text))
-                if len(found) > 500_000:
-                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-                    found.clear()
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": object, "n": "int64"})
+                words.update(pieces.split(text))
+                if len(words) > REMEMBERED:
+                    yield listed(words)
+                    words.clear()
+        yield listed(words)
 
     return docs.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -99,11 +118,13 @@ def word_counts(docs: DataFrame, pieces: Pieces) -> DataFrame:
 def lattices(words: DataFrame, table: DataFrame, longest: int) -> DataFrame:
     """word_id, edges: for each word the pieces that match somewhere in it, as ``rank, end, size`` packed
     into one number each: sorted, the preferred come first, and of equals the leftmost."""
-    starts = words.select("word_id", F.posexplode(F.expr(f"transform(sequence(1, greatest(length(word) - 1, 1)), i -> substring(word, i, {longest}))")).alias("start", "ahead"))
-    parts = starts.select("word_id", "start", F.explode(F.expr("transform(sequence(1, length(ahead)), n -> substring(ahead, 1, n))")).alias("piece"))
+    starts = words.select("word_id", "word", F.explode(F.expr("sequence(1, greatest(length(word) - 1, 1))")).alias("start"))
+    starts = starts.select("word_id", "start", F.substring("word", F.col("start"), F.lit(longest)).alias("ahead"))
+    parts = starts.select("word_id", "start", "ahead", F.explode(F.expr("sequence(2, greatest(length(ahead), 2))")).alias("size"))
+    parts = parts.select("word_id", "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece"))
     # The piece table has as many rows as the vocabulary.
     edges = parts.join(F.broadcast(table), "piece")
-    packed = F.expr("shiftleft(rank, 37) + shiftleft(start + length(piece), 5) + length(piece)")
+    packed = F.expr("shiftleft(rank, 37) + shiftleft(start + size, 5) + size")
     return edges.groupBy("word_id").agg(F.sort_array(F.collect_list(packed)).alias("edges"))
 
 
@@ -128,28 +149,45 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     Rows may repeat ids or whole rows; each gets its own result. An empty table gives no rows.
     """
     pieces = Pieces(model_file or default_model())
-    words = written(encoded_words(word_counts(docs, pieces), pieces))
-    common = words.where(F.length("word") <= COMMON_CHARS).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "borders").toPandas()
-    common = {w: pieces.numbers(w, b) for w, b in zip(common["word"], common["borders"])}
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    words = written(encoded_words(written(part_counts(docs, pieces)), pieces))
+    common = words.where(F.length("word") <= COMMON_CHARS).orderBy(F.desc("n"), "word").limit(COMMON_PARTS).select("word", "borders").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast({w: pieces.numbers(w, b) for w, b in zip(common["word"], common["borders"])})
 
     @F.pandas_udf("array<string>")
-    def rare_words(texts: pd.Series) -> pd.Series:
-        known = shared.value
-        return texts.map(lambda t: [w for w in set(pieces.split(t or "")) if w not in known])
+    def rare_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known, plain = shared.value, set()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                rare = set()
+                for word in set(pieces.split(text or "")) - plain:
+                    missing = [p for p in pieces.parts(word) if p not in known]
+                    rare.update(missing)
+                    if not missing:
+                        plain.add(word)
+                if len(plain) > REMEMBERED:
+                    plain.clear()
+                rows.append(list(rare))
+            yield pd.Series(rows, dtype=object)
 
     @F.pandas_udf("array<int>")
-    def numbered(texts: pd.Series, rare: pd.Series) -> pd.Series:
-        known, out = shared.value, []
-        for text, more in zip(texts, rare):
-            own = {r["word"]: pieces.numbers(r["word"], r["borders"]) for r in more} if more is not None else {}
-            of = lambda w: known.get(w) or own[w]
-            out.append(np.fromiter(chain.from_iterable(map(of, pieces.split(text or ""))), np.int32))
-        return pd.Series(out, dtype=object)
+    def numbered(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known, words = shared.value, {}
+        for texts, rare in batches:
+            rows = []
+            for text, more in zip(texts, rare):
+                split = pieces.split(text or "")
+                own = {r["word"]: pieces.numbers(r["word"], r["borders"]) for r in more} if more is not None else {}
+                if len(words) > REMEMBERED:
+                    words.clear()
+                for word in set(split).difference(words):
+                    words[word] = [i for p in pieces.parts(word) for i in known.get(p) or own[p]]
+                rows.append(np.fromiter(chain.from_iterable(map(words.__getitem__, split)), np.int32))
+            yield pd.Series(rows, dtype=object)
 
     # Equal texts need the same words, so the text itself names what belongs together.
     key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("check"), "text").alias("b"))
-    wanted = docs.select(key.alias("__text"), F.explode(rare_words("text")).alias("word")).distinct()
+    wanted = docs.select(key.alias("__text"), F.explode(rare_parts("text")).alias("word")).distinct()
     rare = wanted.join(words.select("word", "borders"), "word").groupBy("__text").agg(F.collect_list(F.struct("word", "borders")).alias("__rare"))
     kept = [c for c in docs.columns if c != "tokens"]
     return (docs.select(*kept, key.alias("__text")).join(rare, "__text", "left")
