@@ -124,7 +124,7 @@ def lattices(words: DataFrame, table: DataFrame, longest: int) -> DataFrame:
     parts = parts.select("word_id", "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece"))
     # The piece table has as many rows as the vocabulary.
     edges = parts.join(F.broadcast(table), "piece")
-    packed = F.expr("shiftleft(rank, 37) + shiftleft(start + size, 5) + size")
+    packed = F.expr("shiftleft(rank, 37) + shiftleft(start + size - 1L, 5) + size")
     return edges.groupBy("word_id").agg(F.sort_array(F.collect_list(packed)).alias("edges"))
 
 
