@@ -1,33 +1,28 @@
-"""SentencePiece encoding and decoding by a relational lattice.
+"""SentencePiece encoding and decoding by a lattice of pieces.
 
-The distinct words of all texts, cut where no piece can reach over, are encoded once: every substring up to
-the longest piece's length is joined to the piece table, the matches are grouped by word part, and a fold over
-each part's lattice picks its pieces. The vocabulary is of the merging kind (BPE), so the fold takes matches from the most to the least
-preferred and joins two neighbouring pieces where a match covers just them; adding up scores along a path
-(Viterbi) would give other pieces than the vocabulary's own encoder.
+Texts are split into words, and these where no piece can reach over. For each distinct part, all substrings
+up to the longest piece's length are looked up in the piece table; the matches are the part's lattice, and a
+fold over it picks the pieces. The vocabulary is of the merging kind (BPE), so the fold takes matches from
+the most to the least preferred and joins two neighbouring pieces where a match covers just them. Adding up
+scores along a path (Viterbi) would give other pieces than the vocabulary's own encoder.
 
-Common parts reach the texts as a broadcast dictionary of bounded size, all others by a join.
+Every task builds the lattices of the words it meets, so no text or word is moved between executors.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.llm.common import written
-
-#: At most so many word parts, the most frequent ones, are sent to every executor; none longer than 40 characters.
-COMMON_PARTS, COMMON_CHARS = 100_000, 40
-#: Distinct words that a task remembers at a time.
+#: Distinct words whose tokens a task remembers at a time.
 REMEMBERED = 300_000
 
 
@@ -42,23 +37,27 @@ class Pieces:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
-        self.texts, self.ids, self.scores = [], {}, {}
+        self.texts, self.ids, self.bytes, scores = [], {}, [0] * 256, {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.texts.append(bytes([int(piece[3:5], 16)]))
-                self.ids[self.texts[-1]] = i
+                self.bytes[self.texts[-1][0]] = i
             elif model.is_control(i) or model.is_unknown(i):
                 self.texts.append(b"")
             else:
                 piece = piece.replace("▁", " ")
                 self.texts.append(piece.encode("utf-8"))
-                self.ids[piece], self.scores[piece] = i, model.get_score(i)
+                self.ids[piece], scores[piece] = i, model.get_score(i)
+        order = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        #: The longer pieces, 0 for the most preferred.
+        self.ranks = {p: order[s] for p, s in scores.items() if len(p) > 1}
+        self.longest = max(map(len, self.ranks))
 
     @cached_property
     def met(self) -> set[str]:
         """Neighbouring characters within some piece."""
-        return {p[i:i + 2] for p in self.scores for i in range(len(p) - 1)}
+        return {p[i:i + 2] for p in self.ranks for i in range(len(p) - 1)}
 
     @cached_property
     def word(self) -> re.Pattern:
@@ -75,138 +74,74 @@ class Pieces:
         cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.met], len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def numbers(self, word: str, borders: str) -> list[int]:
-        """Ids of a word's pieces; characters without a piece become bytes. borders: 1 where a piece begins or ends."""
-        found, start = [], 0
-        while start < len(word):
-            end = borders.index("1", start + 1)
-            piece = word[start:end]
-            found += [self.ids[piece]] if piece in self.ids else [self.ids[bytes([b])] for b in piece.encode("utf-8")]
-            start = end
+    def lattice(self, part: str) -> list[tuple[int, int, int]]:
+        """rank, end and start of all matches of longer pieces: preferred ones first, of equals the leftmost."""
+        n, ranks = len(part), self.ranks
+        found = [(ranks[piece], end, -start) for start in range(n - 1) for end in range(start + 2, min(n, start + self.longest) + 1)
+                 if (piece := part[start:end]) in ranks]
+        return [(rank, end, -start) for rank, end, start in sorted(found)]
+
+    def numbers(self, part: str) -> list[int]:
+        """The part's tokens; characters without a piece become bytes."""
+        ends = list(range(1, len(part) + 1))  # where the piece that begins here ends; 0: none begins
+        for _, end, start in self.lattice(part):
+            middle = ends[start]
+            if 0 < middle < end and ends[middle] == end:
+                ends[start], ends[middle] = end, 0
+        found = []
+        for start, end in enumerate(ends):
+            if end:
+                known = self.ids.get(part[start:end])
+                found += [known] if known is not None else [self.bytes[b] for b in part[start:end].encode("utf-8")]
         return found
 
 
-def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
-    """piece, rank (0 is preferred most) of the pieces of two characters and more."""
-    rank = {score: n for n, score in enumerate(sorted(set(pieces.scores.values()), reverse=True))}
-    return spark.createDataFrame([(p, rank[s]) for p, s in pieces.scores.items() if len(p) > 1], "piece string, rank long")
-
-
-def part_counts(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """word, n: the distinct word parts of all texts."""
-
-    def listed(words: Counter) -> pd.DataFrame:
-        found: Counter = Counter()
-        for word, n in words.items():
-            for part in pieces.parts(word):
-                found[part] += n
-        return pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": object, "n": "int64"})
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"].dropna():
-                words.update(pieces.split(text))
-                if len(words) > REMEMBERED:
-                    yield listed(words)
-                    words.clear()
-        yield listed(words)
-
-    return docs.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def lattices(words: DataFrame, table: DataFrame, longest: int) -> DataFrame:
-    """word_id, edges: for each word the pieces that match somewhere in it, as ``rank, end, size`` packed
-    into one number each: sorted, the preferred come first, and of equals the leftmost."""
-    starts = words.select("word_id", "word", F.explode(F.expr("sequence(1, greatest(length(word) - 1, 1))")).alias("start"))
-    starts = starts.select("word_id", "start", F.substring("word", F.col("start"), F.lit(longest)).alias("ahead"))
-    parts = starts.select("word_id", "start", "ahead", F.explode(F.expr("sequence(2, greatest(length(ahead), 2))")).alias("size"))
-    parts = parts.select("word_id", "start", "size", F.substring("ahead", F.lit(1), F.col("size")).alias("piece"))
-    # The piece table has as many rows as the vocabulary.
-    edges = parts.join(F.broadcast(table), "piece")
-    packed = F.expr("shiftleft(rank, 37) + shiftleft(start + size - 1L, 5) + size")
-    return edges.groupBy("word_id").agg(F.sort_array(F.collect_list(packed)).alias("edges"))
-
-
-def encoded_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """word, n, borders: a 1 for each place in the word where a piece begins or ends, else 0."""
-    spark = words.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Dealt by id once; neither the lattice nor the join below moves anything again.
-    words = words.withColumn("word_id", F.struct(F.xxhash64("word").alias("a"), F.xxhash64(F.lit("check"), "word").alias("b"))).repartition(parts, "word_id")
-    found = lattices(words, piece_table(spark, pieces), max(map(len, pieces.scores)))
-    fold = F.expr("""aggregate(edges, repeat('1', length(word) + 1), (marks, e) ->
-        if(substring(marks, int(shiftright(e, 5) & 4294967295) - int(e & 31) + 1, int(e & 31) + 1) rlike '^10*10*1$',
-           overlay(marks placing repeat('0', int(e & 31) - 1) from int(shiftright(e, 5) & 4294967295) - int(e & 31) + 2), marks))""")
-    return words.join(found, "word_id", "left").select("word", "n", F.coalesce(fold, F.expr("repeat('1', length(word) + 1)")).alias("borders"))
-
-
-def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Adds ``tokens``, the ids of the text's pieces, to the columns of ``docs`` (replacing a column of that name).
+class WordTokens(dict):
+    """Tokens of words, made when first asked for."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        tokens = self[word] = [i for part in self.pieces.parts(word) for i in self.pieces.numbers(part)]
+        return tokens
+
+
+def encode(text: Column, model_file: str | None = None) -> Column:
+    """The ids of the text's pieces.
 
     They equal those of the model's own encoder, except that its word mark (U+2581) inside a text is
-    written as bytes, so that decoding gives back every text exactly. Null and empty texts have no tokens.
-    Rows may repeat ids or whole rows; each gets its own result. An empty table gives no rows.
+    written as bytes, so that decoding gives back every text exactly. Null and empty texts have none.
     """
     pieces = Pieces(model_file or default_model())
-    words = written(encoded_words(written(part_counts(docs, pieces)), pieces))
-    common = words.where(F.length("word") <= COMMON_CHARS).orderBy(F.desc("n"), "word").limit(COMMON_PARTS).select("word", "borders").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast({w: pieces.numbers(w, b) for w, b in zip(common["word"], common["borders"])})
 
-    @F.pandas_udf("array<string>")
-    def rare_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, plain = shared.value, set()
+    @F.pandas_udf("array<int>")
+    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordTokens(pieces)
         for texts in batches:
-            rows = []
-            for text in texts:
-                rare = set()
-                for word in set(pieces.split(text or "")) - plain:
-                    missing = [p for p in pieces.parts(word) if p not in known]
-                    rare.update(missing)
-                    if not missing:
-                        plain.add(word)
-                if len(plain) > REMEMBERED:
-                    plain.clear()
-                rows.append(list(rare))
-            yield pd.Series(rows, dtype=object)
+            yield pd.Series([np.fromiter(chain.from_iterable(map(known.__getitem__, pieces.split(t or ""))), np.int32) for t in texts], dtype=object)
 
-    @F.pandas_udf("array<int>")
-    def numbered(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known, words = shared.value, {}
-        for texts, rare in batches:
-            rows = []
-            for text, more in zip(texts, rare):
-                split = pieces.split(text or "")
-                own = {r["word"]: pieces.numbers(r["word"], r["borders"]) for r in more} if more is not None else {}
-                if len(words) > REMEMBERED:
-                    words.clear()
-                for word in set(split).difference(words):
-                    words[word] = [i for p in pieces.parts(word) for i in known.get(p) or own[p]]
-                rows.append(np.fromiter(chain.from_iterable(map(words.__getitem__, split)), np.int32))
-            yield pd.Series(rows, dtype=object)
-
-    # Equal texts need the same words, so the text itself names what belongs together.
-    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("check"), "text").alias("b"))
-    wanted = docs.select(key.alias("__text"), F.explode(rare_parts("text")).alias("word")).distinct()
-    rare = wanted.join(words.select("word", "borders"), "word").groupBy("__text").agg(F.collect_list(F.struct("word", "borders")).alias("__rare"))
-    kept = [c for c in docs.columns if c != "tokens"]
-    return (docs.select(*kept, key.alias("__text")).join(rare, "__text", "left")
-            .select(*kept, numbered("text", "__rare").alias("tokens")))
+    return numbered(text)
 
 
 def decode(tokens: Column, model_file: str | None = None) -> Column:
     """The text that ``tokens`` were made from; null gives null."""
-    texts = np.array(Pieces(model_file or default_model()).texts, dtype=object)
+    texts = Pieces(model_file or default_model()).texts
 
     @F.pandas_udf("string")
     def joined(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda ids: None if ids is None else b"".join(texts[ids])[1:].decode("utf-8", "replace"))
+        return rows.map(lambda ids: None if ids is None else b"".join(map(texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace"))
 
     return joined(tokens)
 
 
-def encode_and_check(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """One row per document: doc_id, n_tokens, tokens and text_sha256, the checksum of the decoded text."""
-    found = encode(docs.select("doc_id", "text"), model_file)
+def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_tokens, tokens and text_sha256, the checksum of the decoded text.
+
+    Repeated rows get equal results. Other columns are ignored; an empty table gives no rows.
+    """
+    found = docs.select("doc_id", encode(F.col("text"), model_file).alias("tokens"))
     return found.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
                         F.sha2(decode(F.col("tokens"), model_file), 256).alias("text_sha256"))

@@ -48,7 +48,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every document, with the checksum of the text that they decode to."""
-    return pieces.encode_and_check(documents(spark, folder))
+    return pieces.encode_documents(documents(spark, folder))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
