@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -95,19 +96,28 @@ class Pieces:
                 found += [known] if known is not None else [self.bytes[b] for b in part[start:end].encode("utf-8")]
         return found
 
+    def text(self, tokens: np.ndarray) -> str:
+        """The text without the blank that encoding puts before it."""
+        return b"".join(map(self.texts.__getitem__, tokens.tolist()))[1:].decode("utf-8", "replace")
+
 
 class WordTokens(dict):
-    """Tokens of words, made when first asked for."""
+    """Tokens of words, made when first asked for. Words not asked for in a long while are forgotten."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces = pieces
+        self.pieces, self.older = pieces, {}
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        tokens = self[word] = [i for part in self.pieces.parts(word) for i in self.pieces.numbers(part)]
+        tokens = self.older.pop(word, None) or tuple(i for part in self.pieces.parts(word) for i in self.pieces.numbers(part))
+        self[word] = tokens
         return tokens
 
+    def of(self, text: str | None) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.pieces.split(text or ""))), np.int32)
+
 
 def encode(text: Column, model_file: str | None = None) -> Column:
     """The ids of the text's pieces.
@@ -121,18 +131,18 @@ def encode(text: Column, model_file: str | None = None) -> Column:
     def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordTokens(pieces)
         for texts in batches:
-            yield pd.Series([np.fromiter(chain.from_iterable(map(known.__getitem__, pieces.split(t or ""))), np.int32) for t in texts], dtype=object)
+            yield pd.Series([known.of(t) for t in texts], dtype=object)
 
     return numbered(text)
 
 
 def decode(tokens: Column, model_file: str | None = None) -> Column:
     """The text that ``tokens`` were made from; null gives null."""
-    texts = Pieces(model_file or default_model()).texts
+    pieces = Pieces(model_file or default_model())
 
     @F.pandas_udf("string")
     def joined(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda ids: None if ids is None else b"".join(map(texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace"))
+        return rows.map(lambda ids: None if ids is None else pieces.text(ids))
 
     return joined(tokens)
 
@@ -142,6 +152,14 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
 
     Repeated rows get equal results. Other columns are ignored; an empty table gives no rows.
     """
-    found = docs.select("doc_id", encode(F.col("text"), model_file).alias("tokens"))
-    return found.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
-                        F.sha2(decode(F.col("tokens"), model_file), 256).alias("text_sha256"))
+    pieces = Pieces(model_file or default_model())
+
+    @F.pandas_udf("tokens array<int>, text_sha256 string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = WordTokens(pieces)
+        for texts in batches:
+            rows = [known.of(t) for t in texts]
+            yield pd.DataFrame({"tokens": rows, "text_sha256": [sha256(pieces.text(r).encode("utf-8")).hexdigest() for r in rows]})
+
+    found = docs.select("doc_id", there_and_back("text").alias("t"))
+    return found.select("doc_id", F.size("t.tokens").cast("long").alias("n_tokens"), "t.tokens", "t.text_sha256")
