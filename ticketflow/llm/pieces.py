@@ -1,8 +1,7 @@
 """SentencePiece encoding and decoding by a lattice of pieces.
 
-Texts are split into words, and these where no piece can reach over. For each distinct part, all substrings
-up to the longest piece's length are looked up in the piece table; the matches are the part's lattice, and a
-fold over it picks the pieces. The vocabulary is of the merging kind (BPE), so the fold takes matches from
+For each distinct word, all substrings up to the longest piece's length are looked up in the piece table; the
+matches are the word's lattice, and a fold over it picks the pieces. The vocabulary is of the merging kind (BPE), so the fold takes matches from
 the most to the least preferred and joins two neighbouring pieces where a match covers just them. Adding up
 scores along a path (Viterbi) would give other pieces than the vocabulary's own encoder.
 
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words whose tokens a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def default_model() -> str:
@@ -51,49 +50,44 @@ class Pieces:
                 self.texts.append(piece.encode("utf-8"))
                 self.ids[piece], scores[piece] = i, model.get_score(i)
         order = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        #: The longer pieces, 0 for the most preferred.
-        self.ranks = {p: order[s] for p, s in scores.items() if len(p) > 1}
-        self.longest = max(map(len, self.ranks))
-
-    @cached_property
-    def met(self) -> set[str]:
-        """Neighbouring characters within some piece."""
-        return {p[i:i + 2] for p in self.ranks for i in range(len(p) - 1)}
+        #: The longer pieces, 0 for the most preferred; None for mere beginnings of pieces.
+        self.ranks = {p[:n]: None for p in scores for n in range(2, len(p))} | {p: order[s] for p, s in scores.items() if len(p) > 1}
 
     @cached_property
     def word(self) -> re.Pattern:
-        """Words begin with their blanks. Line ends and tabs stand alone unless some longer piece holds them."""
-        alone = "".join(c for c in "\n\r\t" if not any(c in pair for pair in self.met))
+        """Words begin with their blanks. Line ends and tabs stand alone unless some longer piece holds them.
+        No piece reaches over a border between words, so each can be encoded by itself."""
+        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.ranks))
         return re.compile(f" *[^ {alone}]+| +|[{alone}]" if alone else " *[^ ]+| +")
 
     def split(self, text: str) -> list[str]:
         return self.word.findall(" " + text) if text else []
 
-    def parts(self, word: str) -> list[str]:
-        """The word cut between neighbours that no piece holds together. No piece reaches over such a border,
-        nor over one between words, so each part can be encoded by itself."""
-        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.met], len(word)]
-        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def lattice(self, part: str) -> list[tuple[int, int, int]]:
-        """rank, end and start of all matches of longer pieces: preferred ones first, of equals the leftmost."""
-        n, ranks = len(part), self.ranks
-        found = [(ranks[piece], end, -start) for start in range(n - 1) for end in range(start + 2, min(n, start + self.longest) + 1)
-                 if (piece := part[start:end]) in ranks]
-        return [(rank, end, -start) for rank, end, start in sorted(found)]
-
-    def numbers(self, part: str) -> list[int]:
-        """The part's tokens; characters without a piece become bytes."""
-        ends = list(range(1, len(part) + 1))  # where the piece that begins here ends; 0: none begins
-        for _, end, start in self.lattice(part):
-            middle = ends[start]
+    def lattice(self, word: str) -> list[tuple[int, int, int]]:
+        """rank, end and start (negative) of all matches of longer pieces: preferred ones first, of equals the leftmost."""
+        n, ranks, found = len(word), self.ranks, []
+        for start in range(n - 1):
+            for end in range(start + 2, n + 1):
+                piece = word[start:end]
+                if piece not in ranks:
+                    break
+                if (rank := ranks[piece]) is not None:
+                    found.append((rank, end, -start))
+        found.sort()
+        return found
+
+    def numbers(self, word: str) -> list[int]:
+        """The word's tokens; characters without a piece become bytes."""
+        ends = list(range(1, len(word) + 1))  # where the piece that begins here ends; 0: none begins
+        for _, end, start in self.lattice(word):
+            middle = ends[-start]
             if 0 < middle < end and ends[middle] == end:
-                ends[start], ends[middle] = end, 0
+                ends[-start], ends[middle] = end, 0
         found = []
         for start, end in enumerate(ends):
             if end:
-                known = self.ids.get(part[start:end])
-                found += [known] if known is not None else [self.bytes[b] for b in part[start:end].encode("utf-8")]
+                known = self.ids.get(word[start:end])
+                found += [known] if known is not None else [self.bytes[b] for b in word[start:end].encode("utf-8")]
         return found
 
     def text(self, tokens: np.ndarray) -> str:
@@ -111,7 +105,7 @@ class WordTokens(dict):
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
-        tokens = self.older.pop(word, None) or tuple(i for part in self.pieces.parts(word) for i in self.pieces.numbers(part))
+        tokens = self.older.pop(word, None) or tuple(self.pieces.numbers(word))
         self[word] = tokens
         return tokens
 
