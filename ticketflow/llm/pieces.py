@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -96,21 +96,21 @@ class Pieces:
 
 
 class WordTokens(dict):
-    """Tokens of words, made when first asked for. Words not asked for in a long while are forgotten."""
+    """Tokens of words as packed numbers, made when first asked for. Words not asked for in a long while are forgotten."""
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.older = pieces, {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
-        tokens = self.older.pop(word, None) or tuple(self.pieces.numbers(word))
+        tokens = self.older.pop(word, None) or array("i", self.pieces.numbers(word)).tobytes()
         self[word] = tokens
         return tokens
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.pieces.split(text or ""))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.pieces.split(text or ""))), np.intc)
 
 
 def encode(text: Column, model_file: str | None = None) -> Column:
@@ -151,7 +151,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     @F.pandas_udf("tokens array<int>, text_sha256 string")
     def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordTokens(pieces)
-        for texts in batches:
+        for texts in (batch.iloc[i:i + 500] for batch in batches for i in range(0, len(batch), 500)):
             rows = [known.of(t) for t in texts]
             yield pd.DataFrame({"tokens": rows, "text_sha256": [sha256(pieces.text(r).encode("utf-8")).hexdigest() for r in rows]})
 
