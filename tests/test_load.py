@@ -78,3 +78,10 @@ def test_bind_with_other_names_and_no_position(spark):
     assert rows[0]["incident_id"] is None
     assert rows[1]["incident_id"] == rows[2]["incident_id"] == "0000000a-0000-4000-8000-000000000001"
     assert rows[1]["selection_type"] == "BusinessProcessClient" and rows[2]["create_phone_call"] is True
+
+
+def test_a_wrong_type_in_any_column_gives_an_empty_list(spark):
+    path = tempfile.mkdtemp(prefix="ticketflow-src-") + "/candidates"
+    good = spark.read.parquet(data_dir("sf0.001") + "/candidates.parquet")
+    good.withColumn("create_phone_call", good["selected_at"]).write.parquet(path)
+    assert load_or_empty(spark, path).count() == 0

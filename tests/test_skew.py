@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import norm_rows
+from pyspark.sql import functions as F
 
 from ticketflow.operators import skew
 
@@ -33,6 +34,21 @@ def test_split_join_equals_plain_join(spark, sides, how, listed_max, monkeypatch
     )
 
 
+def test_rows_without_a_key_stay_spread(spark):
+    left = spark.range(4000).selectExpr("id", "cast(null as string) as key")
+    right = spark.createDataFrame([("a", 1)], "key string, value int")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = skew.join_split_hot(left, right, "key", skew.hot_keys(left, "key", 0.3, 10), "left")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_no_hot_key_is_a_plain_join(spark, sides):
     left, right = sides
     hot = skew.hot_keys(left, "key", share=0.9, min_rows=10)

@@ -121,3 +121,15 @@ def test_select_and_triage_law(spark):
     assert ordered == sorted(ordered)
     per = p.actions.where("action in ('auto_close', 'soft_close', 'warn')").groupBy("incident_id").count()
     assert per.where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_an_input_is_never_overwritten(spark, inputs, scheme):
+    root = tempfile.mkdtemp(prefix="ticketflow-guard-")
+    inputs.candidates.write.parquet(f"{root}/r1/actions")
+    inputs.candidates.write.parquet(f"{root}/r1/selected")
+    inside = TriagePass(inputs.with_(candidates=spark.read.parquet(f"{root}/r1/actions")), run_id="r1")
+    with pytest.raises(ValueError, match="refusing"):
+        store.write_pass(spark, inside, scheme + root)
+    beside = TriagePass(inputs.with_(candidates=spark.read.parquet(f"{root}/r1/selected")), run_id="r1")
+    store._guard_inputs(spark, beside, f"{scheme}{root}/r1")

@@ -32,6 +32,17 @@ def hot_keys(df: DataFrame, key: str, share: float, min_rows: int) -> DataFrame:
 MAX_LISTED_HOT_KEYS = 10_000
 
 
+def _join_spread(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """The plain join, with left rows that have no key spread over all tasks: they match nothing, and
+    would otherwise all go to one."""
+    if how != "left":
+        return left.join(right, key, how)
+    plain = [c for c, kind in left.dtypes if c != key and not kind.startswith(("array", "map", "struct"))]
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*plain)).otherwise(F.lit(0)) if plain else F.lit(0)
+    return (left.withColumn("__spread", spread.cast("long"))
+            .join(right.withColumn("__spread", F.lit(0).cast("long")), [key, "__spread"], how).drop("__spread"))
+
+
 def join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` served by a broadcast join.
 
@@ -47,7 +58,7 @@ def join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: DataFrame,
     listed = [r[0] for r in hot.select(key).where(F.col(key).isNotNull()).distinct()
               .limit(MAX_LISTED_HOT_KEYS + 1).collect()]
     if not listed:
-        return left.join(right, key, how)
+        return _join_spread(left, right, key, how)
     if len(listed) <= MAX_LISTED_HOT_KEYS:
         is_hot = F.col(key).isin(listed)
         left_hot = left.where(is_hot)
@@ -58,4 +69,4 @@ def join_split_hot(left: DataFrame, right: DataFrame, key: str, hot: DataFrame,
         left_hot = left.join(hot_set, key, "left_semi")
         left_cold = left.join(hot_set, key, "left_anti")
         right_hot = F.broadcast(right.join(hot_set, key, "left_semi"))
-    return left_hot.join(right_hot, key, how).unionByName(left_cold.join(right, key, how))
+    return left_hot.join(right_hot, key, how).unionByName(_join_spread(left_cold, right, key, how))

@@ -134,10 +134,9 @@ def backfill(
 
 
 def next_working_day(holidays: DataFrame, after: date) -> date:
-    days = working_days(holidays, after + timedelta(days=1), after + timedelta(days=366))
-    if not days:
-        raise ValueError("no working day within a year")
-    return days[0]
+    # n + 1 weeks have more weekdays than n holidays can take.
+    ahead = holidays.where(F.col("day") > F.lit(after)).select("day").distinct().count()
+    return working_days(holidays, after + timedelta(days=1), after + timedelta(weeks=ahead + 1))[0]
 
 
 def upcoming_soft_closes(

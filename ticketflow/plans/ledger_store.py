@@ -16,6 +16,8 @@ from ticketflow import schemas
 from ticketflow.operators.ledger import distinct_ledger, ledger_rows, not_yet_recorded
 from ticketflow.workspace import exists
 
+#: Tasks that write one run of the ledger.
+WRITERS = 16
 LEDGER_COLUMNS = [f.name for f in schemas.ACTION_LOG.fields]
 
 
@@ -23,16 +25,21 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows of a run together, but a large run in ``WRITERS`` tasks and files."""
+    return rows.repartition("run_id", F.pmod(F.xxhash64("seq"), F.lit(WRITERS)))
+
+
 def write_clean_ledger(spark: SparkSession, action_log: DataFrame, path: str) -> DataFrame:
     """Write the ledger with copies collapsed; rewriting gives the same rows."""
-    distinct_ledger(action_log).repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+    _dealt(distinct_ledger(action_log)).write.mode("overwrite").partitionBy("run_id").parquet(path)
     return read_ledger(spark, path)
 
 
 def _overwrite_runs(spark: SparkSession, rows: DataFrame, path: str, stage: str) -> None:
     rows.write.mode("overwrite").parquet(stage)
     (
-        spark.read.parquet(stage).select(*LEDGER_COLUMNS).repartition("run_id")
+        _dealt(spark.read.parquet(stage).select(*LEDGER_COLUMNS))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id").parquet(path)
     )

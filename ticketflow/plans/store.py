@@ -15,9 +15,10 @@ ids (call ids) derive from the run id, so a retried run writes the same rows.
 from __future__ import annotations
 
 import logging
+import re
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.plans.triage import TriagePass
@@ -46,13 +47,18 @@ def write_marker(spark: SparkSession, run_dir: str, run_id: str, counts: dict[st
     ).json(f"{run_dir}/{MARKER}")
 
 
-def _guard_inputs(p: TriagePass, run_dir: str) -> None:
-    """Never write where an input of the pass is read from."""
-    target = run_dir.rstrip("/") + "/"
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Hadoop writes it, whether or not it was given as a URI."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def _guard_inputs(spark: SparkSession, p: TriagePass, run_dir: str) -> None:
+    """Never overwrite a table that the pass reads. Other tables may lie in the run's folder."""
+    targets = tuple(f"{_full_path(spark, run_dir)}/{t}/" for t in [*PASS_TABLES, "_work"])
     for df in (p.inputs.incidents, p.inputs.candidates):
-        for f in df.inputFiles():
-            if f.startswith(target) or f.replace("file:", "").startswith(target):
-                raise ValueError(f"refusing to write {run_dir}: it holds an input of the pass")
+        if any(re.sub("^file:/+", "file:/", f).startswith(targets) for f in df.inputFiles()):
+            raise ValueError(f"refusing to write {run_dir}: it holds an input of the pass")
 
 
 def stored_pass(spark: SparkSession, p: TriagePass, run_dir: str) -> TriagePass:
@@ -69,21 +75,10 @@ def read_counts(spark: SparkSession, run_dir: str, tables: list[str]) -> dict[st
     return {t: spark.read.parquet(f"{run_dir}/{t}").count() for t in tables}
 
 
-def write_counted(df: DataFrame, path: str, name: str) -> dict[str, int]:
-    """Overwrite ``path`` with ``df`` and return ``{name: rows written}``, counted by the write job.
-
-    The count is an observed metric of the write's final stage, whose task results Spark applies
-    once each (retried tasks included), so no second job reads the table back to count it.
-    """
-    seen = Observation(f"rows_{name}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return {name: int(seen.get["rows"])}
-
-
 def write_pass(
     spark: SparkSession, p: TriagePass, root: str, tables: list[str] | None = None, count: bool = True
 ) -> dict[str, int]:
-    """Store the outputs of a pass under ``{root}/{run_id}``; returns rows written per table.
+    """Store the outputs of a pass under ``{root}/{run_id}``; returns the rows stored per table, read back.
 
     A complete run is left as it is. Otherwise every check that can fail runs before the first
     write, the intermediate tables are written, then each output table, then the marker (only when
@@ -93,17 +88,14 @@ def write_pass(
     if is_complete(spark, run_dir):
         log.info("run %s is complete; nothing to do", p.run_id)
         return read_counts(spark, run_dir, PASS_TABLES) if count else {}
-    _guard_inputs(p, run_dir)
+    _guard_inputs(spark, p, run_dir)
     p.check_before_write()
     s = stored_pass(spark, p, run_dir)
     outputs = s.outputs()
     wanted = tables or PASS_TABLES
-    counts = {}
     for name in wanted:
-        if count:
-            counts.update(write_counted(outputs[name], f"{run_dir}/{name}", name))
-        else:
-            outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}")
+        outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}")
+    counts = read_counts(spark, run_dir, wanted) if count else {}
     if set(wanted) >= set(PASS_TABLES):
         write_marker(spark, run_dir, p.run_id, counts)
     return counts

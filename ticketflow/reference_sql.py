@@ -70,7 +70,6 @@ REFERENCE_SQL = {
     "incremental_triage": sql_text("plans/triage_actions.sql"),
     "merge_actions_into_ledger": sql_text("operators/ledger_merge.sql"),
     "snapshot_changes": sql_text("operators/snapshot_changes.sql"),
-    "original_selection_function": sql_text("operators/selection_candidates.sql"),
     "load_candidates": sql_text("sources/load_candidates.sql"),
     "load_or_empty": sql_text("sources/load_candidates.sql"),
     "load_candidates_from_database": sql_text("sources/load_candidates.sql"),

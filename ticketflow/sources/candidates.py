@@ -43,6 +43,8 @@ def bind_candidates(raw: DataFrame, columns: dict[str, str] | None = None) -> Da
     """
     names = {f.name: (columns or {}).get(f.name, f.name) for f in schemas.CANDIDATES.fields}
     types = {f.name: f.dataType for f in schemas.CANDIDATES.fields}
+    if names["incident_id"] not in raw.columns:
+        raise MalformedCandidates(f"the candidate list has no column {names['incident_id']}")
 
     def col(name: str):
         if names[name] in raw.columns:
@@ -100,13 +102,15 @@ def empty_candidates(spark: SparkSession) -> DataFrame:
 def load_or_empty(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Like ``load_candidates``, but a read or binding failure gives zero rows and is logged.
 
-    The ids are validated eagerly inside the ``try`` (a lazy read would only fail later, outside
+    All columns are read eagerly inside the ``try`` (a lazy read would only fail later, outside
     it), so the result is either every row or none.
     """
     try:
         raw = read_raw(spark, path, fmt)
         validate_candidates(raw)
-        return bind_candidates(raw)
+        bound = bind_candidates(raw)
+        bound.write.format("noop").mode("overwrite").save()  # reads every column here, not after the return
+        return bound
     except (AnalysisException, MalformedCandidates) as exc:
         log.warning("candidate list unusable, pass gets an empty list: %s", exc)
         return empty_candidates(spark)
