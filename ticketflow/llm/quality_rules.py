@@ -19,6 +19,7 @@ SCALES = {"word_length": 0.05, "symbols": 0.08, "capitals": 0.08, "repeated_line
 CORE = 0.75  # share of a group's documents that the estimate is fitted to
 STEPS = 3
 MIN_GROUP = 50  # smaller groups are estimated together
+PARTS = 64  # tasks that a large group's rows are dealt over
 CHI2_MEDIAN = 4.351  # of 5 degrees of freedom
 LIMIT = 60.0  # squared distance; texts' statistics have heavier tails than the normal distribution's
 
@@ -65,6 +66,11 @@ def transformed() -> list[Column]:
 DIMS = range(len(SCALES))
 
 
+def in_parts(groups: DataFrame) -> DataFrame:
+    """Each row of ``groups`` for every part, so that joining on the part too never brings a large group into one task."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def factored(estimates: DataFrame) -> DataFrame:
     """grp, the means m0.. and the Cholesky factor l00.. of the covariances c00.."""
     for j in DIMS:
@@ -84,7 +90,7 @@ def start(rows: DataFrame) -> DataFrame:
 
 def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Adds ``d2``, the squared Mahalanobis distance from the row's group."""
-    far = rows.join(estimates, "grp")
+    far = rows.join(in_parts(estimates), ["grp", "part"])
     for i in DIMS:
         part = F.col(f"x{i}") - F.col(f"m{i}") - sum((F.col(f"l{i}{j}") * F.col(f"y{j}") for j in range(i)), F.lit(0.0))
         far = far.withColumn(f"y{i}", part / F.col(f"l{i}{i}"))
@@ -94,7 +100,8 @@ def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """One step towards the least determinant: refit to the ``CORE`` nearest documents of each group."""
     far = distances(rows, estimates)
-    core = far.join(far.groupBy("grp").agg(F.percentile_approx("d2", CORE).alias("edge")), "grp").where("d2 <= edge")
+    edges = far.groupBy("grp").agg(F.percentile_approx("d2", CORE).alias("edge"))
+    core = far.join(in_parts(edges), ["grp", "part"]).where("d2 <= edge")
     pairs = [(i, j) for i in DIMS for j in DIMS[:i + 1]]
     sums = core.groupBy("grp").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in DIMS], *[F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in pairs])
     return factored(sums.select("grp", *[f"m{i}" for i in DIMS], *[(F.col(f"v{i}{j}") + float(i == j)).alias(f"c{i}{j}") for i, j in pairs]))
@@ -103,15 +110,16 @@ def concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def outlier_distances(stats: DataFrame) -> DataFrame:
     """doc_id and ``distance``: squared, in units in which half of a group's documents have at most CHI2_MEDIAN."""
     own = F.concat(F.coalesce(F.concat(F.lit("l"), "lang"), F.lit("")), F.lit("\n"), F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
-    rows = stats.select("doc_id", own.alias("own"), *transformed())
+    part = F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(PARTS)).cast("int")
+    rows = stats.select("doc_id", own.alias("own"), part.alias("part"), *transformed())
     large = rows.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))
-    rows = stored(rows.join(large, "own", "left").withColumn("grp", F.coalesce("grp", F.lit(""))).drop("own"))
+    rows = stored(rows.join(in_parts(large), ["own", "part"], "left").withColumn("grp", F.coalesce("grp", F.lit(""))).drop("own"))
     estimates = start(rows)
     for _ in range(STEPS):
         estimates = concentrate(rows, estimates)
     far = distances(rows, estimates)
     scale = far.groupBy("grp").agg((F.greatest(F.percentile_approx("d2", 0.5), F.lit(1.0)) / CHI2_MEDIAN).alias("scale"))
-    return far.join(scale, "grp").select("doc_id", (F.col("d2") / F.col("scale")).alias("distance"))
+    return far.join(in_parts(scale), ["grp", "part"]).select("doc_id", (F.col("d2") / F.col("scale")).alias("distance"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
