@@ -5,7 +5,9 @@ The join is exact and never lists all pairs of a group of near copies:
 1. Equal sets become one node. In a common order of shingles, two similar sets share at least
    ``SHARED`` of their first ones, so only those are indexed.
 2. Nodes that meet in short index lists are paired directly. A long list sends all its nodes to the
-   group of its smallest one, one row each.
+   group of its smallest one, one row each. Every node first goes only to the group that it shares most
+   with; other groups follow where they hold nodes that aren't yet connected. Texts move, not their sets,
+   which are larger.
 3. Each group is searched in one task with an index whose lists are ordered by set size: parts that
    can't hold similar sets are skipped by position. A set's overlaps are derived from those of a highly
    similar set by the few shingles in which they differ. Only one link per newly reached node comes out.
@@ -15,7 +17,8 @@ The join is exact and never lists all pairs of a group of near copies:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,21 +41,54 @@ FILTER_BITS = 1 << 23
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], dtype=np.uint64)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingle_set(text: str | None, known: WordHashes) -> np.ndarray:
-    """The sorted distinct hashes of a text's four-word shingles. bytes.lower() changes A-Z only, and
-    bytes.split() splits at blanks and tab to carriage return."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
+BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
+LETTER = np.random.default_rng(4).integers(0, 1 << 64, 256, dtype=np.uint64)  # a fixed number for each byte
+BASE = 0xD1342543DE82EF95
+PIECE = 1 << 16  # bytes hashed at a time
+TEXTS = 256  # texts hashed together
+
+
+@lru_cache(maxsize=2)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of BASE and of its inverse, modulo 2^64."""
+    return tuple(np.cumprod(np.array([1] + [b] * (n - 1), dtype=np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the blank before each word of ``data``, which begins with one, and the words' hashes."""
+    places, hashes, at = [], [], 0
+    while at < len(data):
+        to = data.find(b" ", at + PIECE)
+        to = len(data) if to < 0 else to
+        part = np.frombuffer(data[at:to] + b" ", np.uint8)
+        edges = np.flatnonzero(np.diff(BLANK[part]))
+        before, last = edges[::2], edges[1::2]
+        power, inverse = powers(1 << int(len(part) - 1).bit_length())
+        total = np.cumsum(LETTER[part] * power[:len(part)])
+        hashes.append((total[last] - total[before]) * inverse[before])
+        places.append(before + at)
+        at = to
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def shingle_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
+    """Each text's sorted distinct hashes of four-word shingles. bytes.lower() changes A-Z only; blanks and tab
+    to carriage return separate words."""
+    found = []
+    for k in range(0, len(texts), TEXTS):
+        raw = [b" " + (t or "").encode("utf-8", "surrogatepass").lower() for t in texts[k:k + TEXTS]]
+        places, words = word_hashes(b"".join(raw))
+        words ^= words >> np.uint64(32)
+        words *= MIX[2]
+        words ^= words >> np.uint64(29)
+        ends = np.searchsorted(places, np.cumsum([len(r) for r in raw]))
+        found += [shingles(words[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+    return found
+
+
+def shingles(h: np.ndarray) -> np.ndarray:
+    if not len(h):
         return np.empty(0, np.int64)
-    h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(4, len(h))
     n = len(h) - width + 1
     total = sum((h[k:k + n] * MIX[k] for k in range(width)), np.full(n, width, np.uint64))
@@ -65,7 +101,7 @@ def leading(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     n = len(shingles)
     if n < SMALLEST:
         return shingles[:0]
-    last = np.isin(shingles, common, assume_unique=True)
+    last = common[np.searchsorted(common[:-1], shingles)] == shingles if len(common) else np.zeros(n, dtype=bool)
     return np.concatenate([shingles[~last], shingles[last]])[:n + (-SIMILAR * n // 100) + SHARED]
 
 
@@ -75,12 +111,10 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     some = docs.where(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 30) - 1)) < int(share * (1 << 30))).select("text")
 
     @F.pandas_udf("array<bigint>")
-    def shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordHashes()
-        for part in texts:
-            yield part.map(lambda t: shingle_set(t, known))
+    def sets(texts: pd.Series) -> pd.Series:
+        return pd.Series(shingle_sets(list(texts)), dtype=object)
 
-    counts = some.select(F.explode(shingles("text")).alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
+    counts = some.select(F.explode(sets("text")).alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
     return np.sort(np.array([r.s for r in counts.where(F.col("n") >= MANY).select("s").collect()], dtype=np.int64))
 
 
@@ -88,10 +122,9 @@ def set_outlines(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """doc_id, n (shingles), node (a hash of the whole set) and lead (its indexed part)."""
 
     @F.pandas_udf("n bigint, node bigint, lead array<bigint>")
-    def outline(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for part in texts:
-            sets = [shingle_set(t, known) for t in part]
+    def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in (batch.iloc[i:i + TEXTS] for batch in batches for i in range(0, len(batch), TEXTS)):
+            sets = shingle_sets(list(texts))
             yield pd.DataFrame({"n": [len(s) for s in sets],
                                 "node": np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
                                 "lead": [leading(s, common) for s in sets]})
@@ -100,18 +133,36 @@ def set_outlines(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """grp, id: groups such that any two similar sets are together in one of them."""
+    """grp, id, shared: groups such that any two similar sets are together in one of them. A group is named by
+    its first node, which has no row there; ``shared`` counts the index lists that put a node into the group."""
     lists = nodes.select("id", F.explode("lead").alias("s")).groupBy("s")
     lists = lists.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1")
     met = nodes.select("id", F.explode("lead").alias("s")).join(lists, "s")
-    far = met.where(F.col("n") > SHORT_LIST).select(F.col("first").alias("grp"), "id").distinct()
+    far = met.where(F.col("n") > SHORT_LIST).groupBy(F.col("first").alias("grp"), "id").agg(F.count(F.lit(1)).alias("shared"))
     # In a list of up to three, the pairs are: first and other, other and last, first and last.
     near = (met.where((F.col("n") <= SHORT_LIST) & (F.col("id") != F.col("first")))
             .select(F.explode(F.array(F.struct(F.col("first").alias("grp"), "id"),
                                       F.when(F.col("id") != F.col("last"), F.struct(F.col("id").alias("grp"), F.col("last").alias("id"))))).alias("p"))
-            .where("p is not null").groupBy("p.grp", "p.id").count().where(F.col("count") >= SHARED).select("grp", "id"))
-    found = far.unionByName(near)
-    return found.unionByName(found.select("grp", F.col("grp").alias("id"))).distinct()
+            .where("p is not null").groupBy("p.grp", "p.id").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= SHARED))
+    return far.unionByName(near).where("grp != id").groupBy("grp", "id").agg(F.sum("shared").alias("shared"))
+
+
+def with_first(members: DataFrame) -> DataFrame:
+    """grp, id: the groups with the nodes that they are named by."""
+    return members.select("grp", "id").union(members.select("grp", "grp").distinct())
+
+
+def closest(members: DataFrame) -> DataFrame:
+    """grp, id: each node only in the group that it shares most with."""
+    return members.groupBy("id").agg(F.max_by("grp", F.struct("shared", -F.col("grp"))).alias("grp")).select("grp", "id")
+
+
+def unfinished(members: DataFrame, done: DataFrame, roots: DataFrame) -> DataFrame:
+    """The groups that hold several components and nodes which haven't been searched together."""
+    searched = with_first(done).withColumn("searched", F.lit(1))
+    rows = with_first(members).join(searched, ["grp", "id"], "left").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    groups = rows.groupBy("grp").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("searched").alias("done"), F.count(F.lit(1)).alias("all"))
+    return members.join(groups.where("a != b and done < all").select("grp"), "grp", "left_semi").select("grp", "id")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -162,11 +213,12 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """a, b: links that connect every component of similar sets; only sets of ``members`` are made and moved."""
+    """a, b: links that connect every component of similar sets; only texts of ``members`` are moved."""
+    members = with_first(members)
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     rows = (members.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("k"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).collect())
-    # One bit for each hash value of a member's id: 1 MB at most. A false hit only costs an unused set.
+    # One bit for each hash value of a member's id: 1 MB at most. A false hit only costs an unused text.
     bits = {r.k: np.unpackbits(np.frombuffer(bytes(r.bits), np.uint8), bitorder="little") for r in rows}
     wanted = np.zeros(FILTER_BITS + 40_000, dtype=bool)
     for k, part in bits.items():
@@ -174,14 +226,13 @@ def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted[at:at + len(part)] |= part.astype(bool)[:len(wanted) - at]
     packed = np.packbits(wanted)
 
-    @F.pandas_udf("array<bigint>")
-    def full_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known, hit = WordHashes(), np.unpackbits(packed).astype(bool)
-        for texts, at in batches:
-            yield pd.Series([shingle_set(t, known) if hit[b] else None for t, b in zip(texts, at)], dtype=object)
+    @F.pandas_udf("boolean")
+    def is_member(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hit = np.unpackbits(packed).astype(bool)
+        for at in batches:
+            yield pd.Series(hit[at.to_numpy()])
 
-    sets = (docs.select(F.col("doc_id").alias("id"), "text").withColumn("bit", bit)
-            .select("id", full_set("text", "bit").alias("shingles")).where("shingles is not null"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("bit", bit).where(is_member("bit")).select("id", "text")
     sizes = members.join(nodes.select("id", "n"), "id").groupBy("grp").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     placed = (members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -189,9 +240,9 @@ def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id")
-        return pd.DataFrame(linked(group["id"].to_numpy(), list(group["shingles"])), columns=["a", "b"])
+        return pd.DataFrame(linked(group["id"].to_numpy(), shingle_sets(list(group["text"]))), columns=["a", "b"])
 
-    return placed.join(sets, "id").groupBy("grp", "i", "j").applyInPandas(search, "a bigint, b bigint").distinct()
+    return placed.join(texts, "id").groupBy("grp", "i", "j").applyInPandas(search, "a bigint, b bigint").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -219,7 +270,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = stored(outlines.where("n > 0").groupBy("node", "n")
                    .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("lead").alias("lead")))
     members = stored(neighbourhoods(nodes.where("id is not null")))
-    found = components(links(docs, members, nodes))
+    first = stored(closest(members))
+    edges = stored(links(docs, first, nodes))
+    found = components(edges)
+    rest = stored(unfinished(members, first, found))
+    if rest.take(1):
+        found = components(edges.union(links(docs, rest, nodes)))
     named = stored(nodes.join(found, "id", "left").select("node", "copies", F.coalesce("root", "id").alias("component_id")))
     hot = hot_keys_from_counts(named, "node", "copies", 0.001, 1000)
     filled = join_split_hot(outlines.where("n > 0").select("doc_id", "n", "node"), named, "node", hot)
