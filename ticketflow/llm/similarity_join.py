@@ -6,8 +6,8 @@ The join is exact and never lists all pairs of a group of near copies:
    ``SHARED`` of their first ones, so only those are indexed.
 2. Nodes that meet in short index lists are paired directly. A long list sends all its nodes to the
    group of its smallest one, one row each. Every node first goes only to the group that it shares most
-   with; other groups follow where they hold nodes that aren't yet connected. Texts move, not their sets,
-   which are larger.
+   with; other groups follow where they hold nodes that aren't yet connected. Packed texts move, not their
+   sets, which are larger.
 3. Each group is searched in one task with an index whose lists are ordered by set size: parts that
    can't hold similar sets are skipped by position. A set's overlaps are derived from those of a highly
    similar set by the few shingles in which they differ. Only one link per newly reached node comes out.
@@ -17,12 +17,14 @@ The join is exact and never lists all pairs of a group of near copies:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,12 +159,17 @@ def closest(members: DataFrame) -> DataFrame:
     return members.groupBy("id").agg(F.max_by("grp", F.struct("shared", -F.col("grp"))).alias("grp")).select("grp", "id")
 
 
-def unfinished(members: DataFrame, done: DataFrame, roots: DataFrame) -> DataFrame:
-    """The groups that hold several components and nodes which haven't been searched together."""
-    searched = with_first(done).withColumn("searched", F.lit(1))
-    rows = with_first(members).join(searched, ["grp", "id"], "left").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    groups = rows.groupBy("grp").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("searched").alias("done"), F.count(F.lit(1)).alias("all"))
-    return members.join(groups.where("a != b and done < all").select("grp"), "grp", "left_semi").select("grp", "id")
+def unfinished(members: DataFrame, done: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """grp, id: what is left to search. A node stays in a group only if sets of about its size are there too that
+    belong to another component, and not all of those have been searched together."""
+    band = F.floor(F.log("n") / math.log(100 / SIMILAR))  # similar sets are one band apart at most
+    rows = (with_first(members).join(done.withColumn("searched", F.lit(1)), ["grp", "id"], "left")
+            .join(nodes.select("id", band.alias("band")), "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    rows = stored(rows)
+    bands = rows.groupBy("grp", "band").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("searched").alias("done"), F.count(F.lit(1)).alias("all"))
+    near = (bands.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))).groupBy("grp", "band")
+            .agg(F.min("a").alias("a"), F.max("b").alias("b"), F.sum("done").alias("done"), F.sum("all").alias("all")))
+    return rows.join(near.where("a != b and done < all").select("grp", "band"), ["grp", "band"], "left_semi").select("grp", "id")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -214,7 +221,6 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
     """a, b: links that connect every component of similar sets; only texts of ``members`` are moved."""
-    members = with_first(members)
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     rows = (members.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("k"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).collect())
@@ -226,21 +232,22 @@ def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted[at:at + len(part)] |= part.astype(bool)[:len(wanted) - at]
     packed = np.packbits(wanted)
 
-    @F.pandas_udf("boolean")
-    def is_member(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hit = np.unpackbits(packed).astype(bool)
-        for at in batches:
-            yield pd.Series(hit[at.to_numpy()])
+    @F.pandas_udf("binary")
+    def packed_text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        hit, packer = np.unpackbits(packed).astype(bool), zstandard.ZstdCompressor()
+        for texts, at in batches:
+            yield pd.Series([packer.compress((t or "").encode("utf-8", "surrogatepass")) if hit[b] else None for t, b in zip(texts, at)], dtype=object)
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("bit", bit).where(is_member("bit")).select("id", "text")
+    texts = (docs.select(F.col("doc_id").alias("id"), "text").withColumn("bit", bit)
+             .select("id", packed_text("text", "bit").alias("text")).where("text is not null"))
     sizes = members.join(nodes.select("id", "n"), "id").groupBy("grp").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     placed = (members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("grp", "id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("id")
-        return pd.DataFrame(linked(group["id"].to_numpy(), shingle_sets(list(group["text"]))), columns=["a", "b"])
+        group, unpack = group.drop_duplicates("id"), zstandard.ZstdDecompressor().decompress
+        return pd.DataFrame(linked(group["id"].to_numpy(), shingle_sets([unpack(t).decode("utf-8", "surrogatepass") for t in group["text"]])), columns=["a", "b"])
 
     return placed.join(texts, "id").groupBy("grp", "i", "j").applyInPandas(search, "a bigint, b bigint").distinct()
 
@@ -270,10 +277,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = stored(outlines.where("n > 0").groupBy("node", "n")
                    .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("lead").alias("lead")))
     members = stored(neighbourhoods(nodes.where("id is not null")))
-    first = stored(closest(members))
+    first = stored(with_first(closest(members)))
     edges = stored(links(docs, first, nodes))
     found = components(edges)
-    rest = stored(unfinished(members, first, found))
+    rest = stored(unfinished(members, first, found, nodes))
     if rest.take(1):
         found = components(edges.union(links(docs, rest, nodes)))
     named = stored(nodes.join(found, "id", "left").select("node", "copies", F.coalesce("root", "id").alias("component_id")))
