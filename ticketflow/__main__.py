@@ -3,7 +3,8 @@
     python -m ticketflow triage_pass /data/tickets /out/actions
 
 The Spark session comes from ``spark-submit`` or the environment; set ``spark.checkpoint.dir`` to
-a shared folder for jobs that store intermediate tables.
+a shared folder for jobs that store intermediate tables. ``--root`` names the folder in which a job that
+builds on its earlier calls keeps its state.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(table))
     parser.add_argument("folder", help="folder holding the input tables as {name}.parquet")
     parser.add_argument("output", help="where to write the result (parquet, overwritten)")
+    parser.add_argument("--root", help="folder that keeps the job's state from call to call")
     args = parser.parse_args(argv)
+    if args.root and "root" not in inspect.signature(table[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state")
     spark = SparkSession.builder.appName(f"ticketflow-{args.job}").getOrCreate()
-    table[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    table[args.job](spark, args.folder, **({"root": args.root} if args.root else {})).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -3,7 +3,9 @@
 Every job reads the parquet tables it needs from ``folder`` with their declared schemas, runs one
 operator or plan over the whole tables and returns a DataFrame. Jobs that store results keep them
 under the shared folder named by ``spark.checkpoint.dir`` (see ``workspace``). Times are UTC;
-the reference time and run id default to those of the daily pass of 2024-02-29.
+the reference time and run id default to those of the daily pass of 2024-02-29. Jobs that build on
+what they did before take ``root``, the folder that keeps their state from call to call; without it
+they start afresh.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from ticketflow.plans import daily, incident_store, ledger_store, store
 from ticketflow.plans.triage import TriagePass
 from ticketflow.sources.candidates import bind_candidates, load_candidates as load_bound, load_or_empty as load_lenient
 from ticketflow.sources.tables import read_inputs, read_table
-from ticketflow.workspace import job_folder
+from ticketflow.workspace import exists, job_folder
 
 CFG = TriageConfig()
 RULES = SelectionRules()
@@ -96,8 +98,10 @@ def soft_close(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warning_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """Closing-warning email requests."""
-    return _pass(spark, folder).emails
+    """Closing-warning email requests; fails at once when one is due and no support account exists."""
+    p = _pass(spark, folder)
+    p.check_before_write()
+    return p.emails
 
 
 def warning_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +147,7 @@ def actions_by_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 def emails_per_contact(spark: SparkSession, folder: str) -> DataFrame:
     """Warning emails and tickets per recipient contact."""
-    return TR.emails_per_contact(_pass(spark, folder).emails)
+    return TR.emails_per_contact(warning_emails(spark, folder))
 
 
 def sampled_pass_audit(spark: SparkSession, folder: str, n: int = 50, salt: str = "audit") -> DataFrame:
@@ -187,18 +191,19 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return field_changes(p.inputs.incidents, p.incidents_next)
 
 
-def incremental_triage(spark: SparkSession, folder: str, after_seq: int | None = None) -> DataFrame:
+def incremental_triage(spark: SparkSession, folder: str, after_seq: int | None = None, root: str | None = None) -> DataFrame:
     """Triage only candidates after the last processed position (all rows on a first run)."""
     p = _pass(spark, folder)
-    actions, _ = store.incremental_pass(spark, p, job_folder(spark, "incremental_triage"), after_seq)
+    actions, _ = store.incremental_pass(spark, p, root or job_folder(spark, "incremental_triage"), after_seq)
     return actions
 
 
-def upsert_incident_store(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_incident_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the pass's ticket changes into a stored ticket table; changed tickets and column counts."""
     p = _pass(spark, folder)
-    path = job_folder(spark, "upsert_incident_store") + "/incidents"
-    incident_store.create_store(spark, p.inputs.incidents, path)
+    path = (root or job_folder(spark, "upsert_incident_store")) + "/incidents"
+    if not exists(spark, path):
+        incident_store.create_store(spark, p.inputs.incidents, path)
     return incident_store.upsert(spark, path, p.incidents_next)
 
 
@@ -233,20 +238,25 @@ def dedupe_action_log(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_store.write_clean_ledger(spark, _log(spark, folder), path)
 
 
-def merge_actions_into_ledger(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def merge_actions_into_ledger(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID, as_of: datetime = DEFAULT_AS_OF,
+                              root: str | None = None) -> DataFrame:
     """The ledger after upserting one pass's actions as run ``run_id``."""
     p = _stored_pass(spark, folder, "merge_actions_into_ledger", as_of, run_id)
-    path = job_folder(spark, "merge_actions_into_ledger") + "/ledger"
+    path = (root or job_folder(spark, "merge_actions_into_ledger")) + "/ledger"
     return ledger_store.merge_actions(spark, path, p.actions, run_id, as_of, _log(spark, folder))
 
 
-def resume_pass_from_ledger(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """The actions of run ``run_id`` the ledger does not record yet; they are appended to it."""
+def resume_pass_from_ledger(spark: SparkSession, folder: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
+    """The actions of run ``run_id`` the ledger does not record yet. Their closures, comments, emails, notes,
+    stamps and calls are stored first, then the ledger records them."""
     log = _log(spark, folder)
     run_id = run_id or L.latest_run_id(log)
     p = _stored_pass(spark, folder, "resume_pass_from_ledger", run_id=run_id)
-    path = job_folder(spark, "resume_pass_from_ledger") + "/ledger"
-    return ledger_store.append_missing(spark, path, p.actions, run_id, DEFAULT_AS_OF, log)
+    root = root or job_folder(spark, "resume_pass_from_ledger")
+    return ledger_store.append_missing(
+        spark, f"{root}/ledger", p.actions, run_id, DEFAULT_AS_OF, log,
+        lambda missing, recorded: store.write_outputs_of(p, missing, root, f"run_id={run_id}/after={recorded}"),
+    )
 
 
 def reconcile_pass_with_ledger(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
@@ -412,14 +422,15 @@ def select_and_triage(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return store.stored_table(spark, root, p.run_id, "actions")
 
 
-def backfill_daily_passes(spark: SparkSession, folder: str, start: date = date(2024, 2, 29), end: date = date(2024, 3, 13)) -> DataFrame:
+def backfill_daily_passes(spark: SparkSession, folder: str, start: date = date(2024, 2, 29), end: date = date(2024, 3, 13),
+                          root: str | None = None) -> DataFrame:
     """Replay the daily job over a range of working days, each from the previous day's snapshot."""
     utc_session(spark)
     return daily.backfill(
         spark,
         read_table(spark, folder, "incidents"), read_table(spark, folder, "holidays"),
         read_table(spark, folder, "phone_calls"), read_table(spark, folder, "support_user"),
-        read_table(spark, folder, "codes"), start, end, job_folder(spark, "backfill_daily_passes"), 6, CFG, RULES,
+        read_table(spark, folder, "codes"), start, end, root or job_folder(spark, "backfill_daily_passes"), 6, CFG, RULES,
     )
 
 
@@ -433,22 +444,22 @@ def upcoming_soft_closes(spark: SparkSession, folder: str, as_of: datetime = DEF
 
 # -- streams ------------------------------------------------------------------------------------
 
-def triage_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def triage_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
     """Triage the candidate table read as a stream; all actions stored once processing caught up."""
     from ticketflow.streaming.triage_stream import TriageStream
 
     utc_session(spark)
     inputs = read_inputs(spark, folder)
-    stream = TriageStream(spark, inputs, job_folder(spark, "triage_stream"), CFG)
+    stream = TriageStream(spark, inputs, root or job_folder(spark, "triage_stream"), CFG)
     stream.run(f"{folder.rstrip('/')}/candidates.parquet*", max_files_per_trigger).awaitTermination()
     return stream.table("actions")
 
 
-def action_log_stream_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def action_log_stream_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
     """Actions and tickets per run and kind, from the ledger read as a stream."""
     from ticketflow.streaming.ledger_counts import LedgerCounts
 
     utc_session(spark)
-    counts = LedgerCounts(spark, job_folder(spark, "action_log_stream_counts"))
+    counts = LedgerCounts(spark, root or job_folder(spark, "action_log_stream_counts"))
     counts.run(f"{folder.rstrip('/')}/action_log.parquet*", max_files_per_trigger).awaitTermination()
     return counts.counts()

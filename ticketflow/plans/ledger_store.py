@@ -7,6 +7,7 @@ not overwrite a table it is reading. Merging the same pass twice leaves the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,14 @@ def merge_actions(
 
 
 def append_missing(
-    spark: SparkSession, ledger_path: str, expected: DataFrame, run_id: str, at: datetime, action_log: DataFrame | None = None
+    spark: SparkSession, ledger_path: str, expected: DataFrame, run_id: str, at: datetime, action_log: DataFrame | None = None,
+    perform: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Record the expected actions of ``run_id`` that the ledger lacks; returns those actions.
 
     The missing set is stored before the ledger changes, so the returned rows stay what they were.
+    ``perform`` carries them out before they are recorded. It also gets the number of the run's actions recorded so
+    far, which stays the same when a stopped attempt is repeated.
     """
     if not exists(spark, ledger_path):
         if action_log is None:
@@ -79,5 +83,7 @@ def append_missing(
     missing = not_yet_recorded(expected, read_ledger(spark, ledger_path), run_id)
     missing.write.mode("overwrite").parquet(missing_path)
     stored = spark.read.parquet(missing_path)
+    if perform and stored.take(1):
+        perform(stored, read_ledger(spark, ledger_path).where(F.col("run_id") == F.lit(run_id)).count())
     merge_actions(spark, ledger_path, stored, run_id, at)
     return stored

@@ -101,6 +101,19 @@ def write_pass(
     return counts
 
 
+def write_outputs_of(p: TriagePass, actions: DataFrame, root: str, part: str) -> None:
+    """Store the output rows of some of the pass's actions as ``{root}/{table}/{part}``."""
+    wanted = actions.select("seq", "phase")
+    phases = {"closures": 1, "emails": 3, "warning_stamps": 3, "new_calls": 5}
+    outputs = p.outputs()
+    for name in ["closures", "comments", "emails", "notes", "warning_stamps", "new_calls"]:
+        if name in phases:
+            rows = outputs[name].join(wanted.where(F.col("phase") == phases[name]).select("seq"), "seq", "left_semi")
+        else:
+            rows = outputs[name].join(wanted, ["seq", "phase"], "left_semi")
+        rows.write.mode("overwrite").parquet(f"{root}/{name}/{part}")
+
+
 def stored_table(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run_folder(root, run_id)}/{name}")
 
