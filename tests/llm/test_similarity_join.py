@@ -9,13 +9,13 @@ from ticketflow.llm import similarity_join
 from ticketflow.llm.similarity_join import one_of_each, similar_documents
 
 
-def shingles(text):
+def shingles(text, width=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
-    return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def expected(rows):
-    sets = [(i, shingles(t)) for i, t in rows]
+def expected(rows, width=4, similar=85):
+    sets = [(i, shingles(t, width)) for i, t in rows]
     root = {i: i for i, _ in rows}
 
     def top(i):
@@ -25,7 +25,7 @@ def expected(rows):
 
     for k, (i, a) in enumerate(sets):
         for j, b in sets[k + 1:]:
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similar * len(a | b):
                 x, y = sorted((top(i), top(j)))
                 root[y] = x
     return {i: (len(s), top(i)) for i, s in sets}
@@ -65,6 +65,16 @@ def test_components_equal_a_full_comparison(spark, monkeypatch, block):
         assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in want.values()})
 
 
+def test_other_widths_and_similarities_equal_a_full_comparison(spark):
+    rows = texts() + [(9000, "a b c d e f g h"), (9001, "a b c d e f g h i")]  # four of five shingles in common
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected(rows, 5, 80)
+    assert want != expected(rows) and want[9001] == (5, 9000)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 5, 80).collect()} == want
+    with pytest.raises(ValueError):
+        similar_documents(docs, 5, 50)
+
+
 def test_no_rows_and_no_links(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, None), (None, "z")], "doc_id long, text string")
     assert similar_documents(docs.limit(0)).count() == 0

@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar texts that each document belongs to."""
-    return similarity_join.similar_documents(documents(spark, folder))
+    return similarity_join.similar_documents(documents(spark, folder), width=4, similar=85)
 
 
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Documents linked by the Jaccard similarity of their four-word shingles, and the groups they form.
+"""Documents linked by the Jaccard similarity of their shingles, runs of a few words, and the groups they form.
 
 The join is exact and never lists all pairs of a group of near copies:
 
@@ -31,16 +31,16 @@ from pyspark.sql import functions as F
 from ticketflow.llm.common import stored
 from ticketflow.operators.skew import hot_keys_from_counts, join_split_hot
 
-SIMILAR = 85  # per cent
+WIDTH = 4  # words in a shingle, unless the caller says otherwise
+SIMILAR = 85  # per cent, likewise
 SHARED = 3
-SMALLEST = 6  # below it, sets are similar only when equal
 SHORT_LIST = 3
 BLOCK = 2_000_000
 #: Shingles found in MANY of about SAMPLE documents are put last in the order. That keeps passages which
 #: many documents share out of the index; the result doesn't depend on it.
 SAMPLE, MANY = 10_000, 4
 FILTER_BITS = 1 << 23
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], dtype=np.uint64)
+MIX = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
 BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
@@ -73,63 +73,63 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(hashes)
 
 
-def shingle_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
-    """Each text's sorted distinct hashes of four-word shingles. bytes.lower() changes A-Z only; blanks and tab
+def shingle_sets(texts: Sequence[str | None], width: int) -> list[np.ndarray]:
+    """Each text's sorted distinct hashes of ``width``-word shingles. bytes.lower() changes A-Z only; blanks and tab
     to carriage return separate words."""
     found = []
     for k in range(0, len(texts), TEXTS):
         raw = [b" " + (t or "").encode("utf-8", "surrogatepass").lower() for t in texts[k:k + TEXTS]]
         places, words = word_hashes(b"".join(raw))
         words ^= words >> np.uint64(32)
-        words *= MIX[2]
+        words *= MIX[1]
         words ^= words >> np.uint64(29)
         ends = np.searchsorted(places, np.cumsum([len(r) for r in raw]))
-        found += [shingles(words[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+        found += [shingles(words[a:b], width) for a, b in zip([0, *ends[:-1]], ends)]
     return found
 
 
-def shingles(h: np.ndarray) -> np.ndarray:
+def shingles(h: np.ndarray, width: int) -> np.ndarray:
     if not len(h):
         return np.empty(0, np.int64)
-    width = min(4, len(h))
+    width = min(width, len(h))
     n = len(h) - width + 1
-    total = sum((h[k:k + n] * MIX[k] for k in range(width)), np.full(n, width, np.uint64))
+    total = sum((h[k:k + n] * np.uint64(pow(BASE, k + 1, 1 << 64)) for k in range(width)), np.full(n, width, np.uint64))
     total ^= total >> np.uint64(29)
-    return np.unique((total * MIX[1]).view(np.int64))
+    return np.unique((total * MIX[0]).view(np.int64))
 
 
-def leading(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+def leading(shingles: np.ndarray, common: np.ndarray, similar: int) -> np.ndarray:
     """The part of a set that a similar set must share SHARED shingles with."""
     n = len(shingles)
-    if n < SMALLEST:
+    if n * (100 - similar) < similar:  # so small a set is similar only to its equals
         return shingles[:0]
     last = common[np.searchsorted(common[:-1], shingles)] == shingles if len(common) else np.zeros(n, dtype=bool)
-    return np.concatenate([shingles[~last], shingles[last]])[:n + (-SIMILAR * n // 100) + SHARED]
+    return np.concatenate([shingles[~last], shingles[last]])[:n + (-similar * n // 100) + SHARED]
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles of many documents, from a repeatable sample of bounded size."""
     share = min(1.0, SAMPLE / max(1, docs.count()))
     some = docs.where(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 30) - 1)) < int(share * (1 << 30))).select("text")
 
     @F.pandas_udf("array<bigint>")
     def sets(texts: pd.Series) -> pd.Series:
-        return pd.Series(shingle_sets(list(texts)), dtype=object)
+        return pd.Series(shingle_sets(list(texts), width), dtype=object)
 
     counts = some.select(F.explode(sets("text")).alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
     return np.sort(np.array([r.s for r in counts.where(F.col("n") >= MANY).select("s").collect()], dtype=np.int64))
 
 
-def set_outlines(docs: DataFrame, common: np.ndarray) -> DataFrame:
+def set_outlines(docs: DataFrame, common: np.ndarray, width: int, similar: int) -> DataFrame:
     """doc_id, n (shingles), node (a hash of the whole set) and lead (its indexed part)."""
 
     @F.pandas_udf("n bigint, node bigint, lead array<bigint>")
     def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in (batch.iloc[i:i + TEXTS] for batch in batches for i in range(0, len(batch), TEXTS)):
-            sets = shingle_sets(list(texts))
+            sets = shingle_sets(list(texts), width)
             yield pd.DataFrame({"n": [len(s) for s in sets],
                                 "node": np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
-                                "lead": [leading(s, common) for s in sets]})
+                                "lead": [leading(s, common, similar) for s in sets]})
 
     return docs.select("doc_id", outline("text").alias("o")).select("doc_id", "o.*")
 
@@ -159,10 +159,10 @@ def closest(members: DataFrame) -> DataFrame:
     return members.groupBy("id").agg(F.max_by("grp", F.struct("shared", -F.col("grp"))).alias("grp")).select("grp", "id")
 
 
-def unfinished(members: DataFrame, done: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+def unfinished(members: DataFrame, done: DataFrame, roots: DataFrame, nodes: DataFrame, similar: int) -> DataFrame:
     """grp, id: what is left to search. A node stays in a group only if sets of about its size are there too that
     belong to another component, and not all of those have been searched together."""
-    band = F.floor(F.log("n") / math.log(100 / SIMILAR))  # similar sets are one band apart at most
+    band = F.floor(F.log("n") / math.log(100 / similar))  # similar sets are one band apart at most
     rows = (with_first(members).join(done.withColumn("searched", F.lit(1)), ["grp", "id"], "left")
             .join(nodes.select("id", band.alias("band")), "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     rows = stored(rows)
@@ -172,7 +172,7 @@ def unfinished(members: DataFrame, done: DataFrame, roots: DataFrame, nodes: Dat
     return rows.join(near.where("a != b and done < all").select("grp", "band"), ["grp", "band"], "left_semi").select("grp", "id")
 
 
-def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def linked(ids: np.ndarray, sets: list[np.ndarray], similar: int) -> list[tuple[int, int]]:
     """For each component of similar sets, a link from its smallest id to every other."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
@@ -198,8 +198,8 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
         for x in queue:
             if not fresh.any():
                 break
-            a = np.searchsorted(sizes, -(-SIMILAR * sizes[x] // 100), side="left")
-            b = np.searchsorted(sizes, 100 * sizes[x] // SIMILAR, side="right")
+            a = np.searchsorted(sizes, -(-similar * sizes[x] // 100), side="left")
+            b = np.searchsorted(sizes, 100 * sizes[x] // similar, side="right")
             overlap = None
             if base >= 0 and lo <= a and b <= hi:
                 more, less = np.setdiff1d(own[x], own[base], True), np.setdiff1d(own[base], own[x], True)
@@ -207,10 +207,10 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
                     overlap = known + tally(more, lo, hi) - tally(less, lo, hi)
             if overlap is None:
                 base = x
-                lo = np.searchsorted(sizes, SIMILAR * SIMILAR * sizes[x] // 10_000, side="left")
-                hi = np.searchsorted(sizes, 10_000 * sizes[x] // (SIMILAR * SIMILAR) + 1, side="right")
+                lo = np.searchsorted(sizes, similar * similar * sizes[x] // 10_000, side="left")
+                hi = np.searchsorted(sizes, 10_000 * sizes[x] // (similar * similar) + 1, side="right")
                 overlap = known = tally(own[x], lo, hi)
-            near = np.flatnonzero(fresh & (100 * overlap >= SIMILAR * (sizes + sizes[x] - overlap)))
+            near = np.flatnonzero(fresh & (100 * overlap >= similar * (sizes + sizes[x] - overlap)))
             near = near[(near >= a) & (near < b)]
             fresh[near] = False
             queue.extend(near.tolist())
@@ -219,7 +219,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return out
 
 
-def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+def links(docs: DataFrame, members: DataFrame, nodes: DataFrame, width: int, similar: int) -> DataFrame:
     """a, b: links that connect every component of similar sets; only texts of ``members`` are moved."""
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     rows = (members.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("k"))
@@ -247,7 +247,8 @@ def links(docs: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group, unpack = group.drop_duplicates("id"), zstandard.ZstdDecompressor().decompress
-        return pd.DataFrame(linked(group["id"].to_numpy(), shingle_sets([unpack(t).decode("utf-8", "surrogatepass") for t in group["text"]])), columns=["a", "b"])
+        sets = shingle_sets([unpack(t).decode("utf-8", "surrogatepass") for t in group["text"]], width)
+        return pd.DataFrame(linked(group["id"].to_numpy(), sets, similar), columns=["a", "b"])
 
     return placed.join(texts, "id").groupBy("grp", "i", "j").applyInPandas(search, "a bigint, b bigint").distinct()
 
@@ -265,24 +266,27 @@ def components(edges: DataFrame) -> DataFrame:
         roots = after
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = WIDTH, similar: int = SIMILAR) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id that links reach).
 
-    Texts are lower-cased in A-Z and split at white space. A text of one to three words is one shingle;
+    Two documents are linked when they have at least ``similar`` per cent of their ``width``-word shingles in common.
+    Texts are lower-cased in A-Z and split at white space. A text of fewer than ``width`` words is one shingle;
     null, empty and blank texts have none and link with nothing. Doc_ids are whole numbers that name one
     row; rows without an id take the component of an equal set, if there is one. Other columns are
     ignored; an empty table gives no rows.
     """
-    outlines = stored(set_outlines(docs, common_shingles(docs)))
+    if width < 1 or not 67 <= similar <= 99:  # below 67, similar sets can have fewer than SHARED shingles in common
+        raise ValueError(f"a width of at least 1 and a similarity from 67 to 99 are needed, not {width} and {similar}")
+    outlines = stored(set_outlines(docs, common_shingles(docs, width), width, similar))
     nodes = stored(outlines.where("n > 0").groupBy("node", "n")
                    .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("lead").alias("lead")))
     members = stored(neighbourhoods(nodes.where("id is not null")))
     first = stored(with_first(closest(members)))
-    edges = stored(links(docs, first, nodes))
+    edges = stored(links(docs, first, nodes, width, similar))
     found = components(edges)
-    rest = stored(unfinished(members, first, found, nodes))
+    rest = stored(unfinished(members, first, found, nodes, similar))
     if rest.take(1):
-        found = components(edges.union(links(docs, rest, nodes)))
+        found = components(edges.union(links(docs, rest, nodes, width, similar)))
     named = stored(nodes.join(found, "id", "left").select("node", "copies", F.coalesce("root", "id").alias("component_id")))
     hot = hot_keys_from_counts(named, "node", "copies", 0.001, 1000)
     filled = join_split_hot(outlines.where("n > 0").select("doc_id", "n", "node"), named, "node", hot)
@@ -290,7 +294,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             .unionByName(outlines.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, width: int = WIDTH, similar: int = SIMILAR) -> DataFrame:
     """The documents without those similar to one that stays: the smallest doc_id of each component does."""
-    dropped = stored(similar_documents(docs).where("doc_id != component_id").select("doc_id"))
+    dropped = stored(similar_documents(docs, width, similar).where("doc_id != component_id").select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
