@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from ticketflow.llm.license_scan import NOTICES, PHRASES, scan_licences
 from ticketflow.llm.quality_rules import judge_quality
 
@@ -72,3 +74,21 @@ def test_unusual_documents_are_rejected_and_ordinary_ones_stay(spark):
     rows = [prose() for _ in range(300)] + [prose().replace(" ", " $$$ ") for _ in range(30)] + [prose().upper() for _ in range(30)]
     verdicts = [r.kept for r in judge_quality(frame(spark, rows)).orderBy("doc_id").collect()]
     assert all(verdicts[:300]) and not any(verdicts[300:])
+
+
+@pytest.mark.parametrize("varied", [False, True])
+def test_repetition_alone_is_rejected_beyond_a_line_said_twice(spark, varied):
+    pick = random.Random(7)
+
+    def prose(n):
+        longest, signs, capitals = (pick.randint(4, 14), pick.random() / 4, pick.random() / 2) if varied else (9, 0, 0)
+        word = lambda: "".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, longest)))
+        return " ".join("$" if (x := pick.random()) < signs else word().upper() if x < signs + capitals else word() for _ in range(n))
+
+    heading = "the same heading once more\n"
+    ordinary = [prose(pick.randint(60, 200)) for _ in range(400)] + [heading + prose(90) + "\n" + heading for _ in range(5)]
+    passage = prose(55)
+    repeated = [prose(150) + "\nmenu line" * 40, prose(300) + "\nmenu" * 20, f"{prose(116)} {passage} {passage}"]
+    got = judge_quality(frame(spark, ordinary + repeated)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in got) and sum(r.kept for r in got[:405]) >= 400 and all(r.kept for r in got[400:405])
+    assert [r.kept for r in got[405:]] == [False] * 3

@@ -14,14 +14,15 @@ from ticketflow.llm.common import split_words, stored
 
 #: Transformed statistics and the least standard deviation assumed of each: most sources have no
 #: symbols or repeated lines at all, which alone must not make a single one an outlier, and a short text
-#: that says one line twice is ordinary.
-SCALES = {"word_length": 0.05, "symbols": 0.08, "capitals": 0.08, "repeated_lines": 0.4, "repeated_words": 0.3}
+#: that says one line twice is ordinary. The largest value of each is far enough out to be rejected on its own.
+SCALES = {"word_length": 0.024, "symbols": 0.038, "capitals": 0.038, "repeated_lines": 0.105, "repeated_words": 0.1}
+TOGETHER = 0.6  # least correlation assumed of the last two: a repeated line repeats its words too, which isn't twice as unusual
 CORE = 0.75  # share of a group's documents that the estimate is fitted to
 STEPS = 3
 MIN_GROUP = 50  # smaller groups are estimated together
 PARTS = 64  # tasks that a large group's rows are dealt over
 CHI2_MEDIAN = 4.351  # of 5 degrees of freedom
-LIMIT = 60.0  # squared distance; texts' statistics have heavier tails than the normal distribution's
+LIMIT = 50.0  # squared distance; texts' statistics have heavier tails than the normal distribution's
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -66,6 +67,11 @@ def transformed() -> list[Column]:
 DIMS = range(len(SCALES))
 
 
+def least(i: int, j: int) -> float:
+    """What is added to the covariance of two statistics, in units of SCALES."""
+    return 1.0 if i == j else TOGETHER if (i, j) == (4, 3) else 0.0
+
+
 def in_parts(groups: DataFrame) -> DataFrame:
     """Each row of ``groups`` for every part, so that joining on the part too never brings a large group into one task."""
     return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
@@ -83,9 +89,9 @@ def factored(estimates: DataFrame) -> DataFrame:
 def start(rows: DataFrame) -> DataFrame:
     """Medians and squared interquartile ranges, without covariances."""
     quartiles = rows.groupBy("grp").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS])
-    spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + 1
+    spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2)
     return factored(quartiles.select("grp", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS],
-                                     *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in DIMS for j in DIMS[:i + 1]]))
+                                     *[((spread(i) if i == j else F.lit(0.0)) + least(i, j)).alias(f"c{i}{j}") for i in DIMS for j in DIMS[:i + 1]]))
 
 
 def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -104,11 +110,11 @@ def concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     core = far.join(in_parts(edges), ["grp", "part"]).where("d2 <= edge")
     pairs = [(i, j) for i in DIMS for j in DIMS[:i + 1]]
     sums = core.groupBy("grp").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in DIMS], *[F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in pairs])
-    return factored(sums.select("grp", *[f"m{i}" for i in DIMS], *[(F.col(f"v{i}{j}") + float(i == j)).alias(f"c{i}{j}") for i, j in pairs]))
+    return factored(sums.select("grp", *[f"m{i}" for i in DIMS], *[(F.col(f"v{i}{j}") + least(i, j)).alias(f"c{i}{j}") for i, j in pairs]))
 
 
 def outlier_distances(stats: DataFrame) -> DataFrame:
-    """doc_id and ``distance``: squared, in units in which half of a group's documents have at most CHI2_MEDIAN."""
+    """doc_id and ``distance``: squared, in units in which at least half of a group's documents have at most CHI2_MEDIAN."""
     own = F.concat(F.coalesce(F.concat(F.lit("l"), "lang"), F.lit("")), F.lit("\n"), F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
     part = F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(PARTS)).cast("int")
     rows = stats.select("doc_id", own.alias("own"), part.alias("part"), *transformed())
@@ -118,7 +124,7 @@ def outlier_distances(stats: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         estimates = concentrate(rows, estimates)
     far = distances(rows, estimates)
-    scale = far.groupBy("grp").agg((F.greatest(F.percentile_approx("d2", 0.5), F.lit(1.0)) / CHI2_MEDIAN).alias("scale"))
+    scale = far.groupBy("grp").agg((F.greatest(F.percentile_approx("d2", 0.5), F.lit(CHI2_MEDIAN)) / CHI2_MEDIAN).alias("scale"))
     return far.join(in_parts(scale), ["grp", "part"]).select("doc_id", (F.col("d2") / F.col("scale")).alias("distance"))
 
 
