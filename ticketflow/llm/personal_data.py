@@ -14,10 +14,10 @@ import math
 import random
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,8 +36,9 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 LONGEST = 12
-#: Pieces of text with a digit or @ that follow each other; the words before them are added by ``stretches``.
-MARKED = re.compile(r"[0-9@]\S{0,200}(?:[^\S\n]{1,2}[^\s0-9@]{0,60}[0-9@]\S{0,200}){0,11}")
+#: Words of a line with a digit or @, as long as a span could reach from one to the next; the words before them are
+#: added by ``stretches``.
+MARKED = re.compile(rf"[0-9@]\S*+(?:(?:[^\S\n]{{1,2}}[^\s0-9@]++){{0,{LONGEST - 2}}}[^\S\n]{{1,2}}[^\s0-9@]*+[0-9@]\S*+)*+")
 
 
 def luhn(digits: str) -> bool:
@@ -94,26 +95,38 @@ def span_features(text: str, start: int, end: int, before: list[str]) -> list[st
     glued = (start > 0 and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum())
     joined = end + 1 < len(text) and text[end] in ".-@:/" and text[end + 1].isalnum()
     n = len(digits)
-    found = ["bias", "shape " + shape(part)[:24], f"digits {min(n, 20)}", f"length {len(part) // 4 if len(part) < 64 else 16}", "cue " + cue[:12],
+    classes = shape(part) if len(part) <= 256 else shape.__wrapped__(part)  # long texts aren't worth their place in the cache
+    found = ["bias", "shape " + classes[:24], f"digits {min(n, 20)}", f"length {len(part) // 4 if len(part) < 64 else 16}", "cue " + cue[:12],
              f"mixed {n > 0 and letters > 2} {min(changes, 6)} {len(part) >= 14}",
              f"case {part.upper() == part} {part.lower() == part} {part.isalnum()} {n > 0 and letters > 2} {len(part) >= 14}", f"glued {glued} {joined}", f"edge {shape(part[0])}{shape(part[-1])}",
              f"at {part.count('@')} {part.count('.')}", "after " + (before[-1] if before and not before[-1].isalnum() else "")]
     return found + [f"checksum {luhn(digits)}"] if 12 <= n <= 19 else found
 
 
+def candidates(text: str) -> Iterator[list[tuple[int, int, int, list[str]]]]:
+    """For each token, the candidate spans that begin there: end token, start, end and features."""
+    tokens = ((t.start(), t.end(), t.group(), any(c.isdigit() or c == "@" for c in t.group())) for t in TOKEN.finditer(text))
+    ahead, before, i = deque(islice(tokens, LONGEST)), deque(maxlen=3), 0
+    while ahead:
+        (start, last, first, _), held, found = ahead[0], False, []
+        for j, (a, end, word, marked) in enumerate(ahead, i + 1):
+            held = held or marked
+            if a - last > 1:
+                break
+            last = end
+            if held and (first.isalnum() or first in "+(") and word.isalnum():
+                found.append((j, start, end, span_features(text, start, end, list(before))))
+        yield found
+        before.append(first)
+        ahead.popleft()
+        ahead.extend(islice(tokens, 1))
+        i += 1
+
+
 def segments(text: str) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
     """Number of tokens, and first token, end token, start, end and features of every candidate span."""
-    tokens = list(TOKEN.finditer(text))
-    words, found = [t.group() for t in tokens], []
-    for i, t in enumerate(tokens):
-        held = False
-        for j in range(i, min(len(tokens), i + LONGEST)):
-            held = held or any(c.isdigit() or c == "@" for c in words[j])
-            if j > i and len(text[tokens[j - 1].end():tokens[j].start()]) > 1:
-                break
-            if held and (words[i].isalnum() or words[i] in "+(") and words[j].isalnum():
-                found.append((i, j + 1, t.start(), tokens[j].end(), span_features(text, t.start(), tokens[j].end(), words[max(0, i - 3):i])))
-    return len(tokens), found
+    begun = list(candidates(text))
+    return len(begun), [(i, *c) for i, found in enumerate(begun) for c in found]
 
 
 class Field:
@@ -130,21 +143,22 @@ class Field:
 
     def best(self, text: str) -> list[tuple[int, int, str]]:
         """The spans of the best segmentation: start, end, kind."""
-        n, found = segments(text)
         ending = defaultdict(list)
-        for i, j, start, end, features in found:
-            for kind, score in zip(KINDS, self.scores(features)):
-                ending[j].append((i, start, end, kind, score))
-        # For each place and each kind of the last span: the best score and the way there.
-        table: list[dict[str, tuple[float, tuple | None]]] = [{"": (0.0, None)}]
-        for j in range(1, n + 1):
-            here = dict(table[j - 1])
-            for i, start, end, kind, score in ending[j]:
+        # For each of the last places and each kind of the last span: the best score and the way there.
+        table: dict[int, dict[str, tuple[float, tuple | None]]] = {0: {"": (0.0, None)}}
+        n = 0
+        for n, found in enumerate(candidates(text), 1):
+            for j, start, end, features in found:
+                for kind, score in zip(KINDS, self.scores(features)):
+                    ending[j].append((n - 1, start, end, kind, score))
+            here = dict(table[n - 1])
+            for i, start, end, kind, score in ending.pop(n, ()):
                 for last, (total, way) in table[i].items():
                     value = total + score + self.follow.get((last, kind), 0.0)
                     if kind not in here or value > here[kind][0]:
                         here[kind] = (value, (start, end, kind, way))
-            table.append(here)
+            table[n] = here
+            table.pop(n - LONGEST, None)
         way, spans = max(table[n].values(), key=lambda x: x[0])[1], []
         while way:
             spans.append(way[:3])
@@ -232,13 +246,17 @@ def made_up(seed: int, n: int) -> list[tuple[str, list[tuple[int, int, str]]]]:
         sign, quote = pick.choice(("=", " = ", ": ")), pick.choice(("", '"'))
         return (cue + sign + quote, value, quote) if cue else ("", value, "")
 
+    def number_row(longest: int) -> str:
+        return " ".join(digits(1, longest) for _ in range(pick.randint(4, 14)))
+
     true = {"email": lambda: ("", f"{word()}{pick.choice(('.', '_', ''))}{word()}{digits(1, 3) if pick.random() < 0.4 else ''}@{chars('abcdeimnorst', 3, 9)}.{pick.choice(('example', 'test', 'org', 'com'))}", ""),
             "ip": lambda: ("", ".".join(str(pick.randint(0, 255)) for _ in range(4)), ""), "card": lambda: ("", card(), ""),
             "phone": lambda: ("", phone(), ""), "secret": secret}
     other = [lambda: str(pick.randint(0, 3000)), lambda: f"version {pick.randint(0, 9)}.{pick.randint(0, 20)}", lambda: f"{digits(1, 3)},{digits(3)}", lambda: f"{digits(1, 2)}:{digits(2)}",
              lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}", lambda: f"{digits(1, 3)}.{digits(1, 2)}%", lambda: f"{word()}{digits(1, 3)}", lambda: digits(5, 18), lambda: f"{word()} @ {word()}",
              lambda: f"{digits(1, 2)}.{digits(1, 2)}.{digits(2, 4)}", lambda: f"id {digits(6, 12)}", lambda: f"{digits(1, 4)} x {digits(1, 4)}", lambda: f"§ {digits(1, 3)} ({digits(1)})",
-             lambda: f"https://{word()}.org/{word()}/{digits(2, 8)}", lambda: f"{digits(3)}-{digits(1)}-{digits(2, 5)}-{digits(3)}-{digits(1)}", lambda: f"{chars('ABCDEFG', 1, 3)}-{digits(2, 6)}"]
+             lambda: f"https://{word()}.org/{word()}/{digits(2, 8)}", lambda: f"{digits(3)}-{digits(1)}-{digits(2, 5)}-{digits(3)}-{digits(1)}", lambda: f"{chars('ABCDEFG', 1, 3)}-{digits(2, 6)}",
+             lambda: number_row(pick.randint(1, 5))]
     rows = []
     for _ in range(n):
         text, spans = " ".join(word() for _ in range(pick.randint(0, 3))), []
@@ -264,7 +282,10 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
     """Where candidates can be: marked pieces with the rest of their first word and up to three words before."""
     free = 0
     for m in MARKED.finditer(text):
-        ahead = text[max(free, m.start() - 80):m.start()]
+        begin = max(free, m.start() - 80)
+        while begin > free and text[begin - 1].isalnum():
+            begin -= 1
+        ahead = text[begin:m.start()]
         yield m.start() - len(" ".join(ahead.split(" ")[-4:])), m.end()
         free = m.end()
 
