@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.llm import exact_dedup, license_scan, mixing, personal_data, pieces, quality_rules, sharding, similarity_join, toxicity
+from ticketflow.llm import (
+    exact_dedup, fingerprints, license_scan, mixing, personal_data, phrases, pieces, quality_rules, sharding, similarity_join, toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +56,13 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data or secrets."""
     return personal_data.find_personal_data(documents(spark, folder))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of those with nearly the same one."""
+    return fingerprints.similar_prints(documents(spark, folder))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return phrases.top_phrases(documents(spark, folder))
