@@ -6,8 +6,8 @@ four bits, and a table for each such vector ``v`` keys the fingerprints by the p
 overlap with ``v``. Up to three differing positions leave some ``v`` that overlaps evenly with all of theirs, so
 the two fingerprints have the same key in that table: no pair within ``RADIUS`` is missed.
 
-A bucket with very many fingerprints, as around a text with masses of near copies, is divided by covering the
-bits that its key leaves free in the same way. What is then left free allows 2^16 fingerprints at most, so
+A bucket of more than ``LARGE`` fingerprints, as around a text with masses of near copies, is divided by covering the
+bits that its key leaves free in the same way. What is then left free allows ``LARGE`` fingerprints at most, so
 a bucket always fits one task. Only links that connect a bucket's fingerprints come out, not its pairs.
 """
 
@@ -30,7 +30,7 @@ WIDTH = 3  # words in a shingle
 RADIUS = 3  # differing bits of linked fingerprints; the four-bit vectors cover three, not more
 SEED = 42
 PIECE = 1 << 16  # shingles hashed at a time
-LARGE = 4096  # fingerprints in a bucket that is divided further
+LARGE = 1 << 16  # fingerprints that one bucket may hold
 
 
 def covering(positions: list[int]) -> list[int]:
@@ -68,10 +68,17 @@ def signed(mask: int) -> Column:
     return F.lit(mask - (1 << 64) if mask >> 63 else mask)
 
 
-def buckets(prints: DataFrame, masks: list[int]) -> DataFrame:
-    """print, bucket: every fingerprint in the bucket of each mask."""
-    keys = F.array(*[F.xxhash64(F.lit(str(m)), F.col("print").bitwiseAND(signed(m))) for m in masks])
-    return prints.select("print", F.explode(keys).alias("bucket"))
+def buckets(prints: DataFrame) -> DataFrame:
+    """print, mask, bucket: every fingerprint in the bucket of each mask."""
+    keys = F.array(*[F.xxhash64(F.lit(str(m)), F.col("print").bitwiseAND(signed(m))) for m in MASKS])
+    return prints.select("print", F.posexplode(keys).alias("mask", "bucket"))
+
+
+def divided(placed: DataFrame) -> DataFrame:
+    """print, bucket: the fingerprints of large buckets in smaller ones."""
+    finer = F.array(*[F.array(*[signed(m) for m in masks]) for masks in FINER])
+    rows = placed.select("print", "bucket", F.explode(F.get(finer, "mask")).alias("finer"))
+    return rows.select("print", F.xxhash64("bucket", "finer", F.col("print").bitwiseAND(F.col("finer"))).alias("bucket"))
 
 
 def bucket_sizes(placed: DataFrame) -> DataFrame:
@@ -81,9 +88,9 @@ def bucket_sizes(placed: DataFrame) -> DataFrame:
 
 
 def members(placed: DataFrame, sizes: DataFrame) -> DataFrame:
-    """print, bucket: the fingerprints of the given buckets."""
-    hot = hot_keys_from_counts(sizes, "bucket", "n", 0.001, LARGE)
-    return join_split_hot(placed, sizes.select("bucket"), "bucket", hot).select("print", "bucket")
+    """The rows of the given buckets."""
+    hot = hot_keys_from_counts(sizes, "bucket", "n", 0.001, 1000)
+    return join_split_hot(placed, sizes.select("bucket"), "bucket", hot)
 
 
 def connected(prints: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -122,16 +129,14 @@ def searched(placed: DataFrame) -> DataFrame:
 
 def print_links(prints: DataFrame) -> DataFrame:
     """a, b: links that connect all distinct fingerprints within RADIUS of each other."""
-    placed = buckets(prints, MASKS)
+    placed = buckets(prints)
     sizes = stored(bucket_sizes(placed))
     # Most buckets with company hold two, which need no second look.
     pairs = sizes.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)).select("a", "b")
-    found = pairs.union(searched(members(placed, sizes.where(f"n between 3 and {LARGE}"))))
+    found = pairs.union(searched(members(placed, sizes.where(f"n between 3 and {LARGE}")).select("print", "bucket")))
     large = sizes.where(f"n > {LARGE}")
     if large.take(1):
-        for mask, finer in zip(MASKS, FINER):
-            crowded = members(buckets(prints, [mask]), large).select("print")
-            found = found.union(searched(buckets(crowded, finer)))
+        found = found.union(searched(divided(members(placed, large))))
     return found.distinct()
 
 
