@@ -98,24 +98,42 @@ def runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[list]:
         yield rows
 
 
+def frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows in frames of up to a thousand, fewer if their texts are long."""
+    found, size = [], 0
+    for row in rows:
+        found.append(row)
+        size += sum(len(v) for v in row if isinstance(v, str))
+        if len(found) == 1000 or size > 1 << 24:
+            yield pd.DataFrame(found, columns=columns)
+            found, size = [], 0
+    if found:
+        yield pd.DataFrame(found, columns=columns)
+
+
 def stretch_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per stretch of turns with its cell."""
-    for rows in runs(batches, ["conversation", "stretch"]):
-        cell = combined([turn_cell(r.initial, r.fault) for r in rows])
-        roles = [r.initial for r in rows]
-        yield pd.DataFrame([{"conversation": rows[0].conversation, "stretch": rows[0].stretch, "first": roles[0], "last": roles[-1],
-                             "illegal": sum(map(illegal, roles, roles[1:])), "points": [4 * a + b for a, b in cell],
-                             "costs": [c for c, _ in cell.values()], "edits": [e for _, e in cell.values()]}])
+    def cells() -> Iterator[tuple]:
+        for rows in runs(batches, ["conversation", "stretch"]):
+            cell = combined([turn_cell(r.initial, r.fault) for r in rows])
+            roles = [r.initial for r in rows]
+            yield (rows[0].conversation, rows[0].stretch, roles[0], roles[-1], sum(map(illegal, roles, roles[1:])),
+                   [4 * a + b for a, b in cell], [c for c, _ in cell.values()], [e for _, e in cell.values()])
+
+    return frames(cells(), ["conversation", "stretch", "first", "last", "illegal", "points", "costs", "edits"])
 
 
 def conversation_edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """conversation, illegal, cost and audit (the edits' initials) of each conversation."""
-    for rows in runs(batches, ["conversation"]):
-        cells = [{divmod(int(p), 4): (int(c), e) for p, c, e in zip(r.points, r.costs, r.edits)} for r in rows]
-        whole = combined([INSERTED, *cells])
-        cost, audit = min(whole[START, end] for end in (START, ASSISTANT))
-        wrong = sum(r.illegal for r in rows) + sum(illegal(a.last, b.first) for a, b in zip(rows, rows[1:]))
-        yield pd.DataFrame([(rows[0].conversation, wrong, cost, audit)], columns=["conversation", "illegal", "cost", "audit"])
+    def edits() -> Iterator[tuple]:
+        for rows in runs(batches, ["conversation"]):
+            cells = [{divmod(int(p), 4): (int(c), e) for p, c, e in zip(r.points, r.costs, r.edits)} for r in rows]
+            whole = combined([INSERTED, *cells])
+            cost, audit = min(whole[START, end] for end in (START, ASSISTANT))
+            wrong = sum(r.illegal for r in rows) + sum(illegal(a.last, b.first) for a, b in zip(rows, rows[1:]))
+            yield rows[0].conversation, wrong, cost, audit
+
+    return frames(edits(), ["conversation", "illegal", "cost", "audit"])
 
 
 def edited_turns(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str | None, str | None]]:
@@ -142,30 +160,31 @@ def edited_turns(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str | N
 
 
 def repaired_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    found, place, size = [], 0, 0
-    for conversation, role, text in edited_turns(batches):
-        if role is None:
-            place = 0
-            continue
-        found.append((conversation, place, role, text))
-        place, size = place + 1, size + len(text)
-        if len(found) == 1000 or size > 1 << 24:
-            yield pd.DataFrame(found, columns=["conversation", "turn", "role", "text"])
-            found, size = [], 0
-    if found:
-        yield pd.DataFrame(found, columns=["conversation", "turn", "role", "text"])
+    def rows() -> Iterator[tuple]:
+        place = 0
+        for conversation, role, text in edited_turns(batches):
+            if role is None:
+                place = 0
+            else:
+                yield conversation, place, role, text
+                place += 1
+
+    return frames(rows(), ["conversation", "turn", "role", "text"])
 
 
 def repaired_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """conversation, repaired_sha256: of ``role:text``, line by line, in constant memory."""
-    digest, mark = hashlib.sha256(), b""
-    for conversation, role, text in edited_turns(batches):
-        if role is None:
-            yield pd.DataFrame([(conversation, digest.hexdigest())], columns=["conversation", "repaired_sha256"])
-            digest, mark = hashlib.sha256(), b""
-        else:
-            digest.update(mark + f"{role}:{text}".encode("utf-8", "surrogatepass"))
-            mark = b"\n"
+    def digests() -> Iterator[tuple]:
+        digest, mark = hashlib.sha256(), b""
+        for conversation, role, text in edited_turns(batches):
+            if role is None:
+                yield conversation, digest.hexdigest()
+                digest, mark = hashlib.sha256(), b""
+            else:
+                digest.update(mark + f"{role}:{text}".encode("utf-8", "surrogatepass"))
+                mark = b"\n"
+
+    return frames(digests(), ["conversation", "repaired_sha256"])
 
 
 def ordered_turns(rows: DataFrame) -> DataFrame:
@@ -188,11 +207,12 @@ def turn_faults(turns: DataFrame) -> DataFrame:
 
 def best_edits(faults: DataFrame) -> DataFrame:
     """conversation, gaps, the number of each fault, illegal, cost and audit."""
-    cells = (faults.withColumn("stretch", F.expr(f"n div {STRETCH}")).repartition("conversation", "stretch")
+    tasks = int(faults.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, since so few bytes would be merged into one task
+    cells = (faults.withColumn("stretch", F.expr(f"n div {STRETCH}")).repartition(tasks, "conversation", "stretch")
              .sortWithinPartitions("conversation", "stretch", "n").select("conversation", "stretch", "initial", "fault")
              .mapInPandas(stretch_cells, "conversation string, stretch bigint, first string, last string, illegal bigint, "
                                          "points array<int>, costs array<bigint>, edits array<string>"))
-    edits = (cells.repartition("conversation").sortWithinPartitions("conversation", "stretch")
+    edits = (cells.repartition(tasks, "conversation").sortWithinPartitions("conversation", "stretch")
              .mapInPandas(conversation_edits, "conversation string, illegal bigint, cost bigint, audit string"))
     gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     counts = faults.groupBy("conversation").agg(F.coalesce(gaps, F.lit(0)).cast("long").alias("gaps"),
