@@ -35,10 +35,12 @@ WIDTH = 4  # words in a shingle, unless the caller says otherwise
 SIMILAR = 85  # per cent, likewise
 SHARED = 3
 SHORT_LIST = 3
-BLOCK = 2_000_000
-#: Shingles found in MANY of about SAMPLE documents are put last in the order. That keeps passages which
-#: many documents share out of the index; the result doesn't depend on it.
-SAMPLE, MANY = 10_000, 4
+BLOCK = 1_000_000
+#: Shingles found in MANY documents are put last in the order. That keeps passages which many documents share out of the
+#: index; the result doesn't depend on it. Only the lowest COUNTED part of all shingles is counted: the index takes
+#: the lowest of each set, so others hardly get there. MANY grows where more than USUAL shingles would be marked.
+MANY, COUNTED, USUAL = 8, 0.3, 1 << 20
+COMMON_BITS = 1 << 24
 FILTER_BITS = 1 << 23
 MIX = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -99,25 +101,34 @@ def shingles(h: np.ndarray, width: int) -> np.ndarray:
 
 
 def leading(shingles: np.ndarray, common: np.ndarray, similar: int) -> np.ndarray:
-    """The part of a set that a similar set must share SHARED shingles with."""
+    """The part of a set that a similar set must share SHARED shingles with. ``common`` has a bit for each hash of a common one."""
     n = len(shingles)
     if n * (100 - similar) < similar:  # so small a set is similar only to its equals
         return shingles[:0]
-    last = common[np.searchsorted(common[:-1], shingles)] == shingles if len(common) else np.zeros(n, dtype=bool)
+    at = shingles & (COMMON_BITS - 1)
+    last = (common[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
     return np.concatenate([shingles[~last], shingles[last]])[:n + (-similar * n // 100) + SHARED]
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles of many documents, from a repeatable sample of bounded size."""
-    share = min(1.0, SAMPLE / max(1, docs.count()))
-    some = docs.where(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 30) - 1)) < int(share * (1 << 30))).select("text")
+    """A bit table, always of COMMON_BITS, of the shingles that many documents have. All documents count."""
+    least = -(1 << 63) + int(COUNTED * (1 << 64))
 
     @F.pandas_udf("array<bigint>")
-    def sets(texts: pd.Series) -> pd.Series:
-        return pd.Series(shingle_sets(list(texts), width), dtype=object)
-
-    counts = some.select(F.explode(sets("text")).alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
-    return np.sort(np.array([r.s for r in counts.where(F.col("n") >= MANY).select("s").collect()], dtype=np.int64))
+    def lowest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in (batch.iloc[i:i + TEXTS] for batch in batches for i in range(0, len(batch), TEXTS)):
+            yield pd.Series([s[:np.searchsorted(s, least)] for s in shingle_sets(list(texts), width)], dtype=object)
+
+    counts = docs.select(F.explode(lowest("text")).alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MANY)
+    counts = stored(counts)
+    steps = counts.groupBy(F.floor(F.log2("n")).alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()  # 64 rows at most
+    many = next(2 ** k for k in range(3, 64) if sum(r.n for r in steps if r.step >= k) <= USUAL)
+    at = F.col("s").bitwiseAND(F.lit(COMMON_BITS - 1))
+    rows = (counts.where(F.col("n") >= many).select((F.shiftright(at, 3)).alias("byte"), F.expr(f"shiftleft(1, cast(s & 7 as int))").alias("bit"))
+            .groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas())
+    table = np.zeros(COMMON_BITS >> 3, np.uint8)
+    table[rows["byte"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return table
 
 
 def set_outlines(docs: DataFrame, common: np.ndarray, width: int, similar: int) -> DataFrame:
