@@ -42,6 +42,20 @@ def test_stream_matches_sequential_model(spark, parts):
     assert got == expected
 
 
+@pytest.mark.parametrize("order", [(3, 2, 1, 0), (2, 0, 3, 1)])
+def test_arrival_order_changes_nothing(spark, order):
+    inputs = read_inputs(spark, data_dir("odd"))
+    expected = stream_actions(_rows(inputs.candidates), _rows(inputs.incidents), _rows(inputs.phone_calls))
+    source = _split_source(spark, inputs.candidates, 4)
+    stream = TriageStream(spark, inputs, tempfile.mkdtemp(prefix="ticketflow-stream-"))
+    for batch_id, part in enumerate(order):
+        stream.process_batch(spark.read.parquet(source.replace("part*", f"part{part:03d}")), batch_id)
+    assert sorted(tuple(r) for r in stream.table("actions").collect()) == expected
+    done = {r[0]: r[1] for r in stream.table("actions").groupBy("phase").count().collect()}
+    assert stream.table("closures").count() == done.get(1, 0) and stream.table("new_calls").count() == done.get(5, 0)
+    assert stream.table("emails").count() == done.get(3, 0)
+
+
 def test_stream_restart_neither_repeats_nor_loses(spark):
     inputs = read_inputs(spark, data_dir("sf0.001"))
     source = _split_source(spark, inputs.candidates, 3)

@@ -21,6 +21,7 @@ from ticketflow.operators import candidate_reports as CR
 from ticketflow.operators import ledger as L
 from ticketflow.operators import sketches as SK
 from ticketflow.operators import ticket_reports as TR
+from ticketflow.operators import timeline
 from ticketflow.operators.audit import sample_actions
 from ticketflow.operators.routing import eligible_candidates as eligible_rows
 from ticketflow.operators.routing import route_candidates as routed
@@ -30,16 +31,17 @@ from ticketflow.operators.selection import (
     client_process_rule,
     select_by,
     select_candidates as select_all,
+    selection_limit_curve as limit_curve,
     stale_comment_rule,
     call_wish,
     unconfirmed_rule,
     warning_due_rule,
 )
 from ticketflow.operators.snapshot import field_changes
-from ticketflow.plans import daily, incident_store, ledger_store, store
+from ticketflow.plans import daily, incident_store, ledger_store, service, store
 from ticketflow.plans.triage import TriagePass
-from ticketflow.sources.candidates import bind_candidates, load_candidates as load_bound, load_or_empty as load_lenient
-from ticketflow.sources.tables import read_inputs, read_table
+from ticketflow.sources.candidates import bind_candidates, empty_candidates, load_candidates as load_bound, load_or_empty as load_lenient
+from ticketflow.sources.tables import TriageInputs, read_inputs, read_table
 from ticketflow.workspace import exists, job_folder
 
 CFG = TriageConfig()
@@ -163,24 +165,24 @@ def candidate_skip_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- stored passes ------------------------------------------------------------------------------
 
-def triage_pass(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+def triage_pass(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID, root: str | None = None) -> DataFrame:
     """The whole pass, every output stored under the run; returns the stored action ledger."""
     p = _pass(spark, folder, run_id=run_id)
-    root = job_folder(spark, "triage_pass")
+    root = root or job_folder(spark, "triage_pass")
     store.write_pass(spark, p, root, count=False)
     return store.stored_table(spark, root, run_id, "actions")
 
 
-def write_pass_outputs(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+def write_pass_outputs(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID, root: str | None = None) -> DataFrame:
     """Store all eight output tables of a pass; rows read back per table."""
     p = _pass(spark, folder, run_id=run_id)
-    return store.counts_frame(spark, store.write_pass(spark, p, job_folder(spark, "write_pass_outputs")))
+    return store.counts_frame(spark, store.write_pass(spark, p, root or job_folder(spark, "write_pass_outputs")))
 
 
-def next_incident_snapshot(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+def next_incident_snapshot(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID, root: str | None = None) -> DataFrame:
     """The ticket table after the pass, stored under the run."""
     p = _pass(spark, folder, run_id=run_id)
-    root = job_folder(spark, "next_incident_snapshot")
+    root = root or job_folder(spark, "next_incident_snapshot")
     store.write_pass(spark, p, root, count=False)
     return store.stored_table(spark, root, run_id, "incidents_next")
 
@@ -198,6 +200,32 @@ def incremental_triage(spark: SparkSession, folder: str, after_seq: int | None =
     return actions
 
 
+def _service(spark: SparkSession, folder: str, root: str) -> service.TriageService:
+    utc_session(spark)
+    tables = {name: read_table(spark, folder, name) for name in ("incidents", "phone_calls", "support_user", "codes")}
+    return service.TriageService(spark, root, TriageInputs(candidates=empty_candidates(spark), **tables), CFG)
+
+
+def load_and_triage(spark: SparkSession, folder: str, source: str | None = None, run_id: str = DEFAULT_RUN_ID,
+                    as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """The whole start: load the list (``source``, by default the folder's candidates), triage it and keep tickets and
+    calls under ``root`` for the next start. A list that can't be read gives an empty pass."""
+    kept = _service(spark, folder, root or job_folder(spark, "load_and_triage"))
+    return kept.start(load_lenient(spark, source or f"{folder.rstrip('/')}/candidates.parquet"), run_id, as_of)
+
+
+def catch_up_missed_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Work off the lists of several missed days in order, each from the tickets and calls that the day before left."""
+    kept = _service(spark, folder, root or job_folder(spark, "catch_up_missed_days"))
+    return service.catch_up(kept, read_table(spark, folder, "candidates"))
+
+
+def open_calls_to_cancel_after_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """Open phone calls that the pass makes pointless by closing their ticket."""
+    p = _pass(spark, folder)
+    return TR.open_calls_of_closed(p.inputs.phone_calls, p.decisions)
+
+
 def upsert_incident_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the pass's ticket changes into a stored ticket table; changed tickets and column counts."""
     p = _pass(spark, folder)
@@ -207,6 +235,14 @@ def upsert_incident_store(spark: SparkSession, folder: str, root: str | None = N
     return incident_store.upsert(spark, path, p.incidents_next)
 
 
+def restore_warning_stamps(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Warning times that the stored ticket table lost, restored from the ledger."""
+    path = (root or job_folder(spark, "restore_warning_stamps")) + "/incidents"
+    if not exists(spark, path):
+        incident_store.create_store(spark, read_table(spark, folder, "incidents"), path)
+    return incident_store.restore_warning_stamps(spark, path, _log(spark, folder))
+
+
 def second_pass(spark: SparkSession, folder: str) -> DataFrame:
     """The pass run again on its own results: no close or call may repeat."""
     p = _pass(spark, folder)
@@ -291,6 +327,16 @@ def incident_action_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return L.incident_action_timeline(_log(spark, folder))
 
 
+def ticket_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of each ticket's internal state as earlier passes set it."""
+    return timeline.ticket_state_history(_log(spark, folder), job_folder(spark, "ticket_state_history"))
+
+
+def reopened_after_auto_close(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the tickets each pass closed came back, and how soon."""
+    return timeline.reopened_after_auto_close(_log(spark, folder), job_folder(spark, "reopened_after_auto_close"))
+
+
 def close_after_warning(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from a ticket's first warning to its close."""
     return L.close_after_warning(_log(spark, folder))
@@ -409,10 +455,15 @@ def select_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return select_all(_aged(spark, folder), CFG, RULES)
 
 
-def select_and_triage(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def selection_limit_curve(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Tickets and calls that each selection rule would yield at every day limit."""
+    return limit_curve(_aged(spark, folder, as_of), CFG, RULES)
+
+
+def select_and_triage(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Select candidates from the snapshot, store the list, triage it; the pass's actions."""
     utc_session(spark)
-    root = job_folder(spark, "select_and_triage")
+    root = root or job_folder(spark, "select_and_triage")
     p = daily.select_and_triage(
         spark,
         read_table(spark, folder, "incidents"), read_table(spark, folder, "holidays"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.config import TriageConfig
@@ -96,3 +96,28 @@ def select_candidates(aged: DataFrame, cfg: TriageConfig, rules: SelectionRules)
         aged.select("incident_id", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
         .select("incident_id", "e.selection_type", "e.create_phone_call")
     )
+
+
+def selection_limit_curve(aged: DataFrame, cfg: TriageConfig, rules: SelectionRules) -> DataFrame:
+    """Tickets and calls that each rule yields at every day limit: selection_type, days, tickets, calls.
+
+    One scan counts the tickets of each rule by age; sums from the oldest age down then give every limit at once. The
+    curve ends with the first limit that selects nothing, so a rule without tickets has the row for 0 only.
+    """
+    any_age = -1
+    picks = [
+        (client_process_rule(rules, any_age), cfg.close_label, "state_age", F.lit(False)),
+        (unconfirmed_rule(rules, any_age), cfg.soft_close_label, "state_age", F.lit(False)),
+        (stale_comment_rule(rules, any_age), rules.stale_comment_label, "comment_age", call_wish(rules)),
+    ]
+    entries = F.array(*[F.when(F.coalesce(rule, F.lit(False)), F.struct(F.lit(label).alias("selection_type"), F.col(age).alias("age"), call.alias("call")))
+                        for rule, label, age, call in picks])
+    ages = (aged.select(F.inline(F.array_compact(entries))).groupBy("selection_type", "age")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.count_if("call").alias("calls")))
+    labels = aged.sparkSession.createDataFrame([(label,) for _, label, _, _ in picks], "selection_type string")
+    oldest = labels.join(ages, "selection_type", "left").groupBy("selection_type").agg(F.coalesce(F.max("age"), F.lit(0)).alias("oldest"))
+    days = oldest.select("selection_type", F.explode(F.sequence(F.lit(0), F.col("oldest"))).alias("days"))
+    # One row per rule and day, whatever the number of tickets.
+    older = Window.partitionBy("selection_type").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = days.join(ages.withColumnRenamed("age", "days"), ["selection_type", "days"], "left")
+    return counted.select("selection_type", "days", *[F.coalesce(F.sum(c).over(older), F.lit(0)).cast("long").alias(c) for c in ("tickets", "calls")])

@@ -93,3 +93,15 @@ def pass_action_counts(actions: DataFrame) -> DataFrame:
     return actions.groupBy("phase", "action", "selection_type").agg(
         F.count(F.lit(1)).alias("actions"), F.count_distinct("incident_id").alias("tickets")
     )
+
+
+def open_calls_of_closed(phone_calls: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Open calls of tickets that a pass closes: phone_call_id, incident_id, ticket_number, close_seq.
+
+    Calls without a real id can't be cancelled and are left out; repeated records of a call give one row. The pass's own
+    new calls never qualify, since a ticket that it closes gets none.
+    """
+    closed = decisions.where("closed").select("incident_id", "ticket_number", "close_seq")
+    calls = phone_calls.where((F.col("state") == "Open") & is_real_id(F.col("phone_call_id")))
+    return (calls.select("phone_call_id", F.lower("incident_id").alias("incident_id")).distinct()
+            .join(closed, "incident_id").select("phone_call_id", "incident_id", "ticket_number", "close_seq"))

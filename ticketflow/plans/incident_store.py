@@ -61,3 +61,18 @@ def upsert(spark: SparkSession, path: str, updated: DataFrame, buckets: int = 64
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     )
     return spark.read.parquet(f"{stage}/changes")
+
+
+def restore_warning_stamps(spark: SparkSession, path: str, action_log: DataFrame) -> DataFrame:
+    """Raise stored warning times to the last warning that the ledger records; the tickets changed.
+
+    Returns incident_id, old_warned_at, warned_at. A time only ever moves forward, so repeated, late and reordered ledger
+    rows do no harm, and a second run finds nothing. Tickets unknown to the store are left out.
+    """
+    last = action_log.where("action = 'warn'").groupBy("incident_id").agg(F.max("logged_at").alias("last"))
+    current = read_store(spark, path)
+    late = current.join(last, "incident_id").where("warned_at is null or warned_at < last")
+    found = f"{path.rstrip('/')}__restored/{uuid.uuid4().hex}"
+    late.select("incident_id", F.col("warned_at").alias("old_warned_at"), F.col("last").alias("warned_at")).write.parquet(found)
+    upsert(spark, path, late.withColumn("warned_at", F.col("last")).select(*SNAPSHOT_COLUMNS))
+    return spark.read.parquet(found)

@@ -21,6 +21,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketflow import schemas
 from ticketflow.plans.triage import TriagePass
 from ticketflow.workspace import exists
 
@@ -125,14 +126,18 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 # -- incremental passes ------------------------------------------------------------------------
 
 POSITION = "_position"
+PLANNED = "_planned"
 
 
-def read_position(spark: SparkSession, root: str) -> int | None:
-    path = f"{root}/{POSITION}"
+def read_position(spark: SparkSession, root: str, name: str = POSITION) -> int | None:
+    path = f"{root}/{name}"
     if not exists(spark, path, "json"):
         return None
-    row = spark.read.json(path).select(F.max("next_after_seq").alias("p")).collect()[0]
-    return row["p"]
+    return spark.read.schema("next_after_seq bigint").json(path).agg(F.max("next_after_seq")).first()[0]
+
+
+def write_position(spark: SparkSession, root: str, seq: int, name: str = POSITION) -> None:
+    spark.createDataFrame([(seq,)], "next_after_seq bigint").coalesce(1).write.mode("overwrite").json(f"{root}/{name}")
 
 
 def incremental_pass(
@@ -140,25 +145,27 @@ def incremental_pass(
 ) -> tuple[DataFrame, int | None]:
     """Triage only candidates with ``seq > after_seq`` (default: the stored position).
 
-    The next position is the greatest ``seq`` present at the start of this run; it is stored only
-    after every output of the run is written, so a stop before that repeats the same run.
+    The run takes the rows up to the greatest ``seq`` at its start. It notes that end first and moves the position
+    there last, so after a stop the same rows are taken again, under the same run id, before any that arrived since.
+    Without new rows nothing is stored and there are no actions.
     """
-    if after_seq is None:
-        after_seq = read_position(spark, root)
-    cands = p.inputs.candidates
-    next_after = cands.select(F.max("seq")).collect()[0][0]
-    if after_seq is not None:
-        cands = cands.where(F.col("seq") > F.lit(after_seq))
-    if next_after is not None and after_seq is not None:
-        cands = cands.where(F.col("seq") <= F.lit(next_after))
-    run_id = f"{p.run_id}-after-{'start' if after_seq is None else after_seq}"
-    step = TriagePass(p.inputs.with_(candidates=cands), p.cfg, p.as_of, run_id)
+    stored = after_seq is None
+    after = read_position(spark, root) if stored else after_seq
+    planned = read_position(spark, root, PLANNED) if stored else None
+    if planned is not None and (after is None or planned > after):
+        end = planned
+    else:
+        end = p.inputs.candidates.agg(F.max("seq")).first()[0]
+    if end is None or (after is not None and end <= after):
+        return spark.createDataFrame([], schemas.ACTIONS), after
+    if stored:
+        write_position(spark, root, end, PLANNED)
+    new = F.col("seq") <= F.lit(end) if after is None else F.col("seq").between(after + 1, end)
+    run_id = f"{p.run_id}-rows-{'start' if after is None else after + 1}-{end}"
+    step = TriagePass(p.inputs.with_(candidates=p.inputs.candidates.where(new)), p.cfg, p.as_of, run_id)
     write_pass(spark, step, root)
-    if next_after is not None:
-        spark.createDataFrame([(next_after,)], "next_after_seq bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{root}/{POSITION}")
-    return stored_table(spark, root, run_id, "actions"), next_after
+    write_position(spark, root, end)
+    return stored_table(spark, root, run_id, "actions"), end
 
 
 __all__ = ["PASS_TABLES", "write_pass", "stored_table", "counts_frame", "incremental_pass", "is_complete"]

@@ -84,6 +84,12 @@ REFERENCE_SQL = {
     "select_unconfirmed": sql_text("operators/select_unconfirmed.sql"),
     "select_warning_due": sql_text("operators/select_warning_due.sql"),
     "select_stale_comments": sql_text("operators/select_stale_comments.sql"),
+    "load_and_triage": sql_text("plans/triage_actions.sql"),
+    "open_calls_to_cancel_after_pass": sql_text("plans/open_calls_to_cancel_after_pass.sql"),
+    "restore_warning_stamps": sql_text("operators/tickets_warning_stamps_to_restore.sql"),
+    "ticket_state_history": sql_text("operators/ledger_ticket_state_history.sql"),
+    "reopened_after_auto_close": sql_text("operators/ledger_reopened_after_auto_close.sql"),
+    "selection_limit_curve": sql_text("operators/selection_limit_curve.sql"),
 }
 
 # Statements whose results hold structs or lists of structs; compared in the tests.

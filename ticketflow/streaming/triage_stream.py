@@ -1,15 +1,13 @@
 """Triage candidates as they arrive.
 
-Candidate rows are read as a stream and processed micro-batch by micro-batch. A row's decision
-depends on the state of its ticket when the row is taken: a ticket closed by an earlier row is
-inactive for all later rows, and a call booked for an earlier row (or an existing call) blocks
-later calls. That state is a small table of per-ticket facts (closed, called), stored per batch;
-rows inside a batch are decided set-wise in ``seq`` order, exactly as if taken one at a time.
+A row's decision depends on its place in the list, not on when it arrives: it acts unless an earlier position closed
+its ticket, and the first position that asks for a call books it unless the ticket has one. Per ticket that takes two
+facts, the smallest position that closes it and the smallest that asks for a call. Both only ever fall as rows arrive, in
+whatever order or grouping, so a late row can withdraw what later positions had been given.
 
-Each micro-batch writes its outputs and its state into folders named by its batch id with
-``overwrite``. A batch replayed after a failure (Structured Streaming replays the same rows under
-the same id until the batch is committed) therefore replaces its own earlier attempt, and reads
-only the state of earlier batches: every action is stored exactly once.
+A micro-batch stores its rows and its tickets' facts in folders named by its batch id and reads nothing of earlier ones:
+its work doesn't grow with the stream, and a batch that is replayed after a failure replaces its own attempt. The
+output tables merge the facts of all batches when they are read.
 """
 
 from __future__ import annotations
@@ -34,7 +32,7 @@ STREAM_TABLES = ["actions", "closures", "comments", "emails", "notes", "warning_
 
 
 class TriageStream:
-    """Decide each arriving candidate row against the state left by the rows before it."""
+    """Triage of an arriving list whose outcome depends only on the rows that have arrived."""
 
     def __init__(
         self,
@@ -50,78 +48,42 @@ class TriageStream:
         self.base = TriagePass(lookups, cfg, as_of, run_id)
         self.cfg = self.base.cfg
 
-    def _prior_state(self, batch_id: int) -> DataFrame:
-        path = f"{self.root}/state"
-        if not exists(self.spark, path):
-            return self.spark.createDataFrame([], "incident_id string, closed boolean, called boolean")
-        return (
-            self.spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-            .groupBy("incident_id").agg(F.bool_or("closed").alias("closed"), F.bool_or("called").alias("called"))
-        )
-
-    def decide(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Per-ticket decisions and acted rows of one batch, given the state of earlier batches."""
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's eligible rows, and for each of their tickets the positions that close it or ask for a call."""
         cfg, inputs = self.cfg, self.base.inputs
         rows = routed_rows(bind_candidates(batch), cfg)
-        phase = F.col("phase")
-        requests = rows.groupBy("incident_id").agg(
+        facts = rows.groupBy("incident_id").agg(
             F.count(F.lit(1)).alias("listed_rows"),
-            F.min(F.when(phase == 1, F.col("seq"))).alias("batch_close_seq"),
+            F.min(F.when(F.col("phase") == 1, F.col("seq"))).alias("close_seq"),
+            F.min(F.when(F.col("wants_call"), F.struct("seq", "selection_type"))).alias("call_request"),
         )
-        prior = self._prior_state(batch_id)
         tickets = (
-            requests.join(active_tickets(inputs.incidents, cfg, *TICKET_COLUMNS), "incident_id")
+            facts.join(active_tickets(inputs.incidents, cfg, *TICKET_COLUMNS), "incident_id")
             .join(existing_calls(inputs.phone_calls), "incident_id", "left")
-            .join(prior, "incident_id", "left")
-            .where(~F.coalesce(F.col("closed"), F.lit(False)))
-            .select(
-                "incident_id", "listed_rows", "batch_close_seq", *TICKET_COLUMNS,
-                F.coalesce(F.col("existing_calls"), F.lit(0)).alias("existing_calls"),
-                F.coalesce(F.col("called"), F.lit(False)).alias("called_before"),
-            )
-        )
-        hot = hot_keys_from_counts(requests, "incident_id", "listed_rows", cfg.hot_share, cfg.hot_min_rows)
-        acted = (
-            join_split_hot(
-                rows.where(phase.isin(2, 3, 4)).select("seq", "incident_id", "selection_type", "phase", "wants_call"),
-                tickets.select("incident_id", "batch_close_seq", "responsible_contact_id", "primary_contact_id"),
-                "incident_id", hot,
-            )
-            .where(F.col("batch_close_seq").isNull() | (F.col("seq") < F.col("batch_close_seq")))
-            .drop("batch_close_seq")
-        )
-        calls = acted.where(F.col("wants_call")).groupBy("incident_id").agg(
-            F.min(F.struct("seq", "selection_type")).alias("call_request")
+            .withColumn("existing_calls", F.coalesce("existing_calls", F.lit(0)))
         )
+        tickets.write.mode("overwrite").parquet(f"{self.root}/tickets/batch_id={batch_id}")
+        acting = rows.where(F.col("phase").isin(2, 3, 4)).select("seq", "incident_id", "selection_type", "phase", "wants_call")
+        acting.write.mode("overwrite").parquet(f"{self.root}/rows/batch_id={batch_id}")
+
+    def current_pass(self) -> TriagePass:
+        """The pass that all rows so far amount to."""
+        cfg = self.cfg
+        known = F.max_by(F.struct("existing_calls", *TICKET_COLUMNS), "batch_id").alias("ticket")
+        early = F.col("close_seq").isNull() | (F.col("call_request.seq") < F.col("close_seq"))
         decisions = (
-            tickets.join(calls, "incident_id", "left")
+            self.spark.read.parquet(f"{self.root}/tickets").groupBy("incident_id")
+            .agg(F.sum("listed_rows").alias("listed_rows"), F.min("close_seq").alias("close_seq"),
+                 F.min("call_request").alias("call_request"), known)
+            .select("incident_id", "listed_rows", "close_seq", F.when(early, F.col("call_request")).alias("call_request"), "ticket.*")
             .withColumn("active", F.lit(True))
-            .withColumn("close_seq", F.col("batch_close_seq"))
             .withColumn("closed", F.col("close_seq").isNotNull())
-            .withColumn("call_allowed", ~F.col("called_before") & (F.col("existing_calls") == 0))
+            .withColumn("call_allowed", F.col("existing_calls") == 0)
         )
-        return decisions, acted
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        work = f"{self.root}/work/batch_id={batch_id}"
-        decisions, acted = self.decide(batch, batch_id)
-        decisions.write.mode("overwrite").parquet(f"{work}/decisions")
-        decisions = self.spark.read.parquet(f"{work}/decisions")
-        acted.write.mode("overwrite").parquet(f"{work}/acted_rows")
-        acted = self.spark.read.parquet(f"{work}/acted_rows")
-        p = self.base.with_stored(decisions, acted)
-        outputs = {
-            "actions": p.actions, "closures": p.closures, "comments": p.comments, "emails": p.emails,
-            "notes": p.notes, "warning_stamps": p.warning_stamps, "new_calls": p.new_calls,
-        }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
-        state = decisions.select(
-            "incident_id",
-            F.col("closed"),
-            (F.col("call_request").isNotNull() & F.col("call_allowed")).alias("called"),
-        ).where(F.col("closed") | F.col("called"))
-        state.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
+        hot = hot_keys_from_counts(decisions, "incident_id", "listed_rows", cfg.hot_share, cfg.hot_min_rows)
+        tickets = decisions.select("incident_id", "close_seq", "responsible_contact_id", "primary_contact_id")
+        acted = join_split_hot(self.spark.read.parquet(f"{self.root}/rows").drop("batch_id"), tickets, "incident_id", hot)
+        return self.base.with_stored(decisions, acted.where("close_seq is null or seq < close_seq").drop("close_seq"))
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         """Start the stream over parquet files at ``source_path`` (a folder or glob)."""
@@ -136,8 +98,7 @@ class TriageStream:
         return writer.start()
 
     def table(self, name: str) -> DataFrame:
-        """Everything stored so far for one output table."""
-        path = f"{self.root}/{name}"
-        if not exists(self.spark, path):
+        """One of STREAM_TABLES, as the rows so far have it; None for tables other than actions before the first batch."""
+        if not exists(self.spark, f"{self.root}/tickets"):
             return self.spark.createDataFrame([], schemas.ACTIONS) if name == "actions" else None
-        return self.spark.read.parquet(path).drop("batch_id")
+        return getattr(self.current_pass(), name)
