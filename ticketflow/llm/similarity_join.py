@@ -39,7 +39,7 @@ BLOCK = 1_000_000
 #: Shingles found in MANY documents are put last in the order. That keeps passages which many documents share out of the
 #: index; the result doesn't depend on it. Only the lowest COUNTED part of all shingles is counted: the index takes
 #: the lowest of each set, so others hardly get there. MANY grows where more than USUAL shingles would be marked.
-MANY, COUNTED, USUAL = 8, 0.3, 1 << 20
+MANY, COUNTED, USUAL = 8, 0.2, 1 << 20
 COMMON_BITS = 1 << 24
 FILTER_BITS = 1 << 23
 MIX = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
