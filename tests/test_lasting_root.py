@@ -31,3 +31,14 @@ def test_resumed_actions_have_their_outputs(spark, tmp_path):
     assert stored("emails") == stored("warning_stamps") == done.get(3, 0)
     assert stored("notes") == sum(done.get(phase, 0) for phase in range(1, 5))
     assert stored("new_calls") == done.get(5, 0)
+
+
+def test_owed_records_are_stored_once(spark, tmp_path):
+    folder, root = data_dir("sf0.001"), str(tmp_path)
+    owed = {r[0]: r[1] for r in jobs.resume_pass_from_ledger(spark, folder).groupBy("phase").count().collect()}
+    records = jobs.resumed_pass_records(spark, folder, root=root)
+    got = {(r[0], r[1]): r[2] for r in records.groupBy("table_name", "phase").count().collect()}
+    tables = {1: ["closures", "notes"], 2: ["comments", "notes"], 3: ["emails", "notes", "warning_stamps"], 4: ["comments", "notes"], 5: ["new_calls"]}
+    assert got == {(t, phase): n for phase, n in owed.items() for t in tables[phase]} and got
+    assert records.where("text is null and table_name not in ('emails', 'warning_stamps')").count() == 0
+    assert jobs.resumed_pass_records(spark, folder, root=root).count() == 0

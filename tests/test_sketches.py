@@ -44,7 +44,7 @@ def test_frequent_tickets_small_summaries(spark):
     from ticketflow.operators.sketches import frequent_tickets
 
     cands = spark.read.parquet(data_dir("odd") + "/candidates.parquet").repartition(7)
-    got = {r[0]: r[1] for r in frequent_tickets(cands, k=60).collect()}
+    got = {r[0]: r[1] for r in frequent_tickets(cands, tracked=256).collect()}
     assert "f00fa0ba-84d4-4dd9-8100-9e3779b97f4b" in got
 
 

@@ -282,17 +282,35 @@ def merge_actions_into_ledger(spark: SparkSession, folder: str, run_id: str = DE
     return ledger_store.merge_actions(spark, path, p.actions, run_id, as_of, _log(spark, folder))
 
 
-def resume_pass_from_ledger(spark: SparkSession, folder: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
-    """The actions of run ``run_id`` the ledger does not record yet. Their closures, comments, emails, notes,
-    stamps and calls are stored first, then the ledger records them."""
+def _resumed(spark: SparkSession, folder: str, run_id: str | None, root: str) -> tuple[DataFrame, str | None]:
+    """The owed actions of a run, and the part of the output tables under ``root`` that holds their records."""
     log = _log(spark, folder)
     run_id = run_id or L.latest_run_id(log)
     p = _stored_pass(spark, folder, "resume_pass_from_ledger", run_id=run_id)
-    root = root or job_folder(spark, "resume_pass_from_ledger")
-    return ledger_store.append_missing(
-        spark, f"{root}/ledger", p.actions, run_id, DEFAULT_AS_OF, log,
-        lambda missing, recorded: store.write_outputs_of(p, missing, root, f"run_id={run_id}/after={recorded}"),
-    )
+    parts = []
+
+    def perform(missing: DataFrame, recorded: int) -> None:
+        parts.append(f"run_id={run_id}/after={recorded}")
+        store.write_outputs_of(p, missing, root, parts[0])
+
+    missing = ledger_store.append_missing(spark, f"{root}/ledger", p.actions, run_id, DEFAULT_AS_OF, log, perform)
+    return missing, parts[0] if parts else None
+
+
+def resume_pass_from_ledger(spark: SparkSession, folder: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
+    """The actions of run ``run_id`` the ledger does not record yet. Their closures, comments, emails, notes,
+    stamps and calls are stored first, then the ledger records them."""
+    return _resumed(spark, folder, run_id, root or job_folder(spark, "resume_pass_from_ledger"))[0]
+
+
+def resumed_pass_records(spark: SparkSession, folder: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
+    """Like ``resume_pass_from_ledger``, but returns the records that were stored: one row per closure, comment, email,
+    note, stamp and call that the run still owed."""
+    root = root or job_folder(spark, "resumed_pass_records")
+    missing, part = _resumed(spark, folder, run_id, root)
+    if part is None:
+        return spark.createDataFrame([], "table_name string, seq bigint, phase int, incident_id string, text string")
+    return store.stored_records(spark, root, part)
 
 
 def reconcile_pass_with_ledger(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

@@ -2,16 +2,12 @@
 
 * distinct counts: HyperLogLog++ (``approx_count_distinct``), mergeable partial states;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error 1 / accuracy;
-* heavy hitters: a Misra-Gries summary with ``k`` counters per partition, merged by a grouped
-  sum. Each summary undercounts an item by at most ``n_partition / (k + 1)``, so the merged
-  estimate is low by at most ``N / (k + 1)`` and every item above that share survives.
+* heavy hitters: a frequent-items sketch (``approx_top_k``); with ``tracked`` items its counts are
+  off by a few times ``N / tracked`` at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,52 +30,14 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition summary function; self-contained so workers need not import this package."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def trim(counts: pd.Series) -> pd.Series:
-            # Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts - cut
-            return counts[counts > 0]
-
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = counts.add(batch["item"].dropna().value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = trim(counts)
-        counts = trim(counts)
-        out = pd.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64")})
-        # The partition's row count travels as the row with a null item.
-        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [total]})], ignore_index=True)
-
-    return summarize
-
+def frequent_tickets(candidates: DataFrame, tracked: int = 10_000, report_share: float = 0.01) -> DataFrame:
+    """Tickets whose estimated share of all candidate rows is at least ``report_share``: incident_id, share.
 
-def heavy_hitters(items: DataFrame, k: int = 2_000, report_share: float = 0.01) -> DataFrame:
-    """Items whose estimated share of all rows is at least ``report_share``.
-
-    ``items`` has one column ``item``; null items count towards the total only. The estimate is
-    the merged Misra-Gries count plus half its error bound, so it is within ``0.5 / (k + 1)`` of
-    the true share.
+    Null and NIL ids are ignored but count among all rows. No more than ``1 / report_share`` tickets can qualify.
     """
-    summaries = items.mapInPandas(_misra_gries(k), "item string, n long")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("item").isNull()).select(F.sum("n")).scalar()
-    half_error = F.lit(0.5 / (k + 1))
-    share = F.col("n") / total + half_error
-    return merged.where(F.col("item").isNotNull()).select("item", share.alias("share")).where(
-        F.col("share") >= F.lit(report_share)
-    )
-
-
-def frequent_tickets(candidates: DataFrame, k: int = 2_000, report_share: float = 0.01) -> DataFrame:
-    """Tickets filling an outsized share of all candidate rows (null and NIL ids ignored)."""
     nid = normalize_id(F.col("incident_id"))
-    items = candidates.select(F.when(is_real_id(nid), nid).alias("item"))
-    return heavy_hitters(items, k, report_share).withColumnRenamed("item", "incident_id")
+    top = F.call_function("approx_top_k", F.when(is_real_id(nid), nid), F.lit(int(1 / report_share) + 1), F.lit(tracked))
+    found = candidates.agg(F.count(F.lit(1)).alias("rows"), top.alias("top"))
+    return (found.select("rows", F.inline("top")).where("item is not null")
+            .select(F.col("item").alias("incident_id"), (F.col("count") / F.col("rows")).alias("share"))
+            .where(F.col("share") >= F.lit(report_share)))

@@ -115,6 +115,21 @@ def write_outputs_of(p: TriagePass, actions: DataFrame, root: str, part: str) ->
         rows.write.mode("overwrite").parquet(f"{root}/{name}/{part}")
 
 
+#: Where the outputs keep the text that tells what was done.
+RECORD_TEXTS = {"closures": "comment", "comments": "comment", "emails": None, "notes": "note_text", "warning_stamps": None, "new_calls": "title"}
+
+
+def stored_records(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """What ``write_outputs_of`` stored as ``part``, one row per record: table_name, seq, phase, incident_id, text."""
+    phases = {"closures": 1, "emails": 3, "warning_stamps": 3, "new_calls": 5}
+    found = spark.createDataFrame([], "table_name string, seq bigint, phase int, incident_id string, text string")
+    for name, text in RECORD_TEXTS.items():
+        rows = spark.read.parquet(f"{root}/{name}/{part}")
+        phase = F.lit(phases[name]) if name in phases else F.col("phase").cast("int")
+        found = found.union(rows.select(F.lit(name), "seq", phase, "incident_id", F.col(text) if text else F.lit(None).cast("string")))
+    return found
+
+
 def stored_table(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run_folder(root, run_id)}/{name}")
 

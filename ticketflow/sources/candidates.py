@@ -15,6 +15,8 @@ from pyspark.sql.utils import AnalysisException
 
 from ticketflow import schemas
 from ticketflow.functions.ids import is_uuid_shaped, normalize_id
+from ticketflow.operators.ordering import number_rows_stored
+from ticketflow.workspace import job_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +39,9 @@ def bind_candidates(raw: DataFrame, columns: dict[str, str] | None = None) -> Da
 
     ``columns`` maps the bound names (``seq``, ``incident_id``, ``selection_type``,
     ``create_phone_call``, ``selected_at``) to the source's column names where they differ. A
-    source without a position column gets ``seq`` numbered in (incident_id, selection_type,
-    create_phone_call) order, so the same rows always get the same numbers; a missing
-    ``selected_at`` is null.
+    source without a position column gets ``seq`` numbered in the order of its other columns, so the
+    same rows always get the same numbers; they are stored for that, balanced over tasks even if one
+    ticket fills most of the list. A missing ``selected_at`` is null.
     """
     names = {f.name: (columns or {}).get(f.name, f.name) for f in schemas.CANDIDATES.fields}
     types = {f.name: f.dataType for f in schemas.CANDIDATES.fields}
@@ -59,9 +61,8 @@ def bind_candidates(raw: DataFrame, columns: dict[str, str] | None = None) -> Da
         col("selected_at").alias("selected_at"),
     )
     if names["seq"] not in raw.columns:
-        from ticketflow.operators.ordering import number_rows
-
-        bound = number_rows(bound, ["incident_id", "selection_type", "create_phone_call"])
+        order = ["incident_id", "selection_type", "create_phone_call", "selected_at"]
+        bound = number_rows_stored(bound, order, job_folder(raw.sparkSession, "numbered_candidates"))
     return bound.select(*[f.name for f in schemas.CANDIDATES.fields])
 
 
