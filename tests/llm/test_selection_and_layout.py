@@ -88,3 +88,10 @@ def test_most_rows_stay_where_the_ring_puts_them(spark):
     before = shard_rows(docs, 16).select("doc_id", F.col("shard").alias("before"))
     moved = shard_rows(docs.where("doc_id % 50 > 0"), 16).join(before, "doc_id").where("shard != before").count()
     assert moved < 0.1 * 20000
+
+
+def test_one_more_shard_moves_few_rows(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'x' as text")
+    before = shard_rows(docs, 16).select("doc_id", F.col("shard").alias("before"))
+    moved = shard_rows(docs, 17).join(before, "doc_id").where("shard != before").count()
+    assert moved < 3_000

@@ -21,9 +21,10 @@ VIRTUAL_NODES = 64
 
 def ring_cells(spark, shards: int) -> DataFrame:
     """cell, owner: the shard of the next virtual node clockwise; the first node follows the last."""
+    # A node's place depends on its own shard and replica only, so one more shard moves no other node.
+    shard, replica = F.expr(f"cast(id div {VIRTUAL_NODES} as int)"), F.expr(f"cast(id % {VIRTUAL_NODES} as int)")
     nodes = (spark.range(shards * VIRTUAL_NODES)
-             .select(F.pmod(F.xxhash64(F.lit("node"), F.col("id")), F.lit(CELLS)).alias("cell"),
-                     (F.col("id") % shards).cast("int").alias("node")))
+             .select(F.pmod(F.xxhash64(F.lit("node"), shard, replica), F.lit(CELLS)).alias("cell"), shard.alias("node")))
     nodes = nodes.groupBy("cell").agg(F.min("node").alias("node"))
     cells = spark.range(CELLS).withColumnRenamed("id", "cell").join(nodes, "cell", "left")
     ahead = Window.orderBy("cell").rowsBetween(0, Window.unboundedFollowing)
