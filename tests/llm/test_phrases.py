@@ -55,10 +55,17 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, top, rank):
     assert sorted(tuple(r) for r in P.top_phrases(docs, top).collect()) == want
 
 
+def test_words_with_the_same_identifier_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(P, "ID_BITS", 63)
+    rows = texts()
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(tuple(r) for r in P.top_phrases(docs).collect()) == expected(rows, P.TOP)
+
+
 def test_large_counts_are_exact(spark):
     a, l, r = 3_000_000_019, 3_000_000_021, 3_100_000_007
-    counts = spark.createDataFrame([("en", "x", l), ("en", "y", r), ("en", "x y", a)], "lang string, phrase string, f long")
-    assert [r.score for r in P.scored(counts.where("phrase = 'x y'"), counts).collect()] == [1_000_000 * a * a // (l * r)]
+    counts = spark.createDataFrame([(a, l, r)], "a long, l long, r long")
+    assert counts.select(P.score("a", "l", "r")).first()[0] == 1_000_000 * a * a // (l * r)
 
 
 def test_no_rows_and_no_phrases(spark):
