@@ -84,7 +84,8 @@ class Counts:
         every = written(self.runs.groupBy("lang", F.col("w1").alias("word")).agg(F.count(F.lit(1)).alias("f")))
         ids = every.select(word_id("word").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
         # About n * n / 2^65 among n words: a few among ten billion.
-        self.shared = F.lit([r.id for r in ids.where("n > 1").collect()]).cast("array<bigint>")
+        shared = [r.id for r in ids.where("n > 1").collect()]
+        self.shared = F.lit(shared) if shared else None
         self.sizes = written(every.groupBy("lang").agg(F.sum("f").alias("n")))
         self.words = written(every.where(F.col("f") >= LEAST).select("lang", "word", "f", word_id("word", self.shared).alias("id")))
         found = self._counted(self.runs.where(F.col("w2").isNotNull()), 2)
