@@ -5,8 +5,10 @@ import random
 import zlib
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from ticketflow.llm import exact_dedup
 from ticketflow.llm.exact_dedup import chunk_recipes, exact_duplicates
 from ticketflow.llm.mixing import mix_sizes, mixed_documents
 from ticketflow.llm.sharding import shard_rows
@@ -33,6 +35,25 @@ def test_equal_texts_share_the_largest_id(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_chunks_that_share_an_identifier_are_told_apart(spark, monkeypatch):
+    docs = spark.createDataFrame(rows(), SCHEMA)
+    want = {tuple(r) for r in exact_duplicates(docs).collect()}
+    plain = chunk_recipes
+
+    def few_identifiers(docs):
+        return plain(docs).withColumn("parts", F.transform("parts", lambda p: F.struct((p.id % 3).alias("id"), p.check)))
+
+    monkeypatch.setattr(exact_dedup, "chunk_recipes", few_identifiers)
+    assert {tuple(r) for r in exact_duplicates(docs).collect()} == want
+
+
+def test_groups_need_the_identifiers(spark, monkeypatch):
+    plain = chunk_recipes
+    monkeypatch.setattr(exact_dedup, "chunk_recipes", lambda docs: plain(docs).withColumn("parts", F.slice("parts", 1, 0)))
+    with pytest.raises(Exception, match="same list of chunks"):
+        exact_duplicates(spark.createDataFrame(rows(), SCHEMA)).collect()
+
+
 def test_chunks_cover_the_text_and_follow_its_content(spark):
     pick = random.Random(5)
     text = " ".join("".join(pick.choice("aeioubcdfglmnrst") for _ in range(pick.randint(2, 9))) for _ in range(8000))

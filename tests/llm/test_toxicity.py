@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 
-from ticketflow.llm.toxicity import Emissions, clean_documents, fit, passes, score_documents, sigmoid
+from ticketflow.llm.toxicity import WINDOW, Emissions, Model, clean_documents, fit, passes, score_documents, sigmoid
 
 
 def corpus(seed: int, n: int):
@@ -63,6 +65,29 @@ def test_long_texts_score_by_their_words_not_their_length():
     rows = corpus(2, 1500)
     model = fit([t for _, t, _ in rows], [y for *_, y in rows])
     long_clean = " ".join(t for _, t, y in corpus(3, 400) if not y)
-    import pandas as pd
-
     assert model.score(pd.Series([long_clean]), Emissions(model.weights)).score[0] < 0.5
+
+
+@pytest.mark.parametrize("strength", [0.5, 3.0])
+def test_the_chain_runs_through_texts_of_any_length(strength):
+    pick = np.random.default_rng(4)
+    step = np.array([[strength, -strength], [-strength, strength]])
+    lengths = [0, 1, WINDOW - 1, WINDOW, WINDOW + 1, 5 * WINDOW, 0, 1000]
+    texts = [[f"{i} {k}" for k in range(n)] for i, n in enumerate(lengths)]
+    scores = {w: float(pick.normal()) for text in texts for w in text}
+    got, _ = Model(np.zeros(1), step, np.zeros(3)).marginals(texts, scores)
+    want = []
+    for text in texts:
+        e = np.array([[scores[w] for w in text]])
+        if text:
+            before, after = passes(e, step)  # the whole text as one row
+            want += sigmoid(before + after)[0].tolist()
+    assert np.allclose(got, want, atol=1e-3)
+
+
+def test_spans_mark_the_right_words_where_lower_casing_changes_lengths():
+    rows = corpus(5, 1500)
+    model = fit([t for _, t, _ in rows], [y for *_, y in rows])
+    text = "İstanbul abc zorky def ghi"  # invented words, as above
+    (span,) = model.score(pd.Series([text]), Emissions(model.weights)).spans[0]
+    assert text[span["start"]:span["end"]] == "zorky"

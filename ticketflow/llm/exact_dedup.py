@@ -2,12 +2,13 @@
 
 Each text is cut where its own content says so, every chunk gets an identifier, and texts are equal
 when their ordered identifier lists are. Only identifiers travel: a long document costs one number
-for about every half thousand characters, and its text never leaves the task that read it.
+for about every half thousand characters, and its text never leaves the task that read it. The texts' own
+digests only confirm the groups found: if two texts with the same list ever differed, the job would stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.common import ascii_lower, stored
@@ -42,6 +43,11 @@ def shared_identifiers(chunks: DataFrame) -> DataFrame:
             .agg(F.collect_list("id").alias("ids")))
 
 
+def recipe_key(identifiers: Column) -> Column:
+    """A digest that stands for an ordered list of identifiers."""
+    return F.md5(F.array_join(F.transform(identifiers, lambda i: i.cast("string")), ","))
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256, n_chunks.
 
@@ -53,15 +59,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     recipes = stored(chunk_recipes(docs))
     ambiguous = shared_identifiers(chunk_store(recipes)).scalar()
     # An identifier that two chunks share is replaced by the check value, which tells them apart.
-    named = recipes.withColumn("ambiguous", ambiguous).select(
-        "doc_id", "text_sha256",
-        F.transform("parts", lambda p: F.when(F.array_contains("ambiguous", p.id), p.check)
-                    .otherwise(p.id)).alias("recipe"))
-    groups = (named.groupBy("recipe", "text_sha256")
-              .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    groups = stored(groups.select("text_sha256", "keep_id", "group_size", F.size("recipe").alias("n_chunks")))
-    hot = hot_keys_from_counts(groups, "text_sha256", "group_size", HOT_SHARE, 1000)
-    found = join_split_hot(recipes.select("doc_id", "text_sha256"), groups, "text_sha256", hot)
+    named = stored(recipes.withColumn("ambiguous", ambiguous).select(
+        "doc_id", "text_sha256", F.size("parts").alias("n_chunks"),
+        recipe_key(F.transform("parts", lambda p: F.when(F.array_contains("ambiguous", p.id), p.check).otherwise(p.id))).alias("recipe")))
+    groups = (named.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"),
+                                          F.min("text_sha256").alias("least"), F.max("text_sha256").alias("greatest")))
+    differ = F.raise_error(F.lit("texts with the same list of chunks differ"))
+    groups = stored(groups.select("recipe", "group_size", F.when(F.col("least") != F.col("greatest"), differ.cast("long"))
+                                  .otherwise(F.col("keep_id")).alias("keep_id")))
+    hot = hot_keys_from_counts(groups, "recipe", "group_size", HOT_SHARE, 1000)
+    found = join_split_hot(named, groups, "recipe", hot)
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         "text_sha256", "n_chunks")
 

@@ -6,7 +6,8 @@ learns from those tokens how toxic words look (whole words, beginnings and endin
 in runs. Its forward-backward marginals give every token's probability; their squares add up to the document's
 score, and the tokens above one half are its offending spans.
 
-Words are tagged in sequences of ``WINDOW``, so a text of any length costs the same per word.
+Texts are laid out in rows of ``WINDOW`` words, so that many are tagged at once and a text of any length costs
+the same per word. The chain runs on from row to row; only training looks at single rows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW = 64
+PADDING = -1e4  # the score of places after a text's last word
 HASHED = 1 << 18
 #: Training uses at most so many labelled documents of each class, none longer than MAX_CHARS.
 SAMPLE = {1: 1500, 0: 4500}
@@ -36,20 +38,46 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(p.encode("utf-8", "surrogatepass")) % HASHED for p in parts]
 
 
-def passes(e: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of "toxic" from the words up to each place, and from those after it. e: windows x places."""
+def message(odds: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """What log-odds of a word being toxic say about its neighbour; ``t`` holds the factors [own label, neighbour's]."""
+    r = np.exp(np.clip(odds, -30, 30))
+    return np.log((t[0, 1] + t[1, 1] * r) / (t[0, 0] + t[1, 0] * r))
+
+
+def passes(e: np.ndarray, step: np.ndarray, enter: np.ndarray | float = 0.0, leave: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of "toxic" from the words up to each place, and from those after it. e: windows x places;
+    ``enter`` and ``leave``: what the words before and after each window say about its first and last one."""
     t = np.exp(step)
     before, after = np.empty_like(e), np.zeros_like(e)
-    before[:, 0] = e[:, 0]
+    before[:, 0] = e[:, 0] + enter
     for k in range(1, e.shape[1]):
-        r = np.exp(np.clip(before[:, k - 1], -30, 30))
-        before[:, k] = e[:, k] + np.log((t[0, 1] + t[1, 1] * r) / (t[0, 0] + t[1, 0] * r))
+        before[:, k] = e[:, k] + message(before[:, k - 1], t)
+    after[:, -1] = leave
     for k in range(e.shape[1] - 1, 0, -1):
-        r = np.exp(np.clip(e[:, k] + after[:, k], -30, 30))
-        after[:, k - 1] = np.log((t[1, 0] + t[1, 1] * r) / (t[0, 0] + t[0, 1] * r))
+        after[:, k - 1] = np.where(e[:, k] > PADDING, message(e[:, k] + after[:, k], t.T), 0)
     return before, after
 
 
+def chained(e: np.ndarray, step: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``passes`` over texts of several windows; ``begins`` marks each text's first one.
+
+    Windows are passed again with what their neighbours say, until that no longer changes anything: mostly
+    once, as words rarely matter over so many places."""
+    t = np.exp(step)
+    enter, leave = np.zeros(len(e), e.dtype), np.zeros(len(e), e.dtype)
+    before, after = passes(e, step)
+    later = np.flatnonzero(~begins)
+    while True:
+        heard, told = enter.copy(), leave.copy()
+        heard[later] = message(before[later - 1, -1], t)
+        told[later - 1] = message(e[later, 0] + after[later, 0], t.T)
+        again = np.flatnonzero((abs(heard - enter) > 1e-4) | (abs(told - leave) > 1e-4))
+        if not len(again):
+            return before, after
+        enter[again], leave[again] = heard[again], told[again]
+        before[again], after[again] = passes(e[again], step, enter[again], leave[again])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -73,7 +101,7 @@ class Emissions(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > 400_000:
             self.clear()
-        value = self[word] = float(self.weights[word_features(word)].sum())
+        value = self[word] = float(self.weights[word_features(word.lower())].sum())
         return value
 
 
@@ -85,19 +113,21 @@ class Model:
         """Each word's probability of being toxic, and the texts' lengths in words."""
         lengths = np.array([len(w) for w in words], dtype=np.int64)
         e = np.fromiter((known[w] for text in words for w in text), np.float32, int(lengths.sum()))
-        grid, at = windows(e, lengths, -20.0)
-        before, after = passes(grid, self.step.astype(np.float32))
+        grid, at = windows(e, lengths, PADDING)
+        begins = np.zeros(len(grid), dtype=bool)
+        rows = -(-lengths // WINDOW)
+        begins[(np.cumsum(rows) - rows)[rows > 0]] = True
+        before, after = chained(grid, self.step.astype(np.float32), begins)
         return sigmoid((before + after).ravel()[at]), lengths
 
     def score(self, texts: pd.Series, known: Emissions) -> pd.DataFrame:
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [WORD.findall(t) for t in texts]
         p, lengths = self.marginals(words, known)
         ends = np.cumsum(lengths)
         total = evidence(p, ends)
         spans = [[] for _ in words]
         for i in np.unique(np.searchsorted(ends, np.flatnonzero(p >= 0.5), side="right")):
             marked = p[ends[i] - lengths[i]:ends[i]] >= 0.5
-            # Lower-casing can change a text's length, so places are taken from the text itself.
             spans[i] = [{"start": m.start(), "end": m.end()} for m, toxic in zip(WORD.finditer(texts.iloc[i]), marked) if toxic]
         return pd.DataFrame({"score": sigmoid(document_features(total, lengths) @ self.document), "toxic_words": total, "spans": spans})
 
@@ -142,7 +172,7 @@ def toxic_parts(words: list[list[str]], toxic: np.ndarray) -> set[str]:
 def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> Model:
     """A model from texts and their labels. Without both labels, every text gets the share of toxic ones."""
     one: dict[str, str] = {}  # a single copy of each distinct word
-    words = [[one.setdefault(w, w) for w in WORD.findall((t or "").lower())] for t in texts]
+    words = [[one.setdefault(w, w) for w in map(str.lower, WORD.findall(t or ""))] for t in texts]
     kept = without_near_copies(words)
     words, y = [words[i] for i in kept], np.array([toxic[i] for i in kept], dtype=np.int64)
     step = np.array([[0.0, 0.0], [0.0, 0.0]])
@@ -168,7 +198,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> Model:
     weights[features.ravel()] = -0.5
     step_squares = np.full((2, 2), 1e-2)
     for _ in range(rounds):
-        e = np.where(real, weights[features].sum(axis=1)[grid], -20.0)
+        e = np.where(real, weights[features].sum(axis=1)[grid], PADDING)
         before, after = passes(e, step)
         p = sigmoid(before + after)
         by_word = np.bincount(grid[real], weights=(labels - p)[real], minlength=len(ids))
