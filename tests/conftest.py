@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-PROJECT_TABLES = ["candidates", "incidents", "phone_calls", "action_log", "support_user", "codes", "holidays"]
+PROJECT_TABLES = ["candidates", "incidents", "phone_calls", "call_assignments", "action_log", "support_user", "codes", "holidays"]
 
 
 def data_dir(name: str) -> str:

@@ -10,7 +10,7 @@ they start afresh.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from ticketflow.operators import candidate_reports as CR
 from ticketflow.operators import ledger as L
 from ticketflow.operators import sketches as SK
 from ticketflow.operators import ticket_reports as TR
-from ticketflow.operators import timeline
+from ticketflow.operators import rule_fit, timeline
 from ticketflow.operators.audit import sample_actions
 from ticketflow.operators.routing import eligible_candidates as eligible_rows
 from ticketflow.operators.routing import route_candidates as routed
@@ -33,12 +33,13 @@ from ticketflow.operators.selection import (
     select_candidates as select_all,
     selection_limit_curve as limit_curve,
     stale_comment_rule,
+    tickets_out_of_reach,
     call_wish,
     unconfirmed_rule,
     warning_due_rule,
 )
 from ticketflow.operators.snapshot import field_changes
-from ticketflow.plans import daily, incident_store, ledger_store, service, store
+from ticketflow.plans import daily, incident_store, ledger_store, recovery, service, store
 from ticketflow.plans.triage import TriagePass
 from ticketflow.sources.candidates import bind_candidates, empty_candidates, load_candidates as load_bound, load_or_empty as load_lenient
 from ticketflow.sources.tables import TriageInputs, read_inputs, read_table
@@ -243,6 +244,26 @@ def restore_warning_stamps(spark: SparkSession, folder: str, root: str | None =
     return incident_store.restore_warning_stamps(spark, path, _log(spark, folder))
 
 
+def guarded_pass(spark: SparkSession, folder: str, factor: float = 2, root: str | None = None) -> DataFrame:
+    """A pass's actions by kind beside those of earlier passes. Its outputs are stored only if none is far more frequent than ever."""
+    return recovery.guarded_pass(spark, _pass(spark, folder), _log(spark, folder), root or job_folder(spark, "guarded_pass"), factor)
+
+
+def undo_pass(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, next_as_of: datetime = DEFAULT_AS_OF + timedelta(days=1),
+              root: str | None = None) -> DataFrame:
+    """The tickets without the pass of ``as_of``, which ran on a wrong list, but with all that the next day's pass did since."""
+    return recovery.undo_pass(spark, _pass(spark, folder, as_of), read_table(spark, folder, "holidays"), next_as_of, root or job_folder(spark, "undo_pass"))
+
+
+def restore_tickets_from_backup(spark: SparkSession, folder: str, backup_at: datetime = datetime(2024, 2, 15, tzinfo=timezone.utc),
+                                root: str | None = None) -> DataFrame:
+    """A backup of the ticket table brought up to date from the ledger, stored as a table of its own."""
+    restored = recovery.replayed_tickets(read_table(spark, folder, "incidents"), _log(spark, folder), read_table(spark, folder, "codes"), backup_at, CFG)
+    path = (root or job_folder(spark, "restore_tickets_from_backup")) + "/restored_incidents"
+    restored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def second_pass(spark: SparkSession, folder: str) -> DataFrame:
     """The pass run again on its own results: no close or call may repeat."""
     p = _pass(spark, folder)
@@ -430,6 +451,18 @@ def stale_warning_stamps(spark: SparkSession, folder: str) -> DataFrame:
     return TR.stale_warning_stamps(read_table(spark, folder, "incidents"), CFG)
 
 
+def call_workload_per_agent(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open and overdue phone calls of each agent, and those that nobody has."""
+    utc_session(spark)
+    return TR.call_workload(read_table(spark, folder, "phone_calls"), read_table(spark, folder, "call_assignments"), as_of)
+
+
+def soft_closes_without_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that the pass soft-closes though their client was never warned in their present state."""
+    p = _pass(spark, folder)
+    return TR.soft_closes_without_warning(p.rows, p.decisions, p.inputs.incidents, _log(spark, folder))
+
+
 # -- selection ----------------------------------------------------------------------------------
 
 def working_day_age(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -478,6 +511,24 @@ def selection_limit_curve(spark: SparkSession, folder: str, as_of: datetime = DE
     return limit_curve(_aged(spark, folder, as_of), CFG, RULES)
 
 
+def tickets_no_rule_reaches(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Active tickets that no selection rule will ever pick, however long they wait."""
+    return tickets_out_of_reach(_aged(spark, folder, as_of), RULES)
+
+
+def fit_selection_rules(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """The day limits with which each rule comes closest to the delivered list. The tickets on which they differ are stored
+    in ``{root}/differences``."""
+    root = root or job_folder(spark, "fit_selection_rules")
+    entries = rule_fit.rule_entries(_aged(spark, folder, as_of), read_table(spark, folder, "candidates"), CFG, RULES)
+    entries.write.mode("overwrite").parquet(f"{root}/entries")
+    entries = spark.read.parquet(f"{root}/entries")
+    rule_fit.fitted_limits(entries, CFG, RULES).write.mode("overwrite").parquet(f"{root}/limits")
+    limits = spark.read.parquet(f"{root}/limits")
+    rule_fit.differing_tickets(entries, limits).write.mode("overwrite").parquet(f"{root}/differences")
+    return limits
+
+
 def select_and_triage(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Select candidates from the snapshot, store the list, triage it; the pass's actions."""
     utc_session(spark)
@@ -532,3 +583,8 @@ def action_log_stream_counts(spark: SparkSession, folder: str, max_files_per_tri
     counts = LedgerCounts(spark, root or job_folder(spark, "action_log_stream_counts"))
     counts.run(f"{folder.rstrip('/')}/action_log.parquet*", max_files_per_trigger).awaitTermination()
     return counts.counts()
+
+
+def stream_vs_batch_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that the stream treats differently from the batch pass, and by which actions."""
+    return TR.stream_differences(_stored_pass(spark, folder, "stream_vs_batch_differences").actions, triage_stream(spark, folder))

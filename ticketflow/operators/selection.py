@@ -121,3 +121,14 @@ def selection_limit_curve(aged: DataFrame, cfg: TriageConfig, rules: SelectionRu
     older = Window.partitionBy("selection_type").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
     counted = days.join(ages.withColumnRenamed("age", "days"), ["selection_type", "days"], "left")
     return counted.select("selection_type", "days", *[F.coalesce(F.sum(c).over(older), F.lit(0)).cast("long").alias(c) for c in ("tickets", "calls")])
+
+
+def tickets_out_of_reach(aged: DataFrame, rules: SelectionRules) -> DataFrame:
+    """Active tickets that no rule takes at any age: their state or priority fits none, or the time that a rule needs is missing.
+
+    The warning rule needs no look of its own, since whatever it takes is later taken for soft closing.
+    """
+    any_age = -1
+    reached = [F.coalesce(rule(rules, any_age), F.lit(False)) for rule in (client_process_rule, unconfirmed_rule, stale_comment_rule)]
+    return aged.where(~(reached[0] | reached[1] | reached[2])).select(
+        "incident_id", "ticket_number", "state_internal", "priority", "state_age", "comment_age")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,46 @@ def open_calls_of_closed(phone_calls: DataFrame, decisions: DataFrame) -> DataFr
     calls = phone_calls.where((F.col("state") == "Open") & is_real_id(F.col("phone_call_id")))
     return (calls.select("phone_call_id", F.lower("incident_id").alias("incident_id")).distinct()
             .join(closed, "incident_id").select("phone_call_id", "incident_id", "ticket_number", "close_seq"))
+
+
+def call_workload(phone_calls: DataFrame, assignments: DataFrame, as_of: datetime) -> DataFrame:
+    """agent_id, open_calls, overdue, next_due_at: what each agent has to do at ``as_of``, and what nobody has (null).
+
+    A call belongs to the agent of its latest assignment up to ``as_of``, of several at once the one with the greatest id. Repeated
+    records of a call count once; a call without a due time is never overdue.
+    """
+    present = (assignments.where(F.col("assigned_at") <= F.lit(as_of)).groupBy("phone_call_id")
+               .agg(F.max_by(F.struct("agent_id", "due_at"), F.struct("assigned_at", "assignment_id")).alias("a")))
+    calls = open_calls(phone_calls).select("phone_call_id").distinct().join(present, "phone_call_id", "left")
+    late = F.col("a.due_at") < F.lit(as_of)
+    return calls.groupBy(F.col("a.agent_id").alias("agent_id")).agg(
+        F.count(F.lit(1)).alias("open_calls"), F.count_if(late).alias("overdue"), F.min(F.when(~late, F.col("a.due_at"))).alias("next_due_at"))
+
+
+def soft_closes_without_warning(rows: DataFrame, decisions: DataFrame, incidents: DataFrame, action_log: DataFrame) -> DataFrame:
+    """Tickets that a pass soft-closes though their client wasn't warned since their state began: incident_id, seq,
+    state_since, last_warned_at, contact_id. A warning is known from the ticket or from the ledger; without a
+    known begin of the state, any will do."""
+    closing = decisions.where("active and not closed and has_soft_close").select("incident_id")
+    first = rows.where("phase = 2").groupBy("incident_id").agg(F.min("seq").alias("seq"))
+    warned = action_log.where("action = 'warn'").groupBy("incident_id").agg(F.max("logged_at").alias("logged"))
+    found = (incidents.join(closing, "incident_id").join(first, "incident_id").join(warned, "incident_id", "left")
+             .withColumn("last_warned_at", F.greatest("warned_at", "logged")))
+    return found.where("last_warned_at is null or last_warned_at < state_since").select(
+        "incident_id", "seq", "state_since", "last_warned_at", F.coalesce("responsible_contact_id", "primary_contact_id").alias("contact_id"))
+
+
+def stream_differences(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Tickets with an action that only one of two ledgers has, matched by position and phase.
+
+    The stream acts on a row before it knows of a later close, so its extra actions are counted by kind: incident_id, close_seq,
+    batch_actions, stream_actions, soft_closes, warnings, activations, calls.
+    """
+    columns = ["incident_id", "seq", "phase", "action"]
+    both = (batch.select(*columns, F.lit(1).alias("b"), F.lit(0).alias("s")).unionByName(stream.select(*columns, F.lit(0).alias("b"), F.lit(1).alias("s")))
+            .groupBy("incident_id", "seq", "phase").agg(F.max("action").alias("action"), F.sum("b").alias("b"), F.sum("s").alias("s")))
+    extra = lambda action, name: F.count_if((F.col("action") == action) & (F.col("b") == 0)).alias(name)
+    return (both.groupBy("incident_id").agg(
+        F.min(F.when(F.col("action") == "auto_close", F.col("seq"))).alias("close_seq"), F.sum("b").alias("batch_actions"), F.sum("s").alias("stream_actions"),
+        extra("soft_close", "soft_closes"), extra("warn", "warnings"), extra("activate", "activations"), extra("call", "calls"),
+        F.bool_or(F.col("b") != F.col("s")).alias("differs")).where("differs").drop("differs"))

@@ -13,6 +13,7 @@ _HERE = Path(__file__).parent
 
 _FILES = {
     "triage_actions": "plans/triage_actions.sql",
+    "triage_stream": "streaming/triage_stream.sql",
     "working_day_age": "functions/working_day_age.sql",
     "selection_candidates": "operators/selection_candidates.sql",
     "next_incident_snapshot": "plans/next_incident_snapshot.sql",
@@ -90,6 +91,10 @@ REFERENCE_SQL = {
     "ticket_state_history": sql_text("operators/ledger_ticket_state_history.sql"),
     "reopened_after_auto_close": sql_text("operators/ledger_reopened_after_auto_close.sql"),
     "selection_limit_curve": sql_text("operators/selection_limit_curve.sql"),
+    "call_workload_per_agent": sql_text("operators/tickets_call_workload.sql"),
+    "soft_closes_without_warning": sql_text("plans/soft_closes_without_warning.sql"),
+    "guarded_pass": sql_text("plans/guarded_pass.sql"),
+    "stream_vs_batch_differences": sql_text("streaming/stream_vs_batch_differences.sql"),
 }
 
 # Statements whose results hold structs or lists of structs; compared in the tests.

@@ -35,6 +35,7 @@ INCIDENTS = _schema(
     ("status", S), ("close_reason", S), ("problem_side", S), ("functional_id", S), ("subject_id", S),
 )
 PHONE_CALLS = _schema(("phone_call_id", S), ("incident_id", S), ("state", S), ("created_at", T))
+CALL_ASSIGNMENTS = _schema(("assignment_id", L), ("phone_call_id", S), ("agent_id", S), ("assigned_at", T), ("due_at", T))
 ACTION_LOG = _schema(
     ("run_id", S), ("seq", L), ("incident_id", S), ("phase", I), ("action", S),
     ("selection_type", S), ("logged_at", T), ("received_at", T),
@@ -47,6 +48,7 @@ INPUTS = {
     "candidates": CANDIDATES,
     "incidents": INCIDENTS,
     "phone_calls": PHONE_CALLS,
+    "call_assignments": CALL_ASSIGNMENTS,
     "action_log": ACTION_LOG,
     "support_user": SUPPORT_USER,
     "codes": CODES,
