@@ -38,8 +38,8 @@ def fitted_limits(entries: DataFrame, cfg: TriageConfig, rules: SelectionRules)
     ``agreement`` is the number of tickets that both list and rule have, divided by those that either has. The limits with the
     greatest one are given, of ties the least. Tickets are counted by age once; everything else works on one row per day.
     """
-    labels = entries.sparkSession.createDataFrame(
-        [(label,) for label in (cfg.close_label, cfg.soft_close_label, cfg.warn_label, rules.stale_comment_label)], "selection_type string")
+    names = F.array(*map(F.lit, (cfg.close_label, cfg.soft_close_label, cfg.warn_label, rules.stale_comment_label)))
+    labels = entries.sparkSession.range(1).select(F.explode(names).alias("selection_type"))
     ages = entries.groupBy("selection_type", "age").agg(F.count(F.lit(1)).alias("tickets"), F.count_if("listed").alias("both"))
     totals = labels.join(ages, "selection_type", "left").groupBy("selection_type").agg(
         F.coalesce(F.sum("both"), F.lit(0)).alias("listed"), F.coalesce(F.max("age"), F.lit(0)).alias("oldest"))

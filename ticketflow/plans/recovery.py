@@ -95,7 +95,7 @@ def action_volumes(actions: DataFrame, action_log: DataFrame, factor: float) ->
     each = runs.select(F.explode(F.arrays_zip(names.alias("action"), F.array(*ACTIONS).alias("n"))).alias("x")).select("x.action", "x.n")
     earlier = each.groupBy("action").agg(F.median("n").alias("usual"), F.max("n").alias("greatest"))
     planned = actions.groupBy("action").agg(F.count(F.lit(1)).alias("planned"))
-    kinds = actions.sparkSession.createDataFrame([(a,) for a in ACTIONS], "action string")
+    kinds = actions.sparkSession.range(1).select(F.explode(names).alias("action"))
     return (kinds.join(planned, "action", "left").join(earlier, "action", "left")
             .select("action", F.coalesce("planned", F.lit(0)).alias("planned"), "usual", "greatest")
             .withColumn("unusual", F.coalesce(F.col("planned") > factor * F.col("greatest"), F.lit(False))))
@@ -105,7 +105,7 @@ def guarded_pass(spark: SparkSession, p: TriagePass, action_log: DataFrame, root
     """``action_volumes`` of the pass, whose outputs are stored under ``root`` only if none of them is unusual."""
     planned = store.stored_pass(spark, p, f"{root}/planned/{p.run_id}")
     path = f"{root}/volumes/{p.run_id}"
-    action_volumes(planned.actions, action_log, factor).coalesce(1).write.mode("overwrite").parquet(path)
+    action_volumes(planned.actions, action_log, factor).write.mode("overwrite").parquet(path)
     volumes = spark.read.parquet(path)
     if not volumes.where("unusual").take(1):
         store.write_pass(spark, planned, root, count=False)
