@@ -26,16 +26,14 @@ def _age(t, end, holidays):
     return n
 
 
-def test_inline_and_joined_holidays_agree(spark):
-    folder = data_dir("odd")
-    inc = read_table(spark, folder, "incidents").select("incident_id", "state_since", "last_comment_at")
-    hol = read_table(spark, folder, "holidays")
-    cols = {"a": "state_since", "b": "last_comment_at"}
-    inline = WorkCalendar(hol, DEFAULT_AS_OF).with_ages(inc, cols)
-    joined_cal = WorkCalendar(hol, DEFAULT_AS_OF, max_inline=0)
-    assert not joined_cal.inline
-    joined = joined_cal.with_ages(inc, cols)
-    assert sorted(inline.collect()) == sorted(joined.select(*inline.columns).collect())
+def test_a_holiday_list_of_any_length_counts(spark):
+    # Made-up holidays: every second day of 60 years, each listed twice, with a null.
+    days = [date(1964, 1, 1) + timedelta(days=2 * k) for k in range(11_000)]
+    hol = spark.createDataFrame([(d,) for d in [*days, *days, None]], "day date")
+    times = [datetime(1960 + 7 * k, 5, 3 + k, tzinfo=timezone.utc) for k in range(10)]
+    df = spark.createDataFrame(list(enumerate(times)), "i int, t timestamp")
+    got = {r["i"]: r["age"] for r in WorkCalendar(hol, DEFAULT_AS_OF).with_ages(df, {"age": "t"}).collect()}
+    assert got == {i: _age(t, DEFAULT_AS_OF.date(), set(days)) for i, t in enumerate(times)}
 
 
 def test_ages_match_day_by_day_count(spark):

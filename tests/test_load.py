@@ -6,11 +6,12 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ticketflow import schemas
 from ticketflow.sources.candidates import MalformedCandidates, load_candidates, load_or_empty
-from ticketflow.sources.database import load_candidates_from_database
+from ticketflow.sources.database import load_candidates_from_database, read_selection_function
 
 
 def _with_bad_id(spark):
@@ -60,6 +61,20 @@ def test_jdbc_source(spark):
     assert sorted(parts.collect()) == sorted(df.collect())
 
 
+def test_database_is_read_in_even_ranges_without_known_bounds(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    # Values that even strides would put into one task, a frequent one, and nulls.
+    values = [2 ** (k // 20) for k in range(400)] + [7] * 30 + [None] * 25
+    raw = spark.createDataFrame(list(enumerate(values)), "row long, value long")
+    raw.write.format("jdbc").option("url", url).option("dbtable", "listed").option("driver", driver).save()
+    parts = read_selection_function(spark, url, "select * from listed", {"driver": driver}, partition_column="value", num_partitions=5)
+    assert sorted(r.row for r in parts.collect()) == list(range(len(values)))
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 2.2 * len(values) / 5
+    assert read_selection_function(spark, url, 'select * from listed where "value" is null', {"driver": driver}, partition_column="value").count() == 25
+
+
 def test_bind_with_other_names_and_no_position(spark):
     from ticketflow.sources.candidates import bind_candidates
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -64,13 +65,58 @@ def test_incremental(spark, inputs):
 def test_upsert_store(spark, inputs):
     p = TriagePass(inputs)
     path = tempfile.mkdtemp(prefix="ticketflow-store-") + "/incidents"
-    incident_store.create_store(spark, inputs.incidents, path, buckets=16)
-    changes = incident_store.upsert(spark, path, p.incidents_next, buckets=16)
+    incident_store.create_store(spark, inputs.incidents, path, bucket_rows=100)
+    changes = incident_store.upsert(spark, path, p.incidents_next)
     expected = changed_column_counts(inputs.incidents, p.incidents_next)
     assert sorted(changes.collect()) == sorted(expected.collect())
     stored = incident_store.read_store(spark, path)
     assert sorted(stored.collect()) == sorted(p.incidents_next.collect())
-    assert incident_store.upsert(spark, path, p.incidents_next, buckets=16).count() == 0
+    assert incident_store.upsert(spark, path, p.incidents_next).count() == 0
+
+
+def _bucket_files(path):
+    found = {}
+    for file in glob.glob(f"{path}/bucket=*/*.parquet"):
+        found.setdefault(file.split("/")[-2], set()).add(file)
+    return found
+
+
+def test_buckets_split_as_the_ticket_table_grows(spark, inputs):
+    path = tempfile.mkdtemp(prefix="ticketflow-store-") + "/incidents"
+    tickets = inputs.incidents
+    incident_store.create_store(spark, tickets.limit(20), path, bucket_rows=60)
+    assert len(_bucket_files(path)) == 1
+    incident_store.add_tickets(spark, path, tickets, bucket_rows=60)
+    incident_store.add_tickets(spark, path, tickets, bucket_rows=60)
+    assert sorted(incident_store.read_store(spark, path).collect()) == sorted(tickets.collect())
+    sizes = [r["count"] for r in incident_store.read_buckets(spark, path)[0].groupBy("bucket").count().collect()]
+    assert max(sizes) <= 60 and len(sizes) < 6 * tickets.count() / 60
+    # Three changed tickets rewrite three buckets at most.
+    before = _bucket_files(path)
+    changed = tickets.orderBy("incident_id").limit(3).withColumn("last_comment", F.lit("changed"))
+    assert incident_store.upsert(spark, path, changed).count() == 3
+    after = _bucket_files(path)
+    assert before.keys() == after.keys() and 1 <= sum(before[b] != after[b] for b in before) <= 3
+
+
+def test_a_split_stopped_between_its_steps_loses_and_doubles_nothing(spark, inputs, monkeypatch):
+    path = tempfile.mkdtemp(prefix="ticketflow-store-") + "/incidents"
+    incident_store.create_store(spark, inputs.incidents, path, bucket_rows=10**6)
+    write = incident_store.replace_buckets
+
+    def stop_before_old(rows, path, stage):
+        if stage.endswith("/old"):
+            raise RuntimeError("stopped")
+        write(rows, path, stage)
+
+    monkeypatch.setattr(incident_store, "replace_buckets", stop_before_old)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incident_store.split_large_buckets(spark, path, 200)
+    assert len(_bucket_files(path)) == 2
+    assert sorted(incident_store.read_store(spark, path).collect()) == sorted(inputs.incidents.collect())
+    monkeypatch.undo()
+    incident_store.split_large_buckets(spark, path, 200)
+    assert sorted(incident_store.read_store(spark, path).collect()) == sorted(inputs.incidents.collect())
 
 
 def test_merge_ledger_idempotent(spark, inputs):

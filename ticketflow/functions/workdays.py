@@ -6,16 +6,15 @@ null, 0 when ``t`` is after ``as_of``.
 
 Weekdays come from a closed form: with ``W(d) = 5 * floor(days(d) / 7) + least(weekday(d), 4)``,
 counting days from a Monday, the weekdays in ``(a, b]`` number ``W(b) - W(a)``. Holidays are then
-subtracted, each distinct weekday holiday once. The holiday list is inlined into the expression when
-it is small (the usual case: a few dates a year); past ``max_inline`` dates the count comes from a
-join against a per-date table instead, whose size is bounded by the number of distinct dates.
+subtracted, each distinct weekday holiday once. The distinct dates are inlined into the expression: a
+calendar has about 260 weekdays a year, whatever the number of tickets.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -43,66 +42,26 @@ def weekday_index(d: Column) -> Column:
 class WorkCalendar:
     """Monday-Friday calendar minus holidays, evaluated at a fixed ``as_of``."""
 
-    def __init__(self, holidays: DataFrame, as_of: datetime, max_inline: int = 10_000):
+    def __init__(self, holidays: DataFrame, as_of: datetime):
         self.as_of = as_of
         self.end = as_of_date(as_of)
         # Only weekday holidays up to as_of can change an age.
-        self.holidays = (
+        days = (
             holidays.select(F.col("day").cast("date").alias("day"))
             .where(F.col("day").isNotNull() & (F.weekday("day") < 5) & (F.col("day") <= F.lit(self.end)))
             .distinct()
         )
-        sample = self.holidays.limit(max_inline + 1).collect()
-        self.inline = len(sample) <= max_inline
-        self._days = sorted(r["day"] for r in sample) if self.inline else None
-
-    def _raw_age(self, d: Column, holidays_after: Column) -> Column:
-        end = F.lit(self.end)
-        age = weekday_index(end) - weekday_index(d) - holidays_after
-        return F.when(d.isNull(), F.lit(None)).otherwise(F.greatest(age, F.lit(0))).cast("int")
+        self.holidays = sorted(r["day"].isoformat() for r in days.collect())
 
     def age_column(self, ts: Column) -> Column:
-        """Age as a single expression; only available when the holiday list is inlined."""
-        if not self.inline:
-            raise ValueError("holiday list too long to inline; use with_ages()")
-        d = utc_date(ts)
-        if self._days:
-            days = F.array(*[F.lit(x) for x in self._days])
+        d, end = utc_date(ts), F.lit(self.end)
+        after = F.lit(0)
+        if self.holidays:
+            days = F.split(F.lit(",".join(self.holidays)), ",").cast("array<date>")
             after = F.size(F.filter(days, lambda h: h > d))
-        else:
-            after = F.lit(0)
-        return self._raw_age(d, after)
+        age = weekday_index(end) - weekday_index(d) - after
+        return F.when(d.isNull(), F.lit(None)).otherwise(F.greatest(age, F.lit(0))).cast("int")
 
     def with_ages(self, df: DataFrame, columns: dict[str, str]) -> DataFrame:
         """Add one age column per ``{output: timestamp column}``."""
-        if self.inline:
-            return df.select("*", *[self.age_column(F.col(src)).alias(out) for out, src in columns.items()])
-        out_df = df
-        for out, src in columns.items():
-            key = f"__{out}_day"
-            out_df = out_df.withColumn(key, utc_date(F.col(src)))
-            per_day = self._holidays_after(out_df.select(F.col(key).alias("d")))
-            out_df = (
-                out_df.join(per_day.withColumnRenamed("d", key), key, "left")
-                .withColumn(out, self._raw_age(F.col(key), F.coalesce(F.col("__after"), F.lit(0))))
-                .drop(key, "__after")
-            )
-        return out_df
-
-    def _holidays_after(self, dates: DataFrame) -> DataFrame:
-        """For each distinct date, the number of weekday holidays after it, up to as_of.
-
-        Both inputs are sets of calendar dates, so the ordered window below sees at most a few
-        hundred rows per year of span, however many tickets share those dates.
-        """
-        marks = dates.where(F.col("d").isNotNull()).distinct().select("d", F.lit(0).alias("h")).unionByName(
-            self.holidays.select(F.col("day").alias("d"), F.lit(1).alias("h"))
-        )
-        later = Window.orderBy(F.col("d").desc(), F.col("h").asc()).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return (
-            marks.select("d", "h", (F.sum("h").over(later) - F.col("h")).alias("__after"))
-            .where(F.col("h") == 0)
-            .select("d", "__after")
-        )
+        return df.select("*", *[self.age_column(F.col(src)).alias(out) for out, src in columns.items()])

@@ -3,7 +3,8 @@
 Ledger rows arrive with copies and late rows. The stream keeps the set of distinct ledger rows as
 a stored table: each micro-batch drops rows already stored (matched on run, seq and action, which
 identify a recorded action) and writes the new ones into a folder named by its batch id, so a
-replayed batch replaces its own attempt. Counts per (run, action) are aggregations of that table;
+replayed batch replaces its own attempt. Rows are laid out by run, so that a batch is compared only with
+stored rows of about the runs it holds, not with the whole ledger. Counts per (run, action) are aggregations of that table;
 late rows land in their own run however late they are.
 """
 
@@ -17,6 +18,13 @@ from ticketflow.operators.ledger import LEDGER_KEY
 from ticketflow.workspace import exists
 
 
+RUN_PARTS = 256
+
+
+def run_part():
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_PARTS)).cast("int")
+
+
 class LedgerCounts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -32,8 +40,9 @@ class LedgerCounts:
         new = batch.dropDuplicates(LEDGER_KEY)
         seen = self._stored_before(batch_id)
         if seen is not None:
-            new = new.join(seen.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
-        new.write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={batch_id}")
+            parts = [r[0] for r in batch.select(run_part()).distinct().collect()]  # at most RUN_PARTS
+            new = new.join(seen.where(F.col("run_part").isin(parts)).select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
+        new.withColumn("run_part", run_part()).write.mode("overwrite").partitionBy("run_part").parquet(f"{self.rows_path}/batch_id={batch_id}")
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None):
         reader = self.spark.readStream.schema(schemas.ACTION_LOG)
