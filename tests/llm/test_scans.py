@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticketflow.llm.license_scan import NOTICES, PHRASES, scan_licences
-from ticketflow.llm.quality_rules import judge_quality
+from ticketflow.llm.quality_rules import TOGETHER, judge_quality, outlier_distances, text_statistics, transformed
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string, words int"
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
@@ -76,6 +78,53 @@ def test_unusual_documents_are_rejected_and_ordinary_ones_stay(spark):
     assert all(verdicts[:300]) and not any(verdicts[300:])
 
 
+def plain_distances(x):
+    """The robust distances of one group's rows, by numpy."""
+    floor = np.eye(5)
+    floor[3, 4] = floor[4, 3] = TOGETHER
+    at = lambda values, share: np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+    far = lambda m, c: np.einsum("ni,ij,nj->n", x - m, np.linalg.inv(c), x - m)
+    fit = lambda rows: (rows.mean(axis=0), np.cov(rows.T, bias=True) + floor)
+
+    def nearer(m, c):
+        for _ in range(2):
+            d = far(m, c)
+            m, c = fit(x[d <= at(d, 0.75) * (1 + 1e-12)])
+        return m, c
+
+    middle, spread = at(x, 0.5), (at(x, 0.75) - at(x, 0.25)) / 1.349
+    tried = [nearer(middle, np.diag(spread ** 2) + floor), nearer(middle, floor), nearer(*fit(x))]
+    d = far(*nearer(*min(tried, key=lambda e: round(np.log(np.linalg.det(e[1])) / 2, 9))))
+    return d / max(1, at(d, 0.5) / 4.351)
+
+
+def test_distances_match_a_plain_estimate(spark):
+    pick = random.Random(9)
+    word = lambda: "".join(pick.choice("abcdefgHIJ#") for _ in range(pick.randint(1, 12)))
+    made = [" ".join(word() for _ in range(pick.randint(5, 60))) + "\nline" * pick.choice([0, 0, 0, 1, 2, 30]) for _ in range(180)]
+    stats = text_statistics(frame(spark, made)).orderBy("doc_id")
+    want = plain_distances(np.array([list(r) for r in stats.select(*transformed()).collect()]))
+    got = [r.distance for r in outlier_distances(stats).orderBy("doc_id").collect()]
+    assert np.allclose(got, want, rtol=1e-6)
+
+
+def test_the_size_of_a_source_never_decides_about_all_of_it(spark):
+    pick = random.Random(8)
+
+    def prose(longest, capitals):
+        word = lambda: "".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, longest)))
+        return " ".join(word().upper() if pick.random() < capitals else word() for _ in range(90))
+
+    # Small sources write unlike the large one; each holds one document unlike its others.
+    rows = [("large", prose(9, 0)) for _ in range(300)]
+    sizes = [1, 2, 9, 48, 49, 50, 51]
+    for n in sizes:
+        rows += [(f"small {n}", prose(14, 0.5)) for _ in range(n)] + [(f"small {n}", "$$$ " * 40 + prose(3, 0))] * (n > 8)
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r.source: r.n for r in judge_quality(docs).where("kept").join(docs, "doc_id").groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert [kept[f"small {n}"] for n in sizes] == sizes and kept["large"] >= 298
+
+
 @pytest.mark.parametrize("varied", [False, True])
 def test_repetition_alone_is_rejected_beyond_a_line_said_twice(spark, varied):
     pick = random.Random(7)

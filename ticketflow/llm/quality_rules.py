@@ -1,8 +1,12 @@
 """Quality rules: fixed limits on word counts and repetition, then robust multivariate outliers.
 
 For each language and source, a minimum-covariance-determinant estimate describes the ordinary
-documents by a few transformed statistics. A document whose Mahalanobis distance from them is beyond
-``LIMIT`` is rejected, whichever combination of statistics makes it unusual.
+documents by a few transformed statistics: from several starts, the estimate is refitted to the documents
+nearest to it, and the one with the least determinant is taken. A document whose Mahalanobis distance is
+beyond ``LIMIT`` is rejected, whichever combination of statistics makes it unusual.
+
+A few documents say little about how far a source's documents usually vary. The fewer there are, the more the
+covariance of all groups counts, without a size at which the rule changes.
 """
 
 from __future__ import annotations
@@ -18,8 +22,8 @@ from ticketflow.llm.common import split_words, stored
 SCALES = {"word_length": 0.024, "symbols": 0.038, "capitals": 0.038, "repeated_lines": 0.105, "repeated_words": 0.1}
 TOGETHER = 0.6  # least correlation assumed of the last two: a repeated line repeats its words too, which isn't twice as unusual
 CORE = 0.75  # share of a group's documents that the estimate is fitted to
-STEPS = 3
-MIN_GROUP = 50  # smaller groups are estimated together
+STEPS = 2  # from each start, and again from the best
+PRIOR = 50  # a group of so many documents trusts its own covariances as much as those of all groups
 PARTS = 64  # tasks that a large group's rows are dealt over
 CHI2_MEDIAN = 4.351  # of 5 degrees of freedom
 LIMIT = 50.0  # squared distance; texts' statistics have heavier tails than the normal distribution's
@@ -77,21 +81,33 @@ def in_parts(groups: DataFrame) -> DataFrame:
     return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
 
 
+PAIRS = [(i, j) for i in DIMS for j in DIMS[:i + 1]]
+
+
 def factored(estimates: DataFrame) -> DataFrame:
-    """grp, the means m0.. and the Cholesky factor l00.. of the covariances c00.."""
+    """grp, n, the means m0.., the covariances c00.., their Cholesky factor l00.. and determinant."""
     for j in DIMS:
         for i in DIMS[j:]:
             rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
             estimates = estimates.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return stored(estimates.select("grp", *[f"m{i}" for i in DIMS], *[f"l{i}{j}" for i in DIMS for j in DIMS[:i + 1]]))
+    size = sum((F.log(f"l{i}{i}") for i in DIMS), F.lit(0.0))
+    return stored(estimates.select("grp", "n", *[f"m{i}" for i in DIMS], *[f"{x}{i}{j}" for x in "cl" for i, j in PAIRS], size.alias("log_det")))
 
 
-def start(rows: DataFrame) -> DataFrame:
-    """Medians and squared interquartile ranges, without covariances."""
-    quartiles = rows.groupBy("grp").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS])
+def moments(rows: DataFrame) -> DataFrame:
+    """Numbers of rows, means and covariances."""
+    sums = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in DIMS],
+                                   *[F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in PAIRS])
+    return sums.select("grp", "n", *[f"m{i}" for i in DIMS], *[(F.col(f"v{i}{j}") + least(i, j)).alias(f"c{i}{j}") for i, j in PAIRS])
+
+
+def starts(rows: DataFrame) -> list[DataFrame]:
+    """Medians with squared interquartile ranges, medians with equal ranges, and plain means and covariances."""
+    quartiles = stored(rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS]))
     spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2)
-    return factored(quartiles.select("grp", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS],
-                                     *[((spread(i) if i == j else F.lit(0.0)) + least(i, j)).alias(f"c{i}{j}") for i in DIMS for j in DIMS[:i + 1]]))
+    medians = lambda vary: quartiles.select("grp", "n", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS],
+                                            *[((vary(i) if i == j else F.lit(0.0)) + least(i, j)).alias(f"c{i}{j}") for i, j in PAIRS])
+    return [medians(spread), medians(lambda i: F.lit(0.0)), moments(rows)]
 
 
 def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -104,26 +120,36 @@ def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """One step towards the least determinant: refit to the ``CORE`` nearest documents of each group."""
-    far = distances(rows, estimates)
-    edges = far.groupBy("grp").agg(F.percentile_approx("d2", CORE).alias("edge"))
-    core = far.join(in_parts(edges), ["grp", "part"]).where("d2 <= edge")
-    pairs = [(i, j) for i in DIMS for j in DIMS[:i + 1]]
-    sums = core.groupBy("grp").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in DIMS], *[F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in pairs])
-    return factored(sums.select("grp", *[f"m{i}" for i in DIMS], *[(F.col(f"v{i}{j}") + least(i, j)).alias(f"c{i}{j}") for i, j in pairs]))
+    """Steps towards the least determinant: each refits to the ``CORE`` nearest documents of each group."""
+    for _ in range(STEPS):
+        far = distances(rows, estimates)
+        edges = far.groupBy("grp").agg(F.percentile_approx("d2", CORE).alias("edge"))
+        estimates = factored(moments(far.join(in_parts(edges), ["grp", "part"]).where("d2 <= edge")))
+    return estimates
+
+
+def least_determinant(rows: DataFrame) -> DataFrame:
+    """The best estimate of each group over all starts."""
+    tried = [concentrate(rows, factored(start)).withColumn("start", F.lit(k)) for k, start in enumerate(starts(rows))]
+    found = tried[0].union(tried[1]).union(tried[2])
+    best = found.groupBy("grp").agg(F.min_by(F.struct(*[c for c in found.columns if c not in ("grp", "start")]), F.struct(F.round("log_det", 9), "start")).alias("best"))
+    return concentrate(rows, best.select("grp", "best.*"))
+
+
+def steadied(estimates: DataFrame) -> DataFrame:
+    """Covariances drawn towards the average of all groups, the more the smaller a group is."""
+    common = estimates.agg(*[(F.sum(F.col("n") * F.col(f"c{i}{j}")) / F.sum("n")).alias(f"c{i}{j}") for i, j in PAIRS]).first()
+    own = F.col("n") / (F.col("n") + PRIOR)
+    return factored(estimates.select("grp", "n", *[f"m{i}" for i in DIMS], *[
+        (own * F.col(f"c{i}{j}") + (1 - own) * F.lit(common[f"c{i}{j}"]).cast("double")).alias(f"c{i}{j}") for i, j in PAIRS]))
 
 
 def outlier_distances(stats: DataFrame) -> DataFrame:
     """doc_id and ``distance``: squared, in units in which at least half of a group's documents have at most CHI2_MEDIAN."""
-    own = F.concat(F.coalesce(F.concat(F.lit("l"), "lang"), F.lit("")), F.lit("\n"), F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
+    group = F.concat(F.coalesce(F.concat(F.lit("l"), "lang"), F.lit("")), F.lit("\n"), F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
     part = F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(PARTS)).cast("int")
-    rows = stats.select("doc_id", own.alias("own"), part.alias("part"), *transformed())
-    large = rows.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))
-    rows = stored(rows.join(in_parts(large), ["own", "part"], "left").withColumn("grp", F.coalesce("grp", F.lit(""))).drop("own"))
-    estimates = start(rows)
-    for _ in range(STEPS):
-        estimates = concentrate(rows, estimates)
-    far = distances(rows, estimates)
+    rows = stored(stats.select("doc_id", group.alias("grp"), part.alias("part"), *transformed()))
+    far = distances(rows, steadied(least_determinant(rows)))
     scale = far.groupBy("grp").agg((F.greatest(F.percentile_approx("d2", 0.5), F.lit(CHI2_MEDIAN)) / CHI2_MEDIAN).alias("scale"))
     return far.join(in_parts(scale), ["grp", "part"]).select("doc_id", (F.col("d2") / F.col("scale")).alias("distance"))
 
@@ -133,7 +159,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under 50 words, or over half of them in repeated runs of three. The others are kept
     unless they are outliers among their language and source; null languages and sources are groups of
-    their own. Null text counts as empty. Rows with equal ids are kept only if all of them pass. Other
+    their own, and a document alone in its group is no outlier. Null text counts as empty. Rows with equal ids are kept only if all of them pass. Other
     columns are ignored; an empty table gives no rows.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
