@@ -86,15 +86,15 @@ def plain_distances(x):
     far = lambda m, c: np.einsum("ni,ij,nj->n", x - m, np.linalg.inv(c), x - m)
     fit = lambda rows: (rows.mean(axis=0), np.cov(rows.T, bias=True) + floor)
 
-    def nearer(m, c):
-        for _ in range(2):
+    def nearer(m, c, steps=2):
+        for _ in range(steps):
             d = far(m, c)
             m, c = fit(x[d <= at(d, 0.75) * (1 + 1e-12)])
         return m, c
 
     middle, spread = at(x, 0.5), (at(x, 0.75) - at(x, 0.25)) / 1.349
     tried = [nearer(middle, np.diag(spread ** 2) + floor), nearer(middle, floor), nearer(*fit(x))]
-    d = far(*nearer(*min(tried, key=lambda e: round(np.log(np.linalg.det(e[1])) / 2, 9))))
+    d = far(*nearer(*min(tried, key=lambda e: round(np.log(np.linalg.det(e[1])) / 2, 9)), steps=1))
     return d / max(1, at(d, 0.5) / 4.351)
 
 

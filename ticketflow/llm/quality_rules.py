@@ -11,6 +11,8 @@ covariance of all groups counts, without a size at which the rule changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ticketflow.llm.common import split_words, stored
 SCALES = {"word_length": 0.024, "symbols": 0.038, "capitals": 0.038, "repeated_lines": 0.105, "repeated_words": 0.1}
 TOGETHER = 0.6  # least correlation assumed of the last two: a repeated line repeats its words too, which isn't twice as unusual
 CORE = 0.75  # share of a group's documents that the estimate is fitted to
-STEPS = 2  # from each start, and again from the best
+STEPS = 2  # from each start; the best takes one more
 PRIOR = 50  # a group of so many documents trusts its own covariances as much as those of all groups
 PARTS = 64  # tasks that a large group's rows are dealt over
 CHI2_MEDIAN = 4.351  # of 5 degrees of freedom
@@ -101,13 +103,15 @@ def moments(rows: DataFrame) -> DataFrame:
     return sums.select("grp", "n", *[f"m{i}" for i in DIMS], *[(F.col(f"v{i}{j}") + least(i, j)).alias(f"c{i}{j}") for i, j in PAIRS])
 
 
-def starts(rows: DataFrame) -> list[DataFrame]:
-    """Medians with squared interquartile ranges, medians with equal ranges, and plain means and covariances."""
+def starts(rows: DataFrame) -> DataFrame:
+    """Medians with squared interquartile ranges, medians with equal ranges, and plain means and covariances.
+    ``grp`` begins with the start's number."""
     quartiles = stored(rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS]))
     spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2)
     medians = lambda vary: quartiles.select("grp", "n", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS],
                                             *[((vary(i) if i == j else F.lit(0.0)) + least(i, j)).alias(f"c{i}{j}") for i, j in PAIRS])
-    return [medians(spread), medians(lambda i: F.lit(0.0)), moments(rows)]
+    begun = [medians(spread), medians(lambda i: F.lit(0.0)), moments(rows)]
+    return reduce(DataFrame.union, [start.withColumn("grp", F.concat(F.lit(str(k)), "grp")) for k, start in enumerate(begun)])
 
 
 def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -120,19 +124,21 @@ def distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Steps towards the least determinant: each refits to the ``CORE`` nearest documents of each group."""
-    for _ in range(STEPS):
-        far = distances(rows, estimates)
-        edges = far.groupBy("grp").agg(F.percentile_approx("d2", CORE).alias("edge"))
-        estimates = factored(moments(far.join(in_parts(edges), ["grp", "part"]).where("d2 <= edge")))
-    return estimates
+    """A step towards the least determinant: refits to the ``CORE`` nearest documents of each group."""
+    far = distances(rows, estimates)
+    edges = far.groupBy("grp").agg(F.percentile_approx("d2", CORE).alias("edge"))
+    return factored(moments(far.join(in_parts(edges), ["grp", "part"]).where("d2 <= edge")))
 
 
 def least_determinant(rows: DataFrame) -> DataFrame:
-    """The best estimate of each group over all starts."""
-    tried = [concentrate(rows, factored(start)).withColumn("start", F.lit(k)) for k, start in enumerate(starts(rows))]
-    found = tried[0].union(tried[1]).union(tried[2])
-    best = found.groupBy("grp").agg(F.min_by(F.struct(*[c for c in found.columns if c not in ("grp", "start")]), F.struct(F.round("log_det", 9), "start")).alias("best"))
+    """The best estimate of each group over all starts, which go side by side."""
+    tried = factored(starts(rows))
+    repeated = rows.withColumn("grp", F.explode(F.array(*[F.concat(F.lit(k), "grp") for k in "012"])))
+    for _ in range(STEPS):
+        tried = concentrate(repeated, tried)
+    start, group = F.substring("grp", 1, 1), F.expr("substring(grp, 2)")
+    best = tried.groupBy(group.alias("grp")).agg(
+        F.min_by(F.struct(*tried.columns[1:]), F.struct(F.round("log_det", 9), start)).alias("best"))
     return concentrate(rows, best.select("grp", "best.*"))
 
 
