@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticketflow.llm import similarity_join
 from ticketflow.llm.similarity_join import one_of_each, similar_documents
@@ -79,3 +80,16 @@ def test_no_rows_and_no_links(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, None), (None, "z")], "doc_id long, text string")
     assert similar_documents(docs.limit(0)).count() == 0
     assert {tuple(r) for r in similar_documents(docs).collect()} == {(1, 5, 1), (2, 0, 2), (None, 1, None)}
+
+
+def test_documents_that_stay_are_not_moved(spark):
+    # Made-up texts of thirty numbers; 150 is a copy of 3.
+    docs = spark.range(0, 200, 1, 4).selectExpr(
+        "id as doc_id", "concat_ws(' ', transform(sequence(1, 30), x -> cast(hash(x, if(id = 150, 3, id)) as string))) as text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        places = {r.doc_id: r.place for r in one_of_each(docs).select("doc_id", F.spark_partition_id().alias("place")).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert places == {i: i // 50 for i in range(200) if i != 150}

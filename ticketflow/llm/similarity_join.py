@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.common import stored
+from ticketflow.operators.membership import without_keys
 from ticketflow.operators.skew import hot_keys_from_counts, join_split_hot
 
 WIDTH = 4  # words in a shingle, unless the caller says otherwise
@@ -151,13 +152,15 @@ def neighbourhoods(nodes: DataFrame) -> DataFrame:
     lists = nodes.select("id", F.explode("lead").alias("s")).groupBy("s")
     lists = lists.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1")
     met = nodes.select("id", F.explode("lead").alias("s")).join(lists, "s")
-    far = met.where(F.col("n") > SHORT_LIST).groupBy(F.col("first").alias("grp"), "id").agg(F.count(F.lit(1)).alias("shared"))
     # In a list of up to three, the pairs are: first and other, other and last, first and last.
-    near = (met.where((F.col("n") <= SHORT_LIST) & (F.col("id") != F.col("first")))
-            .select(F.explode(F.array(F.struct(F.col("first").alias("grp"), "id"),
-                                      F.when(F.col("id") != F.col("last"), F.struct(F.col("id").alias("grp"), F.col("last").alias("id"))))).alias("p"))
-            .where("p is not null").groupBy("p.grp", "p.id").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= SHARED))
-    return far.unionByName(near).where("grp != id").groupBy("grp", "id").agg(F.sum("shared").alias("shared"))
+    short = F.col("n") <= SHORT_LIST
+    pair = lambda grp, other: F.struct(F.col(grp).alias("grp"), F.col(other).alias("id"), short.alias("short"))
+    pairs = F.array(F.when(F.col("id") != F.col("first"), pair("first", "id")),
+                    F.when(short & ~F.col("id").isin(F.col("first"), F.col("last")), pair("id", "last")))
+    # Short lists count only where they alone show enough shingles in common.
+    near = F.count_if("short")
+    return (met.select(F.inline(F.array_compact(pairs))).groupBy("grp", "id")
+            .agg((F.count_if(~F.col("short")) + F.when(near >= SHARED, near).otherwise(0)).alias("shared")).where("shared > 0"))
 
 
 def with_first(members: DataFrame) -> DataFrame:
@@ -308,4 +311,4 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, similar: int = SIMILA
 def one_of_each(docs: DataFrame, width: int = WIDTH, similar: int = SIMILAR) -> DataFrame:
     """The documents without those similar to one that stays: the smallest doc_id of each component does."""
     dropped = stored(similar_documents(docs, width, similar).where("doc_id != component_id").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, dropped, "doc_id")
