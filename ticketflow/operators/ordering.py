@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketflow.workspace import PACKED
+
 
 def number_rows(df: DataFrame, order: list[str], name: str = "seq", prefix_chars: int = 3) -> DataFrame:
     """Add ``name`` = 0, 1, ... in ascending ``order`` (the first column must be a string)."""
@@ -48,7 +50,7 @@ def number_rows_stored(
         .sortWithinPartitions(*keys)
         .select("*", part.alias("__part"), (F.monotonically_increasing_id() - part * F.lit(1 << 33)).alias("__i"))
     )
-    staged.write.mode("overwrite").parquet(stage_path)
+    staged.write.mode("overwrite").parquet(stage_path, compression=PACKED)
     stored = spark.read.parquet(stage_path)
     sizes = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

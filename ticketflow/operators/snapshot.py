@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketflow import schemas
 from ticketflow.config import TriageConfig
+from ticketflow.operators.membership import split_by_keys
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.INCIDENTS.fields]
 
@@ -20,6 +21,7 @@ def apply_decisions(
     as_of: datetime,
     functional_id: Column,
     subject_id: Column,
+    by_id: bool = False,
 ) -> DataFrame:
     """The next ticket snapshot: one row per ticket, untouched rows identical.
 
@@ -27,7 +29,8 @@ def apply_decisions(
     comment, the latest in (phase, seq) order winning, so an activation beats a soft close; a
     warning stamps ``warned_at``. Any close or comment moves ``last_comment_at`` to ``as_of``, and
     ``state_since`` too when the internal state changes. ``decisions`` holds one row per ticket,
-    so this is a one-to-one join; only its active tickets change.
+    so this is a one-to-one join; only its active tickets change, and the others aren't moved for it.
+    Tickets stored ``by_id`` aren't moved by the join itself, which then takes them all.
     """
     d = decisions.select(
         "incident_id",
@@ -35,8 +38,9 @@ def apply_decisions(
         (F.col("active") & ~F.col("closed") & (F.col("has_soft_close") | F.col("has_activate"))).alias("__commented"),
         (F.col("active") & ~F.col("closed") & F.col("has_warn")).alias("__warned"),
         F.col("has_activate").alias("__activated"),
-    )
-    j = incidents.join(d, "incident_id", "left")
+    ).where("__closed or __commented or __warned")
+    changing, same = (incidents, None) if by_id else split_by_keys(incidents.select(*SNAPSHOT_COLUMNS), d, "incident_id")
+    j = changing.join(d, "incident_id", "left")
     closed = F.coalesce(F.col("__closed"), F.lit(False))
     commented = F.coalesce(F.col("__commented"), F.lit(False))
     warned = F.coalesce(F.col("__warned"), F.lit(False))
@@ -75,7 +79,8 @@ def apply_decisions(
         "functional_id": on_close(functional_id, "functional_id"),
         "subject_id": on_close(subject_id, "subject_id"),
     }
-    return j.select(*[out.get(c, F.col(c)) for c in SNAPSHOT_COLUMNS])
+    changed = j.select(*[out.get(c, F.col(c)) for c in SNAPSHOT_COLUMNS])
+    return changed if same is None else same.union(changed)
 
 
 def _as_text(col: Column, dtype: str) -> Column:

@@ -19,6 +19,7 @@ from ticketflow.operators.selection import SelectionRules, aged_tickets, select_
 from ticketflow.plans.store import is_complete, run_folder, stored_table, write_pass
 from ticketflow.plans.triage import TriagePass
 from ticketflow.sources.tables import TriageInputs
+from ticketflow.workspace import PACKED
 
 
 def run_id_for(as_of: datetime) -> str:
@@ -65,7 +66,7 @@ def select_and_triage(
     list_path = f"{run_dir}/selected_candidates"
     if not is_complete(spark, run_dir):
         stage = f"{run_dir}/_work/selected_ranked"
-        select_list(incidents, holidays, as_of, cfg, rules, stage).write.mode("overwrite").parquet(list_path)
+        select_list(incidents, holidays, as_of, cfg, rules, stage).write.mode("overwrite").parquet(list_path, compression=PACKED)
     candidates = spark.read.schema(schemas.CANDIDATES).parquet(list_path)
     inputs = TriageInputs(candidates, incidents, phone_calls, support_user, codes)
     p = TriagePass(inputs, cfg, as_of, run_id)

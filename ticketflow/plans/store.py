@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ticketflow import schemas
 from ticketflow.plans.triage import TriagePass
-from ticketflow.workspace import exists
+from ticketflow.workspace import PACKED, exists
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +62,19 @@ def _guard_inputs(spark: SparkSession, p: TriagePass, run_dir: str) -> None:
             raise ValueError(f"refusing to write {run_dir}: it holds an input of the pass")
 
 
+def stored_decisions(spark: SparkSession, p: TriagePass, run_dir: str) -> TriagePass:
+    """Write the decisions of ``p`` and return the pass reading them back."""
+    path = f"{run_dir}/_work/decisions"
+    p.decisions.write.mode("overwrite").parquet(path, compression=PACKED)
+    return p.with_stored(spark.read.parquet(path), None)
+
+
 def stored_pass(spark: SparkSession, p: TriagePass, run_dir: str) -> TriagePass:
     """Write the two intermediate tables of ``p`` and return the pass reading them back."""
     work = f"{run_dir}/_work"
-    p.decisions.write.mode("overwrite").parquet(f"{work}/decisions")
-    decisions = spark.read.parquet(f"{work}/decisions")
-    staged = p.with_stored(decisions, None)
-    staged.acted_rows.write.mode("overwrite").parquet(f"{work}/acted_rows")
-    return staged.with_stored(decisions, spark.read.parquet(f"{work}/acted_rows"))
+    staged = stored_decisions(spark, p, run_dir)
+    staged.acted_rows.write.mode("overwrite").parquet(f"{work}/acted_rows", compression=PACKED)
+    return staged.with_stored(staged.decisions, spark.read.parquet(f"{work}/acted_rows"))
 
 
 def read_counts(spark: SparkSession, run_dir: str, tables: list[str]) -> dict[str, int]:
@@ -95,7 +100,7 @@ def write_pass(
     outputs = s.outputs()
     wanted = tables or PASS_TABLES
     for name in wanted:
-        outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}")
+        outputs[name].write.mode("overwrite").parquet(f"{run_dir}/{name}", compression=PACKED)
     counts = read_counts(spark, run_dir, wanted) if count else {}
     if set(wanted) >= set(PASS_TABLES):
         write_marker(spark, run_dir, p.run_id, counts)
@@ -112,7 +117,7 @@ def write_outputs_of(p: TriagePass, actions: DataFrame, root: str, part: str) ->
             rows = outputs[name].join(wanted.where(F.col("phase") == phases[name]).select("seq"), "seq", "left_semi")
         else:
             rows = outputs[name].join(wanted, ["seq", "phase"], "left_semi")
-        rows.write.mode("overwrite").parquet(f"{root}/{name}/{part}")
+        rows.write.mode("overwrite").parquet(f"{root}/{name}/{part}", compression=PACKED)
 
 
 #: Where the outputs keep the text that tells what was done.

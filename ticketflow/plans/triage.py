@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ticketflow.config import DEFAULT_AS_OF, DEFAULT_RUN_ID, TriageConfig
 from ticketflow.operators import actions as A
 from ticketflow.operators.lookups import code_column, support_user_of
+from ticketflow.operators.membership import split_by_keys
 from ticketflow.operators.routing import routed_rows
 from ticketflow.operators.skew import hot_keys_from_counts, join_split_hot
 from ticketflow.operators.snapshot import apply_decisions
@@ -75,7 +76,8 @@ class TriagePass:
     def decisions(self) -> DataFrame:
         if self._decisions is not None:
             return self._decisions
-        return ticket_decisions(self.requests, self.inputs.incidents, self.inputs.phone_calls, self.cfg)
+        listed, _ = split_by_keys(self.inputs.incidents, self.rows, "incident_id")
+        return ticket_decisions(self.requests, listed, self.inputs.phone_calls, self.cfg)
 
     @property
     def hot_tickets(self) -> DataFrame:
@@ -151,7 +153,7 @@ class TriagePass:
     def incidents_next(self) -> DataFrame:
         return apply_decisions(
             self.inputs.incidents, self.decisions, self.cfg, self.as_of,
-            self.ctx.functional_id, self.ctx.subject_id,
+            self.ctx.functional_id, self.ctx.subject_id, self.inputs.by_id,
         )
 
     def outputs(self) -> dict[str, DataFrame]:

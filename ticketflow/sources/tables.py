@@ -53,16 +53,17 @@ def save_ticket_table(spark: SparkSession, incidents: DataFrame, table: str, buc
 
 @dataclass(frozen=True)
 class TriageInputs:
-    """The DataFrames a triage pass reads."""
+    """The DataFrames a triage pass reads. ``by_id`` says that the tickets are stored bucketed, so that joins don't move them."""
 
     candidates: DataFrame
     incidents: DataFrame
     phone_calls: DataFrame
     support_user: DataFrame
     codes: DataFrame
+    by_id: bool = False
 
     def with_(self, **changes) -> "TriageInputs":
-        return replace(self, **changes)
+        return replace(self, **({"by_id": False} if "incidents" in changes else {}), **changes)
 
 
 def read_inputs(spark: SparkSession, folder: str) -> TriageInputs:
@@ -73,4 +74,5 @@ def read_inputs(spark: SparkSession, folder: str) -> TriageInputs:
         phone_calls=read_table(spark, folder, "phone_calls"),
         support_user=read_table(spark, folder, "support_user"),
         codes=read_table(spark, folder, "codes"),
+        by_id=catalog_table_of(spark, "incidents") is not None,
     )

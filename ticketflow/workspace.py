@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
+#: How stored tables are compressed. Ids fill most of them, which Spark's default codec hardly makes smaller.
+PACKED = "zstd"
+
 
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
