@@ -26,7 +26,7 @@ from ticketflow.plans.daily import new_calls_as_phone_calls
 from ticketflow.plans.store import write_pass
 from ticketflow.plans.triage import TriagePass
 from ticketflow.sources.tables import TriageInputs
-from ticketflow.workspace import exists
+from ticketflow.workspace import PACKED, exists
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class TriageService:
         p = TriagePass(self.first.with_(candidates=candidates, incidents=self.tickets(), phone_calls=calls), self.cfg, as_of, run_id)
         write_pass(self.spark, p, step, count=False)
         booked = new_calls_as_phone_calls(self.spark.read.parquet(f"{folder}/new_calls"), as_of)
-        calls.unionByName(booked).write.mode("overwrite").parquet(f"{folder}/phone_calls_next")
+        calls.unionByName(booked).write.mode("overwrite").parquet(f"{folder}/phone_calls_next", compression=PACKED)
         self.spark.createDataFrame([(version + 1, run_id, folder)], VERSION).coalesce(1).write.mode("append").json(f"{self.root}/versions")
         return self.spark.read.parquet(f"{folder}/actions")
 
