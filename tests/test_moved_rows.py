@@ -9,6 +9,7 @@ from ticketflow import schemas
 from ticketflow.config import TriageConfig
 from ticketflow.operators.membership import split_by_keys, without_keys
 from ticketflow.operators.snapshot import apply_decisions
+from ticketflow.plans import incident_store
 
 AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -48,3 +49,14 @@ def test_a_pass_moves_only_tickets_that_it_changes(spark, no_broadcast):
     rows = {r.incident_id: r for r in after.select("incident_id", "status", F.spark_partition_id().alias("place")).collect()}
     assert len(rows) == 400 and rows[name(7)].status == TriageConfig().close_status
     assert all(rows[name(n)].place == n // 100 and rows[name(n)].status is None for n in range(400) if n != 7)
+
+
+def test_a_merge_takes_up_only_changed_tickets(spark, tmp_path):
+    path = f"{tmp_path}/incidents"
+    only = lambda n, value: F.when(F.col("id") == n, F.lit(value))
+    incident_store.create_store(spark, tickets(spark, status=only(3, "x")), path)
+    changes = incident_store.upsert(spark, path, tickets(spark, close_reason=only(3, "x")))
+    assert [tuple(r) for r in changes.collect()] == [(name(3), 2)]
+    assert [r.incident_id for r in spark.read.parquet(f"{path}__stage/*/updated").collect()] == [name(3)]
+    stored = incident_store.read_store(spark, path)
+    assert stored.count() == 400 and [r.incident_id for r in stored.where("close_reason = 'x' and status is null").collect()] == [name(3)]

@@ -229,8 +229,9 @@ def open_calls_to_cancel_after_pass(spark: SparkSession, folder: str) -> DataFra
 
 def upsert_incident_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the pass's ticket changes into a stored ticket table; changed tickets and column counts."""
-    p = _pass(spark, folder)
-    path = (root or job_folder(spark, "upsert_incident_store")) + "/incidents"
+    work = job_folder(spark, "upsert_incident_store")
+    p = store.stored_decisions(spark, _pass(spark, folder), work)
+    path = (root or work) + "/incidents"
     if not exists(spark, path):
         incident_store.create_store(spark, p.inputs.incidents, path)
     return incident_store.upsert(spark, path, p.incidents_next)

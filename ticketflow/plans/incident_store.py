@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ticketflow import schemas
+from ticketflow.operators.membership import split_by_keys, without_keys
 from ticketflow.operators.snapshot import SNAPSHOT_COLUMNS, changed_column_counts
-from ticketflow.workspace import exists
+from ticketflow.workspace import PACKED, exists
 
 BUCKET_ROWS = 1_000_000
 STORED = StructType([*schemas.INCIDENTS.fields, StructField("bucket", IntegerType())])
@@ -65,17 +66,17 @@ def create_store(spark: SparkSession, incidents: DataFrame, path: str, bucket_ro
     digits = max(0, math.ceil(math.log2(max(1, 2 * incidents.count() / bucket_rows))))
     (
         incidents.select(*SNAPSHOT_COLUMNS).withColumn("bucket", ticket_hash().bitwiseAND(F.lit((1 << digits) - 1)))
-        .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path, compression=PACKED)
     )
     return read_store(spark, path)
 
 
 def replace_buckets(rows: DataFrame, path: str, stage: str) -> None:
     """Put ``rows`` in place of the buckets that they name."""
-    rows.select(*SNAPSHOT_COLUMNS, "bucket").write.parquet(stage)
+    rows.select(*SNAPSHOT_COLUMNS, "bucket").write.parquet(stage, compression=PACKED)
     (
         rows.sparkSession.read.schema(STORED).parquet(stage).repartition("bucket")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path, compression=PACKED)
     )
 
 
@@ -104,28 +105,40 @@ def add_tickets(spark: SparkSession, path: str, incidents: DataFrame, bucket_row
     """Add the tickets that the store doesn't hold yet; those that it holds stay as they are. Safe to repeat."""
     stored, home = read_buckets(spark, path)
     new = incidents.select(*SNAPSHOT_COLUMNS).join(stored.select("incident_id"), "incident_id", "left_anti").select(*SNAPSHOT_COLUMNS)
-    new.withColumn("bucket", home).repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
+    new.withColumn("bucket", home).repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path, compression=PACKED)
     split_large_buckets(spark, path, bucket_rows)
 
 
+def row_marks(tickets: DataFrame) -> DataFrame:
+    """incident_id and 128 bits that tell the versions of a ticket apart. Hashes skip nulls, so their places count too."""
+    values = [*SNAPSHOT_COLUMNS, *[F.col(c).isNull() for c in SNAPSHOT_COLUMNS]]
+    return tickets.select("incident_id", F.xxhash64(*values).alias("m1"), F.xxhash64(F.lit(1), *values).alias("m2"))
+
+
 def upsert(spark: SparkSession, path: str, updated: DataFrame) -> DataFrame:
     """Merge ``updated`` (full rows of existing tickets) into the store at ``path``.
 
     Returns one row per ticket that changed, with the number of changed columns. Tickets absent
     from the store are not inserted (see ``add_tickets``); no ticket is deleted. A second merge of the
-    same rows changes nothing and returns no rows.
+    same rows changes nothing and returns no rows. Only changed tickets are moved whole to be compared.
     """
     if not exists(spark, path):
         raise ValueError(f"no ticket store at {path}")
     stage = f"{path.rstrip('/')}__stage/{uuid.uuid4().hex}"
     current, home = read_buckets(spark, path)
-    changes = changed_column_counts(current.select(*SNAPSHOT_COLUMNS), updated.select(*SNAPSHOT_COLUMNS))
-    changes.write.mode("overwrite").parquet(f"{stage}/changes")
+    updated = updated.select(*SNAPSHOT_COLUMNS)
+    marks = row_marks(updated).join(row_marks(current).withColumnsRenamed({"m1": "n1", "m2": "n2"}), "incident_id")
+    marks.where("m1 != n1 or m2 != n2").select("incident_id").write.parquet(f"{stage}/differing", compression=PACKED)
+    differing = spark.read.parquet(f"{stage}/differing")
+    split_by_keys(updated, differing, "incident_id")[0].write.parquet(f"{stage}/updated", compression=PACKED)
+    updated = spark.read.parquet(f"{stage}/updated")
+    changes = changed_column_counts(split_by_keys(current, differing, "incident_id")[0].select(*SNAPSHOT_COLUMNS), updated)
+    changes.write.mode("overwrite").parquet(f"{stage}/changes", compression=PACKED)
     changed = spark.read.parquet(f"{stage}/changes").select("incident_id")
     touched = changed.select(home.alias("bucket")).distinct()
-    new_rows = updated.select(*SNAPSHOT_COLUMNS).join(changed, "incident_id", "left_semi")
+    new_rows = updated.join(changed, "incident_id", "left_semi")
     # Bucket contents: unchanged tickets of touched buckets plus the new versions.
-    keep = current.join(F.broadcast(touched), "bucket", "left_semi").join(changed, "incident_id", "left_anti")
+    keep = without_keys(current.join(F.broadcast(touched), "bucket", "left_semi"), changed, "incident_id")
     replace_buckets(keep.select(*SNAPSHOT_COLUMNS, "bucket").unionByName(new_rows.withColumn("bucket", home)), path, f"{stage}/buckets")
     return spark.read.parquet(f"{stage}/changes")
 
