@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketflow import schemas
 from ticketflow.config import TriageConfig
 from ticketflow.operators.membership import split_by_keys, without_keys
-from ticketflow.operators.snapshot import apply_decisions
+from ticketflow.operators.snapshot import SNAPSHOT_COLUMNS, apply_decisions
 from ticketflow.plans import incident_store
 
 AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -60,3 +60,13 @@ def test_a_merge_takes_up_only_changed_tickets(spark, tmp_path):
     assert [r.incident_id for r in spark.read.parquet(f"{path}__stage/*/updated").collect()] == [name(3)]
     stored = incident_store.read_store(spark, path)
     assert stored.count() == 400 and [r.incident_id for r in stored.where("close_reason = 'x' and status is null").collect()] == [name(3)]
+
+
+def test_restored_stamps_come_from_tickets_read_once(spark, tmp_path):
+    path = f"{tmp_path}/incidents"
+    incident_store.create_store(spark, tickets(spark), path)
+    log = spark.createDataFrame([(name(5), "warn", AT), (name(5), "warn", AT), (name(6), "activate", AT)], "incident_id string, action string, logged_at timestamp")
+    found = incident_store.restore_warning_stamps(spark, path, log).collect()
+    assert [(r.incident_id, r.old_warned_at, r.warned_at is not None) for r in found] == [(name(5), None, True)]
+    assert set(SNAPSHOT_COLUMNS) <= set(spark.read.parquet(f"{path}__restored/*").columns)
+    assert incident_store.restore_warning_stamps(spark, path, log).count() == 0

@@ -149,10 +149,11 @@ def restore_warning_stamps(spark: SparkSession, path: str, action_log: DataFrame
     Returns incident_id, old_warned_at, warned_at. A time only ever moves forward, so repeated, late and reordered ledger
     rows do no harm, and a second run finds nothing. Tickets unknown to the store are left out.
     """
-    last = action_log.where("action = 'warn'").groupBy("incident_id").agg(F.max("logged_at").alias("last"))
-    current = read_store(spark, path)
-    late = current.join(last, "incident_id").where("warned_at is null or warned_at < last")
+    warnings = action_log.where("action = 'warn'")
+    last = warnings.groupBy("incident_id").agg(F.max("logged_at").alias("last"))
+    warned = split_by_keys(read_store(spark, path), warnings, "incident_id")[0]
     found = f"{path.rstrip('/')}__restored/{uuid.uuid4().hex}"
-    late.select("incident_id", F.col("warned_at").alias("old_warned_at"), F.col("last").alias("warned_at")).write.parquet(found)
-    upsert(spark, path, late.withColumn("warned_at", F.col("last")).select(*SNAPSHOT_COLUMNS))
-    return spark.read.parquet(found)
+    warned.join(last, "incident_id").where("warned_at is null or warned_at < last").write.parquet(found, compression=PACKED)
+    late = spark.read.parquet(found)
+    upsert(spark, path, late.withColumn("warned_at", F.col("last")))
+    return late.select("incident_id", F.col("warned_at").alias("old_warned_at"), F.col("last").alias("warned_at"))
