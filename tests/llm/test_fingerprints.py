@@ -81,6 +81,27 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, large):
     assert {p: roots.get(p, p) for p in signed} == want
 
 
+def test_buckets_stay_whole_when_a_join_becomes_a_broadcast(spark):
+    """Planned as a merge join, as for large tables, and found to be small at run time. Partitions stay apart, as large ones do."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    pick = random.Random(8)
+    centres = [pick.getrandbits(64) for _ in range(20)]
+    made = centres + [c ^ sum(1 << b for b in pick.sample(range(64), 3)) for c in centres for _ in range(40)]
+    prints = {p - (1 << 64) if p >> 63 else p: p for p in made}
+    rows = spark.createDataFrame([(p,) for p in prints], "print long").repartition(8)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        links = [(r.a, r.b) for r in P.print_links(rows).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    found = {r.id: r.root for r in P.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {p: found.get(p, p) for p in prints} == plain_components(prints)
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a"), (7, "a"), (7, "b c d"), (None, "q w e r t z")], "doc_id long, text string")
     got = sorted(((r.doc_id, r.component_id) for r in P.similar_prints(docs).collect()), key=str)

@@ -106,25 +106,15 @@ def connected(prints: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from ((int(seed), int(x)) for x in queue[1:])
 
 
-def bucket_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """a, b: the links inside each bucket of rows that come bucket by bucket."""
-    rest = np.empty((0, 2), np.int64)
-
-    def links(rows: np.ndarray) -> pd.DataFrame:
-        groups = np.split(rows[:, 0], np.flatnonzero(np.diff(rows[:, 1])) + 1)
-        return pd.DataFrame([link for g in groups if len(g) > 1 for link in connected(g)], columns=["a", "b"], dtype="int64")
-
-    for batch in batches:
-        rows = np.concatenate([rest, batch[["print", "bucket"]].to_numpy(np.int64)])
-        whole = np.searchsorted(rows[:, 1], rows[-1, 1]) if len(rows) else 0  # the last bucket may go on
-        rest = rows[whole:]
-        yield links(rows[:whole])
-    yield links(rest)
+def bucket_links(bucket: pd.DataFrame) -> pd.DataFrame:
+    """a, b: the links inside one bucket."""
+    return pd.DataFrame(list(connected(bucket["print"].to_numpy())), columns=["a", "b"], dtype="int64")
 
 
 def searched(placed: DataFrame) -> DataFrame:
-    """a, b: links that connect the fingerprints of each bucket."""
-    return placed.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(bucket_links, "a bigint, b bigint")
+    """a, b: links that connect the fingerprints of each bucket. Buckets are grouped, not only repartitioned: Spark may
+    leave out a repartition after a join by the same key, and then spread the keys when it turns that join into a broadcast."""
+    return placed.groupBy("bucket").applyInPandas(bucket_links, "a bigint, b bigint")
 
 
 def print_links(prints: DataFrame) -> DataFrame:
