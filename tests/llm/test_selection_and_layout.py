@@ -3,13 +3,13 @@
 import hashlib
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ticketflow.llm import exact_dedup
-from ticketflow.llm.exact_dedup import chunk_recipes, exact_duplicates
+from ticketflow.llm.exact_dedup import chunk_recipes, exact_duplicates, without_copies
 from ticketflow.llm.mixing import mix_sizes, mixed_documents
 from ticketflow.llm.sharding import shard_rows
 
@@ -92,6 +92,24 @@ def test_mix_meets_its_targets(spark):
     assert mix_sizes(docs.limit(0)).count() == 0
 
 
+def test_documents_stay_where_they_are(spark):
+    """Texts are only moved for possible copies and small sources, even if no table is small enough for a broadcast of Spark's own choice."""
+    docs = spark.range(0, 4000, 1, 4).selectExpr(
+        "id as doc_id", "concat('Text number ', if(id = 150, 3, id)) as text", "if(id % 2 = 0, 'even', 'odd') as source")
+    few = docs.where("doc_id < 8").withColumns({"doc_id": F.col("doc_id") + 9000, "source": F.lit("few"), "text": F.concat("text", F.lit("!"))})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = {r.doc_id: r.place for r in without_copies(docs).select("doc_id", F.spark_partition_id().alias("place")).collect()}
+        mixed = [(r.doc_id, r.place) for r in mixed_documents(docs.union(few)).select("doc_id", F.spark_partition_id().alias("place")).collect()]
+        copies = {r.doc_id: r.copies for r in mix_sizes(docs.union(few)).collect() if r.copies}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == {i: i // 1000 for i in range(4000) if i != 3}
+    assert Counter(i for i, _ in mixed) == copies and max(copies) > 9000
+    assert {(i, place) for i, place in mixed if i < 4000} == {(i, i // 1000) for i in copies if i < 4000}
+
+
 def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark):
     for docs in (spark.createDataFrame(rows(), SCHEMA), spark.range(20011).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))):
         out = shard_rows(docs, 16).toPandas()

@@ -93,3 +93,11 @@ def test_documents_that_stay_are_not_moved(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert places == {i: i // 50 for i in range(200) if i != 150}
+
+
+def test_each_text_is_packed_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c e")], "doc_id long, text string")
+    members = spark.createDataFrame([(1, 1), (1, 2)], "grp long, id long")
+    nodes = spark.createDataFrame([(1, 1), (2, 1)], "id long, n long")
+    plan = similarity_join.links(docs, members, nodes, 4, 85)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.llm.common import WHITE_SPACE, split_words, stored
+from ticketflow.operators.skew import hot_keys, join_split_hot
 
 SLICES = 4096
 
@@ -99,10 +100,12 @@ def mix_sizes(docs: DataFrame, seed: int = 7) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The documents of the mix, each row as often as the mix takes it, with the columns of ``docs``.
 
-    Texts aren't moved: each row's copies follow from its own id and its source's row of the plan.
+    Each row's copies follow from its own id and its source's row of the plan, which goes to the rows of all
+    large sources. Only texts of small sources are moved.
     """
-    plan = mix_plan(stored(document_sizes(docs, seed)))
-    names = [f"__{c}" for c in ("key", "source_size", "target", "epochs", "cut")]
-    again = docs.join(plan.toDF(*names), source_key(docs["source"]) == F.col("__key"))
+    rows = stored(document_sizes(docs, seed))
+    plan = mix_plan(rows).select(F.col("key").alias("__key"), F.col("epochs").alias("__epochs"), F.col("cut").alias("__cut"))
+    hot = hot_keys(rows.select(F.col("key").alias("__key")), "__key", 0.001, 1000)
+    again = join_split_hot(docs.withColumn("__key", source_key(F.col("source"))), plan, "__key", hot)
     count = F.col("__epochs") + F.when(draw(seed) < F.col("__cut"), 1).otherwise(0)
-    return again.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), count.cast("int")))).select(*[docs[c] for c in docs.columns])
+    return again.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), count.cast("int")))).select(*docs.columns)

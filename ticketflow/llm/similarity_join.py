@@ -252,8 +252,9 @@ def links(docs: DataFrame, members: DataFrame, nodes: DataFrame, width: int, sim
         for texts, at in batches:
             yield pd.Series([packer.compress((t or "").encode("utf-8", "surrogatepass")) if hit[b] else None for t, b in zip(texts, at)], dtype=object)
 
+    # Spark may compute a deterministic function again for the filter on its result, in a second Python process of each task.
     texts = (docs.select(F.col("doc_id").alias("id"), "text").withColumn("bit", bit)
-             .select("id", packed_text("text", "bit").alias("text")).where("text is not null"))
+             .select("id", packed_text.asNondeterministic()("text", "bit").alias("text")).where("text is not null"))
     sizes = members.join(nodes.select("id", "n"), "id").groupBy("grp").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     placed = (members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
